@@ -90,15 +90,25 @@ def _merge(groups: list[str]):
     return run
 
 
-def triangles(design: DataFrame, groups: Sequence[str], x: str = "x", y: str = "y") -> DataFrame:
-    """One summary row (n, q, r, s) per group of the design table."""
+def partial_triangles(design: DataFrame, groups: Sequence[str], x: str = "x", y: str = "y") -> DataFrame:
+    """Per input partition, one summary row (n, q, r, s) per group seen there.
+
+    A group may appear once per partition; merge them with ``triangles`` or
+    inside a later grouped step that needs all of a key's summaries anyway.
+    """
     groups = list(groups)
     schema = _group_schema(design, groups)
     arrow_schema = pa.schema([
         pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields
     ])
-    partial = design.select(*groups, x, y).mapInArrow(_partial(groups, x, y, arrow_schema), schema)
-    return partial.groupBy(*groups).applyInPandas(_merge(groups), schema)
+    return design.select(*groups, x, y).mapInArrow(_partial(groups, x, y, arrow_schema), schema)
+
+
+def triangles(design: DataFrame, groups: Sequence[str], x: str = "x", y: str = "y") -> DataFrame:
+    """One summary row (n, q, r, s) per group of the design table."""
+    groups = list(groups)
+    partial = partial_triangles(design, groups, x, y)
+    return partial.groupBy(*groups).applyInPandas(_merge(groups), partial.schema)
 
 
 def _arrow_type(dt: T.DataType) -> pa.DataType:
