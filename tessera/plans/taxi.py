@@ -334,3 +334,26 @@ def zone_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
         F.when(has, F.sqrt("val_sse")).alias("val_l2"),
         F.when(has, std_from_moments()).alias("val_std"),
     )
+
+
+def scoring_models(raw: DataFrame, cut: str = CUT) -> DataFrame:
+    """Model table for scoring: lag-10 least-squares weights fitted on slots before the cut."""
+    rows = split_series(raw, cut, overlap=False).where(F.col("split") == "train")
+    design = design_rows(rows, [*KEYS, "split"], LAG, intercept=True)
+    fits = fit_and_score(triangles(design, KEYS), None, KEYS, ("lstsq",))
+    return fits.where(F.col("status") == "ok").select(*KEYS, "coef")
+
+
+def scores(raw: DataFrame, models: DataFrame, cut: str = CUT) -> DataFrame:
+    """Batch form of the streaming scores: every report from the cut on whose ten
+    preceding values (any split) are present, with its one-step prediction."""
+    from tessera.operators.lags import lag_columns
+    series = taxi.series(raw)
+    lagged = lag_columns(series, KEYS, LAG)
+    present = F.lit(True)
+    for k in range(1, LAG + 1):
+        present = present & F.col(f"_lag{k}").isNotNull()
+    x = F.array(F.lit(1.0), *[F.col(f"_lag{k}") for k in range(1, LAG + 1)])
+    rows = lagged.where(present & (F.col("ts") >= F.to_timestamp_ntz(F.lit(cut)))).select(
+        *KEYS, "ts", F.col("value").alias("y"), x.alias("x"))
+    return rows.join(models, on=KEYS).select(*KEYS, "ts", "y", dot("x", "coef").alias("y_hat"))
