@@ -318,3 +318,46 @@ def daily_panel_backtest(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(~used).cast("int").alias("n_skipped"),
     ).select("series_id", "mean_qr", "mean_normal", (F.col("mean_qr") - F.col("mean_normal")).alias("gap"),
              "n_splits", "n_skipped")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names)
+# ---------------------------------------------------------------------------
+
+LONG_PANEL_SQL = """
+WITH p AS (SELECT *, row_number() OVER (ORDER BY row_no) - 1 AS r FROM daily_wide)
+SELECT series_id, CAST(r AS BIGINT) AS t, row_no,
+       CASE WHEN isnan(value) THEN NULL ELSE value END AS value
+FROM p UNPIVOT INCLUDE NULLS (value FOR series_id IN (COLUMNS('^v[0-9]+$')))
+"""
+
+INTERLEAVED_SQL = """
+WITH p AS (SELECT *, row_number() OVER (ORDER BY row_no) - 1 AS r FROM daily_wide)
+SELECT CAST(r * 250 + CAST(substr(series_id, 2) AS BIGINT) - 1 AS BIGINT) AS pos,
+       CASE WHEN isnan(value) THEN NULL ELSE value END AS value
+FROM p UNPIVOT INCLUDE NULLS (value FOR series_id IN (COLUMNS('^v[0-9]+$')))
+"""
+
+TEST_STRIDE_SQL = """
+WITH p AS (SELECT *, row_number() OVER (ORDER BY row_no) - 1 AS r, count(*) OVER () AS n FROM daily_wide),
+     u AS (SELECT series_id, r - 1 AS t, n - 2 AS m, value
+           FROM p UNPIVOT INCLUDE NULLS (value FOR series_id IN (COLUMNS('^v[0-9]+$')))
+           WHERE r >= 1 AND r < n - 1)
+SELECT series_id, CAST(t - floor(0.8::DOUBLE * m) AS BIGINT) AS k,
+       CASE WHEN isnan(value) THEN NULL ELSE value END AS value
+FROM u
+WHERE t >= floor(0.8::DOUBLE * m) AND CAST(t - floor(0.8::DOUBLE * m) AS BIGINT) % 3 = 0
+"""
+
+BACKTEST_CUTS_SQL = """
+WITH p AS (SELECT *, row_number() OVER (ORDER BY row_no) - 1 AS r FROM daily_wide),
+     u AS (SELECT series_id, r, value
+           FROM p UNPIVOT INCLUDE NULLS (value FOR series_id IN (COLUMNS('^v[0-9]+$')))),
+     c AS (SELECT series_id, CAST(count(*) AS BIGINT) AS n FROM u
+           WHERE r >= 1 AND value IS NOT NULL AND NOT isnan(value) GROUP BY series_id),
+     g AS (SELECT series_id, n, CAST(unnest(range(1, 200)) AS INTEGER) AS i FROM c)
+SELECT series_id, i, n,
+       n - CAST(ceil(CAST(i AS DOUBLE) * 0.95::DOUBLE / 200 * n) AS BIGINT) AS n_train,
+       CAST(ceil(CAST(i AS DOUBLE) * 0.95::DOUBLE / 200 * n) AS BIGINT) AS n_test
+FROM g
+"""

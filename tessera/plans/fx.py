@@ -352,3 +352,59 @@ def cp_fixed_rank(spark: SparkSession, folder: str) -> DataFrame:
 def fx_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Current table: per series and day the value of the latest publication."""
     return fx.latest(fx.read_rates(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names)
+# ---------------------------------------------------------------------------
+
+LATEST_REVISION_SQL = """
+SELECT series_code, obs_date, arg_max_null(value, published_at) AS value,
+       max(published_at) AS published_at, CAST(count(DISTINCT published_at) AS INTEGER) AS versions
+FROM fx_rates GROUP BY series_code, obs_date
+"""
+
+_FX_SERIES_SQL = """
+WITH latest AS (
+  SELECT series_code, obs_date, arg_max_null(value, published_at) AS value
+  FROM fx_rates GROUP BY series_code, obs_date
+), s AS (
+  SELECT series_code, obs_date, value,
+         row_number() OVER (PARTITION BY series_code ORDER BY obs_date) - 1 AS t
+  FROM latest WHERE value IS NOT NULL AND NOT isnan(value)
+), len AS (SELECT series_code, count(*) AS n FROM s GROUP BY series_code),
+ns AS (SELECT DISTINCT n FROM len),
+c2 AS (SELECT n, CAST(floor(pow(n, 1.0::DOUBLE / 2)) AS BIGINT) AS c FROM ns),
+c3 AS (SELECT n, CAST(floor(pow(n, 1.0::DOUBLE / 3)) AS BIGINT) AS c FROM ns),
+a2 AS (SELECT n, c, unnest(range(greatest(1, c - 10 * CAST(floor(sqrt(c)) AS BIGINT)),
+                                 least(n, c + 10 * CAST(floor(sqrt(c)) AS BIGINT)) + 1)) AS a FROM c2),
+k2 AS (SELECT n, a, n // a AS b, abs(a - c) + abs(n // a - c) AS dist FROM a2 WHERE n % a = 0),
+b2 AS (SELECT n, list_reverse_sort([a, b]) AS shape,
+              row_number() OVER (PARTITION BY n ORDER BY dist, a) AS rk FROM k2),
+a3 AS (SELECT n, c, unnest(range(greatest(1, c - 10 * CAST(floor(sqrt(c)) AS BIGINT)),
+                                 least(n, c + 10 * CAST(floor(sqrt(c)) AS BIGINT)) + 1)) AS a FROM c3),
+ab3 AS (SELECT n, c, a, unnest(range(greatest(1, c - 10 * CAST(floor(sqrt(c)) AS BIGINT)),
+                                     least(n, c + 10 * CAST(floor(sqrt(c)) AS BIGINT)) + 1)) AS b FROM a3),
+k3 AS (SELECT n, a, b, n // (a * b) AS e, abs(a - c) + abs(b - c) + abs(n // (a * b) - c) AS dist
+       FROM ab3 WHERE n % (a * b) = 0),
+b3 AS (SELECT n, list_reverse_sort([a, b, e]) AS shape,
+              row_number() OVER (PARTITION BY n ORDER BY dist, a, b) AS rk FROM k3)
+"""
+
+FOLD_SHAPES_SQL = _FX_SERIES_SQL + """
+SELECT len.series_code, d.d, CAST(len.n AS BIGINT) AS n,
+       CAST(CASE WHEN d.d = 2 THEN b2.shape ELSE b3.shape END AS BIGINT[]) AS shape,
+       CASE WHEN (CASE WHEN d.d = 2 THEN b2.shape ELSE b3.shape END) IS NULL THEN 'no_shape' ELSE 'ok' END AS status
+FROM len CROSS JOIN (VALUES (2), (3)) d(d)
+LEFT JOIN b2 ON b2.n = len.n AND b2.rk = 1
+LEFT JOIN b3 ON b3.n = len.n AND b3.rk = 1
+"""
+
+THREE_WAY_CELLS_SQL = _FX_SERIES_SQL + """
+SELECT s.series_code, CAST(b3.shape AS BIGINT[]) AS shape, CAST(s.t AS BIGINT) AS pos,
+       CAST([s.t // (b3.shape[2] * b3.shape[3]), (s.t // b3.shape[3]) % b3.shape[2], s.t % b3.shape[3]]
+            AS BIGINT[]) AS idx,
+       s.value
+FROM s JOIN len ON s.series_code = len.series_code
+JOIN b3 ON b3.n = len.n AND b3.rk = 1
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tessera.functions import linalg as la
 from tessera.operators.fit import dot, fit_and_score, std_from_moments, triangles
+from tessera.operators.forecast import recursive_path
 from tessera.operators.lags import design_rows, sweep_design
 from tessera.operators.positions import day_bucket, dense_positions, split_at
 from tessera.sources import taxi
@@ -298,16 +299,7 @@ def taxi_recursive_forecast(spark: SparkSession, folder: str) -> DataFrame:
         .alias("state"))
     state = state.where((F.size("state") == LAG) & F.forall("state", lambda v: v.isNotNull()))
     j = state.join(fits.select(*KEYS, "coef"), on=KEYS)
-    w0 = F.element_at("coef", 1)
-    wl = F.slice("coef", 2, LAG)
-
-    def step(acc, _h):
-        pred = w0 + F.aggregate(F.zip_with(wl, acc["st"], lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
-        return F.struct(F.slice(F.concat(F.array(pred), acc["st"]), 1, LAG).alias("st"),
-                        F.concat(acc["out"], F.array(pred)).alias("out"))
-
-    init = F.struct(F.col("state").alias("st"), F.array().cast("array<double>").alias("out"))
-    path = F.aggregate(F.sequence(F.lit(1), F.lit(HORIZON)), init, step)["out"]
+    path = recursive_path(F.col("coef"), F.col("state"), HORIZON, LAG)
     return j.select(*KEYS, F.posexplode(path).alias("pos", "forecast")).select(
         *KEYS, (F.col("pos") + 1).cast("int").alias("step"), "forecast")
 
@@ -357,3 +349,77 @@ def scores(raw: DataFrame, models: DataFrame, cut: str = CUT) -> DataFrame:
     rows = lagged.where(present & (F.col("ts") >= F.to_timestamp_ntz(F.lit(cut)))).select(
         *KEYS, "ts", F.col("value").alias("y"), x.alias("x"))
     return rows.join(models, on=KEYS).select(*KEYS, "ts", "y", dot("x", "coef").alias("y_hat"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names) for the jobs whose
+# result SQL states directly; the tests compare each job with it.
+# ---------------------------------------------------------------------------
+
+SERIES_TABLE_SQL = """
+WITH d AS (
+  SELECT zone_id, feed_id, datetime, any_value(num_orders) AS num_orders,
+         any_value(received_at) AS received_at,
+         try_strptime(datetime, '%Y-%m-%d %H:%M:%S') AS ts
+  FROM taxi_counts GROUP BY zone_id, feed_id, datetime
+)
+SELECT zone_id, feed_id, ts,
+       CAST(row_number() OVER (PARTITION BY zone_id, feed_id ORDER BY ts) - 1 AS BIGINT) AS t,
+       CAST(num_orders AS DOUBLE) AS value, received_at
+FROM d WHERE ts IS NOT NULL
+"""
+
+SERIES_PROFILE_SQL = """
+WITH s AS (
+  SELECT zone_id, feed_id, datetime, count(*) AS c, any_value(num_orders) AS num_orders,
+         any_value(received_at) AS received_at,
+         try_strptime(datetime, '%Y-%m-%d %H:%M:%S') AS ts
+  FROM taxi_counts GROUP BY zone_id, feed_id, datetime
+)
+SELECT zone_id, feed_id, CAST(sum(c) AS BIGINT) AS raw_rows, CAST(sum(c) - count(*) AS BIGINT) AS copies,
+       CAST(count(*) AS BIGINT) AS n, CAST(count_if(num_orders IS NULL) AS BIGINT) AS null_orders,
+       CAST(count_if(received_at > ts + INTERVAL 70 MINUTE) AS BIGINT) AS late,
+       min(ts) AS first_ts, max(ts) AS last_ts,
+       CAST(floor(date_diff('second', min(ts), max(ts)) / 600) + 1 - count(ts) AS BIGINT) AS gaps
+FROM s GROUP BY zone_id, feed_id
+"""
+
+SPLIT_COUNTS_SQL = """
+WITH d AS (
+  SELECT DISTINCT zone_id, feed_id, try_strptime(datetime, '%Y-%m-%d %H:%M:%S') AS ts FROM taxi_counts
+)
+SELECT zone_id, feed_id, o.overlap,
+       CAST(CASE WHEN o.overlap THEN count_if(ts < TIMESTAMP '2018-08-02')
+                 ELSE count_if(ts < TIMESTAMP '2018-08-01') END AS BIGINT) AS n_train,
+       CAST(count_if(ts >= TIMESTAMP '2018-08-01') AS BIGINT) AS n_val
+FROM d CROSS JOIN (VALUES (true), (false)) o(overlap)
+WHERE ts IS NOT NULL
+GROUP BY zone_id, feed_id, o.overlap
+"""
+
+LAG_DESIGN_SQL = """
+WITH d AS (
+  SELECT zone_id, feed_id, any_value(num_orders) AS num_orders,
+         try_strptime(datetime, '%Y-%m-%d %H:%M:%S') AS ts
+  FROM taxi_counts GROUP BY zone_id, feed_id, datetime
+), s AS (
+  SELECT zone_id, feed_id, ts, CAST(num_orders AS DOUBLE) AS v, 'train' AS split
+  FROM d WHERE ts < TIMESTAMP '2018-08-02'
+  UNION ALL
+  SELECT zone_id, feed_id, ts, CAST(num_orders AS DOUBLE) AS v, 'val' AS split
+  FROM d WHERE ts >= TIMESTAMP '2018-08-01'
+), p AS (
+  SELECT *, row_number() OVER (PARTITION BY zone_id, feed_id, split ORDER BY ts) - 1 AS t FROM s
+), l AS (
+  SELECT *, lag(v, 1) OVER w AS l1, lag(v, 2) OVER w AS l2, lag(v, 3) OVER w AS l3, lag(v, 4) OVER w AS l4,
+         lag(v, 5) OVER w AS l5, lag(v, 6) OVER w AS l6, lag(v, 7) OVER w AS l7, lag(v, 8) OVER w AS l8,
+         lag(v, 9) OVER w AS l9, lag(v, 10) OVER w AS l10
+  FROM p WINDOW w AS (PARTITION BY zone_id, feed_id, split ORDER BY t)
+)
+SELECT zone_id, feed_id, split, CAST(t AS BIGINT) AS t, ts,
+       [1.0::DOUBLE, l1, l2, l3, l4, l5, l6, l7, l8, l9, l10] AS x, v AS y
+FROM l
+WHERE t >= 10 AND v IS NOT NULL AND l1 IS NOT NULL AND l2 IS NOT NULL AND l3 IS NOT NULL
+  AND l4 IS NOT NULL AND l5 IS NOT NULL AND l6 IS NOT NULL AND l7 IS NOT NULL AND l8 IS NOT NULL
+  AND l9 IS NOT NULL AND l10 IS NOT NULL
+"""
