@@ -235,3 +235,133 @@ def std_from_moments(n: str = "n_val", sse: str = "val_sse", total: str = "val_s
 def dot(x: str, coef: str):
     """x . coef as a JVM-side array expression."""
     return F.aggregate(F.zip_with(F.col(x), F.col(coef), lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
+
+
+def _merge_rows(rows: list[dict], q: int):
+    """Merge partial summaries (n, r, s) of one group into (n, R, s)."""
+    if not rows:
+        return 0, None, None
+    r = la.merge_triangles([np.asarray(x["r"], dtype=np.float64).reshape(q, q) for x in rows], q)
+    s = np.sum([np.asarray(x["s"], dtype=np.float64) for x in rows], axis=0)
+    return int(sum(int(x["n"]) for x in rows)), r, s
+
+
+def fit_split(partials: DataFrame, groups: Sequence[str], solvers: Sequence[str] = ("lstsq", "qr", "svd"),
+              split: str | None = "split", train: str = "train", val: str = "val") -> DataFrame:
+    """Merge, fit and score in one grouped step over partial summaries.
+
+    ``partials`` comes from ``partial_triangles`` grouped by ``groups`` (and
+    ``split`` when given).  Each group's partial rows meet once: the
+    training ones are merged and solved, the validation ones merged and used
+    to score.  Only the small summaries shuffle, and the plan above them
+    runs once.  Output columns are those of ``fit_and_score``.
+    """
+    groups = list(groups)
+    fields = {f.name: f for f in partials.schema.fields}
+    schema = T.StructType([fields[g] for g in groups] + FIT_FIELDS)
+    solvers = list(solvers)
+    names = schema.fieldNames()
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        base = {g: pdf[g].iloc[0] for g in groups}
+        q = int(pdf["q"].iloc[0])
+        recs = pdf.to_dict("records")
+        if split is None:
+            tr_rows, va_rows = recs, []
+        else:
+            tr_rows = [x for x in recs if x[split] == train]
+            va_rows = [x for x in recs if x[split] == val]
+        n_tr, rt, _ = _merge_rows(tr_rows, q)
+        n_va, rv, sv = _merge_rows(va_rows, q)
+        out = []
+        if n_tr == 0:
+            for s in solvers:
+                out.append({**base, "solver": s, "n_train": 0, "n_val": n_va, "cond": None, "coef": None,
+                            "val_sse": None, "val_sum": None, "train_sse": None, "status": "too_short"})
+            return pd.DataFrame(out, columns=names)
+        res = la.solve_from_triangle(rt, n_tr, solvers)
+        for s in solvers:
+            w = res[s]
+            row = {**base, "solver": s, "n_train": n_tr, "n_val": n_va, "cond": _finite_or_inf(res["cond"]),
+                   "coef": None, "val_sse": None, "val_sum": None, "train_sse": None, "status": "ok"}
+            if w is None:
+                row["status"] = "singular"
+            else:
+                row["coef"] = w.tolist()
+                row["train_sse"] = la.residual_sum_squares(rt, w)
+                if n_va:
+                    row["val_sse"] = la.residual_sum_squares(rv, w)
+                    row["val_sum"] = float(sv[-1] - sv[:-1] @ w)
+            out.append(row)
+        return pd.DataFrame(out, columns=names)
+
+    return partials.groupBy(*groups).applyInPandas(run, schema)
+
+
+def fit_design(design: DataFrame, groups: Sequence[str], solvers: Sequence[str] = ("lstsq", "qr", "svd"),
+               split: str | None = "split", x: str = "x", y: str = "y") -> DataFrame:
+    """Fit (and score on the 'val' split, when ``split`` is given) every group of a design table."""
+    keys = list(groups) + ([split] if split else [])
+    return fit_split(partial_triangles(design, keys, x, y), groups, solvers, split)
+
+
+def _partial_by_lag(groups: list[str], lags: list[int], intercept: bool, x: str, y: str,
+                    out_schema: pa.Schema):
+    extra = 1 if intercept else 0
+
+    def run(batches):
+        state: dict = {}
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            flat = pc.list_flatten(batch.column(x)).to_numpy(zero_copy_only=False).astype(np.float64)
+            xm = flat.reshape(n, -1)
+            yv = batch.column(y).to_numpy(zero_copy_only=False).astype(np.float64)
+            keys = batch.select(groups).to_pandas()
+            for key, idx in keys.groupby(groups, sort=False, dropna=False).indices.items():
+                key = key if isinstance(key, tuple) else (key,)
+                xs, ys = xm[idx], yv[idx]
+                y_ok = ~np.isnan(ys)
+                for p in lags:
+                    sub = xs[:, :p + extra]
+                    ok = y_ok & ~np.isnan(sub).any(axis=1)
+                    if not ok.any():
+                        continue
+                    block = np.hstack([sub[ok], ys[ok, None]])
+                    k = key + (p,)
+                    prev = state.get(k)
+                    if prev is None:
+                        state[k] = [la.qr_triangle(block), int(ok.sum()), block.sum(axis=0)]
+                    else:
+                        prev[0] = la.qr_triangle(np.vstack([prev[0], block]))
+                        prev[1] += int(ok.sum())
+                        prev[2] = prev[2] + block.sum(axis=0)
+        if state:
+            names = groups + ["lags"]
+            cols = {g: [k[i] for k in state] for i, g in enumerate(names)}
+            cols["n"] = [v[1] for v in state.values()]
+            cols["q"] = [v[0].shape[0] for v in state.values()]
+            cols["r"] = [v[0].ravel().tolist() for v in state.values()]
+            cols["s"] = [v[2].tolist() for v in state.values()]
+            yield pa.RecordBatch.from_pydict(cols, schema=out_schema)
+    return run
+
+
+def partial_triangles_by_lag(wide: DataFrame, groups: Sequence[str], lags: Sequence[int], intercept: bool,
+                             x: str = "x", y: str = "y") -> DataFrame:
+    """Partial summaries for several lag orders from one full-width design row per position.
+
+    ``x`` holds [1?, v(t-1), .., v(t-pmax)] with nulls where a value is
+    missing or before the series start.  Order p uses the first p lags and
+    only rows whose p lags and target are present; the fan-out to the
+    orders happens inside the task, so each position crosses into Python
+    once.  Output groups are ``groups`` plus an int column ``lags``.
+    """
+    groups = list(groups)
+    lags = sorted({int(p) for p in lags})
+    fields = {f.name: f for f in wide.schema.fields}
+    schema = T.StructType([fields[g] for g in groups] + [T.StructField("lags", T.IntegerType())] + SUMMARY_FIELDS)
+    arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields])
+    return wide.select(*groups, x, y).mapInArrow(
+        _partial_by_lag(groups, lags, intercept, x, y, arrow_schema), schema)

@@ -12,8 +12,8 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from tessera.functions import linalg as la
-from tessera.operators.fit import fit_and_score, partial_triangles, triangles
-from tessera.operators.lags import design_rows, sweep_design
+from tessera.operators.fit import fit_design, fit_split, partial_triangles, partial_triangles_by_lag
+from tessera.operators.lags import design_rows, wide_design
 from tessera.sources import daily
 from tessera.sources.tables import DAILY_COLUMNS
 
@@ -86,11 +86,9 @@ def daily_lag_sweep(spark: SparkSession, folder: str) -> DataFrame:
         long.withColumn("split", F.when(F.col("t") < F.col("_cut"), "train").otherwise("val"))
         .withColumn("t", F.when(F.col("t") < F.col("_cut"), F.col("t")).otherwise(F.col("t") - F.col("_cut")))
     )
-    design = sweep_design(parts, ["series_id", "split"], SWEEP_LAGS, intercept=True)
-    tri = triangles(design, ["series_id", "lags", "split"])
-    fits = fit_and_score(tri.where(F.col("split") == "train").drop("split"),
-                         tri.where(F.col("split") == "val").drop("split"),
-                         ["series_id", "lags"], ("lstsq", "qr", "svd"))
+    wide = wide_design(parts, ["series_id", "split"], max(SWEEP_LAGS), intercept=True)
+    fits = fit_split(partial_triangles_by_lag(wide, ["series_id", "split"], SWEEP_LAGS, intercept=True),
+                     ["series_id", "lags"], ("lstsq", "qr", "svd"))
     grid = spark.createDataFrame([(p, s) for p in SWEEP_LAGS for s in ("lstsq", "qr", "svd")],
                                  "lags int, solver string")
     ids = spark.createDataFrame([(c,) for c in DAILY_COLUMNS], "series_id string")
@@ -129,59 +127,56 @@ AR70_SCHEMA = T.StructType([
 ])
 
 
-def _ar70(batches):
-    for pdf in batches:
-        out = []
-        for rec in pdf.to_dict("records"):
-            n_tr = _count(rec["tr_n"])
-            n_te = _count(rec["va_n"])
-            row = {"series_id": rec["series_id"], "n_train": n_tr, "n_test": n_te,
-                   "qr_l2": None, "svd_l2": None, "gap_l2": None, "status": "ok"}
-            if n_tr == 0 or n_te == 0:
-                row["status"] = "too_short"
-            else:
-                q = int(rec["tr_q"])
-                rt = np.asarray(rec["tr_r"], dtype=np.float64).reshape(q, q)
-                rv = np.asarray(rec["va_r"], dtype=np.float64).reshape(q, q)
-                res = la.solve_from_triangle(rt, n_tr, ("qr", "svd"))
-                if res["singular"]:
-                    row["status"] = "singular"
-                else:
-                    wq, ws = res["qr"], res["svd"]
-                    row["qr_l2"] = math.sqrt(la.residual_sum_squares(rv, wq))
-                    row["svd_l2"] = math.sqrt(la.residual_sum_squares(rv, ws))
-                    row["gap_l2"] = float(np.linalg.norm(rv[:-1, :-1] @ (wq - ws)))
-            out.append(row)
-        yield pd.DataFrame(out, columns=AR70_SCHEMA.fieldNames())
-
-
-def _count(v) -> int:
-    if v is None or (isinstance(v, float) and math.isnan(v)):
-        return 0
-    return int(v)
-
-
-def _paired(tri: DataFrame, keys: list[str]) -> DataFrame:
-    cols = ("n", "q", "r", "s")
-    tr = tri.where(F.col("split") == "train").select(*keys, *[F.col(c).alias(f"tr_{c}") for c in cols])
-    va = tri.where(F.col("split") == "val").select(*keys, *[F.col(c).alias(f"va_{c}") for c in cols])
-    return tr.join(va, on=keys, how="full")
+def _ar70(pdf: pd.DataFrame) -> pd.DataFrame:
+    """QR and SVD fits of one series from its partial triangles, scored on the test part."""
+    sid = pdf["series_id"].iloc[0]
+    q = int(pdf["q"].iloc[0])
+    recs = pdf.to_dict("records")
+    n_tr, rt = _merged([x for x in recs if x["split"] == "train"], q)
+    n_te, rv = _merged([x for x in recs if x["split"] == "val"], q)
+    row = {"series_id": sid, "n_train": n_tr, "n_test": n_te,
+           "qr_l2": None, "svd_l2": None, "gap_l2": None, "status": "ok"}
+    if n_tr == 0 or n_te == 0:
+        row["status"] = "too_short"
+    else:
+        res = la.solve_from_triangle(rt, n_tr, ("qr", "svd"))
+        if res["singular"]:
+            row["status"] = "singular"
+        else:
+            wq, ws = res["qr"], res["svd"]
+            row["qr_l2"] = math.sqrt(la.residual_sum_squares(rv, wq))
+            row["svd_l2"] = math.sqrt(la.residual_sum_squares(rv, ws))
+            row["gap_l2"] = float(np.linalg.norm(rv[:-1, :-1] @ (wq - ws)))
+    return pd.DataFrame([row], columns=AR70_SCHEMA.fieldNames())
+
+
+def _merged(rows: list[dict], q: int):
+    if not rows:
+        return 0, None
+    r = la.merge_triangles([np.asarray(x["r"], dtype=np.float64).reshape(q, q) for x in rows], q)
+    return int(sum(int(x["n"]) for x in rows)), r
 
 
 def daily_ar70_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """AR(70) without intercept per column by QR and by SVD: holdout error and prediction gap."""
     design = design_rows(_trimmed_split(spark, folder), ["series_id", "split"], AR_ORDER, intercept=False)
-    tri = triangles(design, ["series_id", "split"])
+    scored = partial_triangles(design, ["series_id", "split"]).groupBy("series_id").applyInPandas(
+        _ar70, AR70_SCHEMA)
     ids = spark.createDataFrame([(c,) for c in DAILY_COLUMNS], "series_id string")
-    paired = ids.join(_paired(tri, ["series_id"]), on="series_id", how="left")
-    return paired.mapInPandas(_ar70, AR70_SCHEMA)
+    return ids.join(scored, on="series_id", how="left").select(
+        "series_id",
+        F.coalesce(F.col("n_train"), F.lit(0)).cast("long").alias("n_train"),
+        F.coalesce(F.col("n_test"), F.lit(0)).cast("long").alias("n_test"),
+        "qr_l2", "svd_l2", "gap_l2",
+        F.coalesce(F.col("status"), F.lit("too_short")).alias("status"),
+    )
 
 
 def daily_autoreg_insample(spark: SparkSession, folder: str) -> DataFrame:
     """AR(70) with a constant on each column's training part: in-sample error."""
     parts = _trimmed_split(spark, folder).where(F.col("split") == "train")
     design = design_rows(parts, ["series_id"], AR_ORDER, intercept=True)
-    fits = fit_and_score(triangles(design, ["series_id"]), None, ["series_id"], ("lstsq",))
+    fits = fit_design(design, ["series_id"], ("lstsq",), split=None)
     ids = spark.createDataFrame([(c,) for c in DAILY_COLUMNS], "series_id string")
     full = ids.join(fits, on="series_id", how="left")
     ok = F.coalesce(F.col("n_train"), F.lit(0)) > 0

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import linalg as la
-from tessera.operators.fit import dot, fit_and_score, std_from_moments, triangles
+from tessera.operators.fit import dot, fit_design, fit_split, partial_triangles_by_lag, std_from_moments
 from tessera.operators.forecast import recursive_path
-from tessera.operators.lags import design_rows, sweep_design
+from tessera.operators.lags import design_rows, wide_design
 from tessera.operators.positions import day_bucket, dense_positions, split_at
 from tessera.sources import taxi
 from tessera.sources.tables import read_table
@@ -48,7 +48,7 @@ def train_models(raw: DataFrame, solvers=("lstsq", "qr", "svd", "normal"), p: in
     """Lag-p models with intercept per series and solver, fitted on the training split."""
     design = design if design is not None else split_design(raw, p)
     train = design.where(F.col("split") == "train")
-    return fit_and_score(triangles(train, KEYS), None, KEYS, solvers)
+    return fit_design(train, KEYS, solvers, split=None)
 
 
 # ---------------------------------------------------------------------------
@@ -179,12 +179,13 @@ def residual_norms(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _sweep_fits(design: DataFrame, groups: list[str]) -> DataFrame:
-    """Fit on the 'train' rows and score on the 'val' rows of a split design."""
-    tri = triangles(design, [*groups, "split"])
-    train = tri.where(F.col("split") == "train").drop("split")
-    val = tri.where(F.col("split") == "val").drop("split")
-    return fit_and_score(train, val, groups, ("lstsq", "qr", "svd"))
+def sweep_fits(series: DataFrame, keys: list[str], lags=SWEEP_LAGS, split: str | None = "split",
+               solvers=("lstsq", "qr", "svd")) -> DataFrame:
+    """Fit every key and lag order (intercept first) on 'train' and score on 'val' in one pass."""
+    parts = [*keys, split] if split else list(keys)
+    wide = wide_design(series, parts, max(lags), intercept=True)
+    partials = partial_triangles_by_lag(wide, parts, lags, intercept=True)
+    return fit_split(partials, [*keys, "lags"], solvers, split)
 
 
 def _report(fits: DataFrame, keys: list[str], extra: list[str]) -> DataFrame:
@@ -200,8 +201,7 @@ def _report(fits: DataFrame, keys: list[str], extra: list[str]) -> DataFrame:
 def taxi_lag_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Lags 5, 10, 50 by lstsq, QR and SVD per series: conditioning and validation error."""
     raw = taxi.read_reports(spark, folder)
-    design = sweep_design(split_series(raw), [*KEYS, "split"], SWEEP_LAGS, intercept=True)
-    fits = _sweep_fits(design, [*KEYS, "lags"])
+    fits = sweep_fits(split_series(raw), KEYS)
     return _report(fits, KEYS, ["lags"])
 
 
@@ -212,27 +212,23 @@ def taxi_size_sweep(spark: SparkSession, folder: str) -> DataFrame:
     n_train = series.where(F.col("split") == "train").groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n_tr"))
     design = design_rows(series, [*KEYS, "split"], LAG, intercept=True)
     fr = F.array(*[F.lit(f) for f in SIZE_FRACTIONS])
-    train = (
-        design.where(F.col("split") == "train").join(n_train, on=KEYS)
-        .select("*", F.explode(F.filter(fr, lambda f: F.col("t") < F.floor(f * F.col("n_tr")))).alias("fraction"))
-    )
-    val = design.where(F.col("split") == "val")
-    tri_train = triangles(train, [*KEYS, "fraction"])
-    tri_val = triangles(val, KEYS)
-    grid = spark.createDataFrame([(f,) for f in SIZE_FRACTIONS], "fraction double")
-    keys_grid = n_train.select(*KEYS).crossJoin(F.broadcast(grid))
-    tri_train = keys_grid.join(tri_train, on=[*KEYS, "fraction"], how="left")
-    tri_val = tri_val.crossJoin(F.broadcast(grid))
-    fits = fit_and_score(tri_train, tri_val, [*KEYS, "fraction"], ("lstsq", "qr", "svd"))
-    return _report(fits, KEYS, ["fraction"])
+    in_prefix = F.filter(fr, lambda f: F.col("t") < F.floor(f * F.col("n_tr")))
+    fractions = F.when(F.col("split") == "val", fr).otherwise(in_prefix)
+    tagged = design.join(n_train, on=KEYS, how="left").select("*", F.explode(fractions).alias("fraction"))
+    fits = fit_design(tagged, [*KEYS, "fraction"], ("lstsq", "qr", "svd"))
+    grid = spark.createDataFrame([(f, s) for f in SIZE_FRACTIONS for s in ("lstsq", "qr", "svd")],
+                                 "fraction double, solver string")
+    full = n_train.select(*KEYS).crossJoin(F.broadcast(grid)).join(
+        fits, on=[*KEYS, "fraction", "solver"], how="left")
+    full = full.withColumn("status", F.coalesce(F.col("status"), F.lit("too_short")))
+    return _report(full, KEYS, ["fraction"])
 
 
 def solver_coef_distance(spark: SparkSession, folder: str) -> DataFrame:
     """L2 distance between the weights of each pair of solvers, per series and lag."""
     raw = taxi.read_reports(spark, folder)
-    design = sweep_design(split_series(raw), [*KEYS, "split"], SWEEP_LAGS, intercept=True)
-    design = design.where(F.col("split") == "train")
-    fits = fit_and_score(triangles(design, [*KEYS, "lags"]), None, [*KEYS, "lags"], ("lstsq", "qr", "svd"))
+    train = split_series(raw).where(F.col("split") == "train").drop("split")
+    fits = sweep_fits(train, KEYS, split=None)
     wide = fits.groupBy(*KEYS, "lags").pivot("solver", ["lstsq", "qr", "svd"]).agg(F.first("coef"))
 
     def dist(a, b):
@@ -291,7 +287,7 @@ def taxi_recursive_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """144-step recursive forecast per series from a lag-10 model fitted on all rows."""
     series = taxi.series(taxi.read_reports(spark, folder))
     design = design_rows(series, KEYS, LAG, intercept=True)
-    fits = fit_and_score(triangles(design, KEYS), None, KEYS, ("lstsq",)).where(F.col("status") == "ok")
+    fits = fit_design(design, KEYS, ("lstsq",), split=None).where(F.col("status") == "ok")
     n = series.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
     last = series.join(n, on=KEYS).where(F.col("t") >= F.col("n") - LAG)
     state = last.groupBy(*KEYS).agg(
@@ -311,9 +307,7 @@ def zone_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     parts = split_at(demand, "ts", CUT, overlap=False)
     pos = dense_positions(parts, ["zone_id", "split"], ["ts"], day_bucket("ts"))
     design = design_rows(pos, ["zone_id", "split"], LAG, intercept=True)
-    tri = triangles(design, ["zone_id", "split"])
-    fits = fit_and_score(tri.where(F.col("split") == "train").drop("split"),
-                         tri.where(F.col("split") == "val").drop("split"), ["zone_id"], ("lstsq",))
+    fits = fit_design(design, ["zone_id"], ("lstsq",))
     zones = read_table(spark, folder, "taxi_zones").select("zone_id", "zone_name", "borough")
     zone_ids = demand.select("zone_id").distinct()
     out = zone_ids.join(fits, on="zone_id", how="left").join(zones, on="zone_id", how="left")
@@ -332,7 +326,7 @@ def scoring_models(raw: DataFrame, cut: str = CUT) -> DataFrame:
     """Model table for scoring: lag-10 least-squares weights fitted on slots before the cut."""
     rows = split_series(raw, cut, overlap=False).where(F.col("split") == "train")
     design = design_rows(rows, [*KEYS, "split"], LAG, intercept=True)
-    fits = fit_and_score(triangles(design, KEYS), None, KEYS, ("lstsq",))
+    fits = fit_design(design, KEYS, ("lstsq",), split=None)
     return fits.where(F.col("status") == "ok").select(*KEYS, "coef")
 
 
