@@ -43,14 +43,18 @@ def _group_schema(df: DataFrame, groups: Sequence[str]) -> T.StructType:
     return T.StructType([fields[g] for g in groups] + SUMMARY_FIELDS)
 
 
-def _partial(groups: list[str], x: str, y: str, out_schema: pa.Schema):
+def _partial(groups: list[str], x: str, y: str, out_schema: pa.Schema, derive=None):
     def run(batches):
         state: dict = {}
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             lengths = pc.list_value_length(batch.column(x)).to_numpy(zero_copy_only=False)
-            keys = batch.select(groups).to_pandas()
+            if derive is None:
+                keys = batch.select(groups).to_pandas()
+            else:
+                keys = batch.select(groups[:-1]).to_pandas()
+                keys[groups[-1]] = derive(batch)
             yv = batch.column(y).to_numpy(zero_copy_only=False).astype(np.float64)
             for length in np.unique(lengths):
                 rows = np.nonzero(lengths == length)[0]
@@ -90,18 +94,32 @@ def _merge(groups: list[str]):
     return run
 
 
-def partial_triangles(design: DataFrame, groups: Sequence[str], x: str = "x", y: str = "y") -> DataFrame:
+def partial_triangles(design: DataFrame, groups: Sequence[str], x: str = "x", y: str = "y",
+                      derived: tuple[str, Sequence[str], object] | None = None) -> DataFrame:
     """Per input partition, one summary row (n, q, r, s) per group seen there.
 
     A group may appear once per partition; merge them with ``triangles`` or
     inside a later grouped step that needs all of a key's summaries anyway.
+    ``derived = (name, columns, fn)`` adds a last, long-typed group key
+    computed inside the task by ``fn(arrow_batch)`` from ``columns``.
     """
     groups = list(groups)
-    schema = _group_schema(design, groups)
+    extra_cols: list[str] = []
+    derive = None
+    if derived is not None:
+        name, extra_cols, derive = derived
+        extra_cols = [c for c in extra_cols if c not in groups]
+        base = _group_schema(design, groups)
+        schema = T.StructType(base.fields[:len(groups)] + [T.StructField(name, T.LongType())] + SUMMARY_FIELDS)
+        groups_out = groups + [name]
+    else:
+        schema = _group_schema(design, groups)
+        groups_out = groups
     arrow_schema = pa.schema([
         pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields
     ])
-    return design.select(*groups, x, y).mapInArrow(_partial(groups, x, y, arrow_schema), schema)
+    return design.select(*groups, *extra_cols, x, y).mapInArrow(
+        _partial(groups_out, x, y, arrow_schema, derive), schema)
 
 
 def triangles(design: DataFrame, groups: Sequence[str], x: str = "x", y: str = "y") -> DataFrame:

@@ -9,7 +9,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from tessera.functions import linalg as la
 from tessera.operators.fit import fit_design, fit_split, partial_triangles, partial_triangles_by_lag
@@ -206,16 +205,15 @@ def _boundaries(n: int, lag: int) -> np.ndarray:
     return np.unique(np.array(cuts + [c + lag for c in cuts], dtype=np.int64))
 
 
-@pandas_udf(T.LongType())
-def _segment(t: pd.Series, n: pd.Series) -> pd.Series:
-    """Segment of a design row: how many backtest boundaries lie at or before t."""
-    out = np.empty(len(t), dtype=np.int64)
-    tv = t.to_numpy()
-    nv = n.to_numpy()
+def _segment(batch) -> np.ndarray:
+    """Segment of each design row: how many backtest boundaries lie at or before t."""
+    tv = batch.column("t").to_numpy(zero_copy_only=False)
+    nv = batch.column("n_values").to_numpy(zero_copy_only=False)
+    out = np.empty(len(tv), dtype=np.int64)
     for value in np.unique(nv):
         idx = np.nonzero(nv == value)[0]
         out[idx] = np.searchsorted(_boundaries(int(value), BACKTEST_LAG), tv[idx], side="right")
-    return pd.Series(out)
+    return out
 
 
 BACKTEST_SCHEMA = T.StructType([
@@ -297,8 +295,8 @@ def panel_backtest_splits(spark: SparkSession, folder: str) -> DataFrame:
     dense = _dense_after_first(spark, folder)
     counts = dense.groupBy("series_id").agg(F.count(F.lit(1)).alias("n_values"))
     design = design_rows(dense, ["series_id"], BACKTEST_LAG, intercept=False)
-    seg = design.join(counts, on="series_id").withColumn("seg", _segment(F.col("t"), F.col("n_values")))
-    tri = partial_triangles(seg, ["series_id", "n_values", "seg"])
+    rows = design.join(counts, on="series_id")
+    tri = partial_triangles(rows, ["series_id", "n_values"], derived=("seg", ["t"], _segment))
     return tri.groupBy("series_id").applyInPandas(_backtest_series, BACKTEST_SCHEMA)
 
 

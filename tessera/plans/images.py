@@ -44,6 +44,7 @@ def image_pixels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Image files that could not be decoded, listed with their origin."""
     return img.rejected(img.read_images(spark, folder))
 
 
@@ -247,6 +248,11 @@ def image_compress(spark: SparkSession, folder: str) -> DataFrame:
     return per_tensor(_tensors(spark, folder), _compress_modes, IMAGE_REPORT_SCHEMA)
 
 
+def write_image_report(report: DataFrame, path: str) -> None:
+    """Write the image compression report partitioned by method and shape mode."""
+    report.write.mode("overwrite").partitionBy("method", "shape_mode").parquet(path)
+
+
 def native_reports(spark: SparkSession, folder: str) -> DataFrame:
     return per_tensor(_tensors(spark, folder), lambda rec: _compress_modes(rec, ("native",)),
                       IMAGE_REPORT_SCHEMA)
