@@ -383,3 +383,94 @@ def partial_triangles_by_lag(wide: DataFrame, groups: Sequence[str], lags: Seque
     arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields])
     return wide.select(*groups, x, y).mapInArrow(
         _partial_by_lag(groups, lags, intercept, x, y, arrow_schema), schema)
+
+
+# ---------------------------------------------------------------------------
+# Lag summaries straight from series rows
+# ---------------------------------------------------------------------------
+
+
+def _block_columns(t: str, size: int, halo: int):
+    """Block of a position, and the blocks a row is sent to (its own, plus the next one for the last ``halo``)."""
+    blk = F.floor(F.col(t) / F.lit(size)).cast("long")
+    in_halo = (F.col(t) % F.lit(size)) >= F.lit(size - halo)
+    targets = F.when(in_halo & F.lit(halo > 0), F.array(blk, blk + 1)).otherwise(F.array(blk))
+    return blk, targets
+
+
+def lag_partials(series: DataFrame, groups: Sequence[str], lags: Sequence[int], intercept: bool,
+                 t: str = "t", value: str = "value", block: int = 1 << 12,
+                 tag: tuple[str, object] | None = None) -> DataFrame:
+    """Partial least-squares summaries of lag designs, built from series rows.
+
+    ``series`` holds ``(groups.., t, value)`` with dense positions ``t`` per
+    group.  For every lag order p the design row at position t is
+    ``[1?, v(t-1), .., v(t-p)]`` with target ``v(t)``; it is used when
+    ``t >= p`` and its p + 1 values are present (the rule of
+    ``lags.design_rows``).
+
+    Positions are cut into blocks of ``block``; the last ``max(lags)`` rows
+    of a block are also sent to the next block, so every lag of a block's
+    own rows is found inside (group, block).  Only the narrow series rows
+    shuffle; each bounded (group, block) builds its lag matrix as a NumPy
+    sliding window and folds it into the triangle of ``[X y]``, so the wide
+    design never exists as rows and a hot group is spread over its blocks.
+
+    Output: ``groups``, ``lags`` (int), the optional tag, and the summary
+    columns ``n, q, r, s`` — one row per (group, block, lag[, tag]); merge
+    them with ``fit_split`` or any grouped step.  ``tag = (name, fn)`` adds
+    a long key: ``fn(t_of_targets: ndarray, first_row: dict)`` returns one
+    id per design row, and rows are summarised per id.
+    """
+    groups = list(groups)
+    lags = sorted({int(p) for p in lags})
+    pmax = max(lags)
+    size = max(int(block), pmax, 1)
+    blk, targets = _block_columns(t, size, pmax)
+    rows = series.select(*groups, F.col(t).cast("long").alias("_t"), F.col(value).cast("double").alias("_v"),
+                         blk.alias("_home"), F.explode(targets).alias("_blk"))
+    fields = {f.name: f for f in series.schema.fields}
+    out_fields = [fields[g] for g in groups] + [T.StructField("lags", T.IntegerType())]
+    if tag is not None:
+        out_fields.append(T.StructField(tag[0], T.LongType()))
+    schema = T.StructType(out_fields + SUMMARY_FIELDS)
+    names = schema.fieldNames()
+    extra = 1 if intercept else 0
+    tag_fn = tag[1] if tag is not None else None
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        tv = pdf["_t"].to_numpy(dtype=np.int64)
+        vv = pdf["_v"].to_numpy(dtype=np.float64, na_value=np.nan)
+        own = (pdf["_home"].to_numpy() == pdf["_blk"].to_numpy())
+        t0 = int(tv.min())
+        dense = np.full(int(tv.max()) - t0 + 1 + pmax, np.nan)
+        dense[tv - t0 + pmax] = vv
+        win = np.lib.stride_tricks.sliding_window_view(dense, pmax + 1)
+        idx = tv[own] - t0
+        xs = win[idx, pmax - 1::-1] if pmax > 0 else np.empty((len(idx), 0))
+        ys = win[idx, pmax]
+        tt = tv[own]
+        y_ok = ~np.isnan(ys)
+        base = {g: pdf[g].iloc[0] for g in groups}
+        tags = tag_fn(tt, {**base, **pdf.iloc[0].to_dict()}) if tag_fn is not None else None
+        out = []
+        for p in lags:
+            ok = y_ok & (tt >= p) & ~np.isnan(xs[:, :p]).any(axis=1)
+            if not ok.any():
+                continue
+            cols = [np.ones((int(ok.sum()), 1))] if extra else []
+            m = np.hstack(cols + [xs[ok, :p], ys[ok, None]])
+            if tags is None:
+                parts = [(None, m)]
+            else:
+                tk = tags[ok]
+                parts = [(int(k), m[tk == k]) for k in np.unique(tk)]
+            for k, sub in parts:
+                row = {**base, "lags": p, "n": len(sub), "q": sub.shape[1],
+                       "r": la.qr_triangle(sub).ravel().tolist(), "s": sub.sum(axis=0).tolist()}
+                if tag is not None:
+                    row[tag[0]] = k
+                out.append(row)
+        return pd.DataFrame(out, columns=names)
+
+    return rows.groupBy(*groups, "_blk").applyInPandas(run, schema)

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import linalg as la
-from tessera.operators.fit import fit_design, fit_split, partial_triangles, partial_triangles_by_lag
-from tessera.operators.lags import design_rows, wide_design
+from tessera.operators.fit import fit_split, lag_partials
 from tessera.sources import daily
 from tessera.sources.tables import DAILY_COLUMNS
 
@@ -42,11 +41,9 @@ def write_long(long: DataFrame, path: str) -> None:
 
 def flatten_columns(spark: SparkSession, folder: str) -> DataFrame:
     """All columns interleaved row by row: pos = r * 250 + j, every value kept."""
-    panel = daily.with_positions(daily.read_panel(spark, folder))
     k = len(DAILY_COLUMNS)
-    cells = F.array(*[daily.nan_to_null(c) for c in DAILY_COLUMNS])
-    return panel.select("r", F.posexplode(cells).alias("j", "value")).select(
-        (F.col("r") * k + F.col("j")).cast("long").alias("pos"), "value")
+    cells = daily.positioned_cells(daily.read_panel(spark, folder), DAILY_COLUMNS)
+    return cells.select((F.col("r") * k + F.col("j")).cast("long").alias("pos"), "value")
 
 
 def _dense_after_first(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,8 +82,7 @@ def daily_lag_sweep(spark: SparkSession, folder: str) -> DataFrame:
         long.withColumn("split", F.when(F.col("t") < F.col("_cut"), "train").otherwise("val"))
         .withColumn("t", F.when(F.col("t") < F.col("_cut"), F.col("t")).otherwise(F.col("t") - F.col("_cut")))
     )
-    wide = wide_design(parts, ["series_id", "split"], max(SWEEP_LAGS), intercept=True)
-    fits = fit_split(partial_triangles_by_lag(wide, ["series_id", "split"], SWEEP_LAGS, intercept=True),
+    fits = fit_split(lag_partials(parts, ["series_id", "split"], SWEEP_LAGS, intercept=True),
                      ["series_id", "lags"], ("lstsq", "qr", "svd"))
     grid = spark.createDataFrame([(p, s) for p in SWEEP_LAGS for s in ("lstsq", "qr", "svd")],
                                  "lags int, solver string")
@@ -158,9 +154,8 @@ def _merged(rows: list[dict], q: int):
 
 def daily_ar70_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """AR(70) without intercept per column by QR and by SVD: holdout error and prediction gap."""
-    design = design_rows(_trimmed_split(spark, folder), ["series_id", "split"], AR_ORDER, intercept=False)
-    scored = partial_triangles(design, ["series_id", "split"]).groupBy("series_id").applyInPandas(
-        _ar70, AR70_SCHEMA)
+    partials = lag_partials(_trimmed_split(spark, folder), ["series_id", "split"], [AR_ORDER], intercept=False)
+    scored = partials.groupBy("series_id").applyInPandas(_ar70, AR70_SCHEMA)
     ids = spark.createDataFrame([(c,) for c in DAILY_COLUMNS], "series_id string")
     return ids.join(scored, on="series_id", how="left").select(
         "series_id",
@@ -174,8 +169,8 @@ def daily_ar70_holdout(spark: SparkSession, folder: str) -> DataFrame:
 def daily_autoreg_insample(spark: SparkSession, folder: str) -> DataFrame:
     """AR(70) with a constant on each column's training part: in-sample error."""
     parts = _trimmed_split(spark, folder).where(F.col("split") == "train")
-    design = design_rows(parts, ["series_id"], AR_ORDER, intercept=True)
-    fits = fit_design(design, ["series_id"], ("lstsq",), split=None)
+    fits = fit_split(lag_partials(parts, ["series_id"], [AR_ORDER], intercept=True), ["series_id"], ("lstsq",),
+                     split=None)
     ids = spark.createDataFrame([(c,) for c in DAILY_COLUMNS], "series_id string")
     full = ids.join(fits, on="series_id", how="left")
     ok = F.coalesce(F.col("n_train"), F.lit(0)) > 0
@@ -205,15 +200,9 @@ def _boundaries(n: int, lag: int) -> np.ndarray:
     return np.unique(np.array(cuts + [c + lag for c in cuts], dtype=np.int64))
 
 
-def _segment(batch) -> np.ndarray:
+def _segment(t: np.ndarray, row: dict) -> np.ndarray:
     """Segment of each design row: how many backtest boundaries lie at or before t."""
-    tv = batch.column("t").to_numpy(zero_copy_only=False)
-    nv = batch.column("n_values").to_numpy(zero_copy_only=False)
-    out = np.empty(len(tv), dtype=np.int64)
-    for value in np.unique(nv):
-        idx = np.nonzero(nv == value)[0]
-        out[idx] = np.searchsorted(_boundaries(int(value), BACKTEST_LAG), tv[idx], side="right")
-    return out
+    return np.searchsorted(_boundaries(int(row["n_values"]), BACKTEST_LAG), t, side="right").astype(np.int64)
 
 
 BACKTEST_SCHEMA = T.StructType([
@@ -294,9 +283,8 @@ def panel_backtest_splits(spark: SparkSession, folder: str) -> DataFrame:
     """
     dense = _dense_after_first(spark, folder)
     counts = dense.groupBy("series_id").agg(F.count(F.lit(1)).alias("n_values"))
-    design = design_rows(dense, ["series_id"], BACKTEST_LAG, intercept=False)
-    rows = design.join(counts, on="series_id")
-    tri = partial_triangles(rows, ["series_id", "n_values"], derived=("seg", ["t"], _segment))
+    rows = dense.join(counts, on="series_id")
+    tri = lag_partials(rows, ["series_id", "n_values"], [BACKTEST_LAG], intercept=False, tag=("seg", _segment))
     return tri.groupBy("series_id").applyInPandas(_backtest_series, BACKTEST_SCHEMA)
 
 

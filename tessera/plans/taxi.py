@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import linalg as la
-from tessera.operators.fit import dot, fit_design, fit_split, partial_triangles_by_lag, std_from_moments
+from tessera.operators.fit import dot, fit_design, fit_split, lag_partials, std_from_moments
 from tessera.operators.forecast import recursive_path
-from tessera.operators.lags import design_rows, wide_design
+from tessera.operators.lags import design_rows
 from tessera.operators.positions import day_bucket, dense_positions, split_at
 from tessera.sources import taxi
 from tessera.sources.tables import read_table
@@ -183,8 +183,7 @@ def sweep_fits(series: DataFrame, keys: list[str], lags=SWEEP_LAGS, split: str |
                solvers=("lstsq", "qr", "svd")) -> DataFrame:
     """Fit every key and lag order (intercept first) on 'train' and score on 'val' in one pass."""
     parts = [*keys, split] if split else list(keys)
-    wide = wide_design(series, parts, max(lags), intercept=True)
-    partials = partial_triangles_by_lag(wide, parts, lags, intercept=True)
+    partials = lag_partials(series, parts, lags, intercept=True)
     return fit_split(partials, [*keys, "lags"], solvers, split)
 
 

@@ -16,7 +16,16 @@ def read_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nan_to_null(col: str):
-    return F.when(F.isnan(F.col(col)), F.lit(None).cast("double")).otherwise(F.col(col).cast("double"))
+    return F.nanvl(F.col(col).cast("double"), F.lit(None).cast("double"))
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def value_array(columns: Sequence[str]):
+    """All series columns of a panel row as one ``array<double>`` (one expression, built in one call)."""
+    return F.expr("array(" + ", ".join(f"CAST({_quoted(c)} AS DOUBLE)" for c in columns) + ")")
 
 
 def with_positions(panel: DataFrame) -> DataFrame:
@@ -28,12 +37,24 @@ def with_positions(panel: DataFrame) -> DataFrame:
     return dense_positions(panel, [], ["row_no"], numeric_bucket("row_no"), out="r")
 
 
+def positioned_cells(panel: DataFrame, columns: Sequence[str] = DAILY_COLUMNS) -> DataFrame:
+    """(row_no, r, j, value): one row per panel row and column index ``j`` (0-based), NaN as null.
+
+    The panel's columns travel as one array through the numbering shuffle and
+    are exploded afterwards: a generator over one array stays in generated
+    code, where a 250-way unpivot would not.
+    """
+    rows = with_positions(panel.select("row_no", value_array(columns).alias("_vals")))
+    return rows.select("row_no", "r", F.posexplode("_vals").alias("j", "value")).select(
+        "row_no", "r", "j", F.nanvl("value", F.lit(None).cast("double")).alias("value"))
+
+
 def unpivot(panel: DataFrame, columns: Sequence[str] = DAILY_COLUMNS) -> DataFrame:
     """Long table (series_id, t, row_no, value); NaN becomes null, nulls kept."""
-    positioned = with_positions(panel.select("row_no", *columns))
-    cleaned = positioned.select("row_no", "r", *[nan_to_null(c).alias(c) for c in columns])
-    return cleaned.unpivot(["row_no", "r"], list(columns), "series_id", "value").select(
-        "series_id", F.col("r").alias("t"), "row_no", "value")
+    names = F.expr("array(" + ", ".join("'" + c.replace("'", "\\'") + "'" for c in columns) + ")")
+    cells = positioned_cells(panel, columns)
+    return cells.select(F.element_at(names, F.col("j") + 1).alias("series_id"),
+                        F.col("r").alias("t"), "row_no", "value")
 
 
 def panel_size(panel: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tessera.functions import linalg as la
-from tessera.operators.fit import fit_and_score, triangles
+from tessera.operators.fit import fit_and_score, lag_partials, triangles
 from tessera.operators.forecast import recursive_path
 from tessera.operators.lags import design_rows, lag_columns, sweep_design
 from tessera.operators.positions import dense_positions, numeric_bucket, split_at
@@ -106,3 +106,41 @@ def test_spark_fold_equals_numpy(spark):
         got = {r.n: (tuple(r.shape) if r.shape else None) for r in balanced_shapes(lengths, d).collect()}
         for n in ns:
             assert got[n] == la.balanced_fold(n, d), (n, d)
+
+
+def _merged_by(rows, key_cols):
+    """Merge partial summaries per key in NumPy: {key: (n, R^T R, column sums)}."""
+    out = {}
+    for r in rows:
+        k = tuple(r[c] for c in key_cols)
+        q = r["q"]
+        rr = np.asarray(r["r"]).reshape(q, q)
+        n, g, s = out.get(k, (0, np.zeros((q, q)), np.zeros(q)))
+        out[k] = (n + r["n"], g + rr.T @ rr, s + np.asarray(r["s"]))
+    return out
+
+
+@pytest.mark.parametrize("intercept", [True, False])
+def test_lag_partials_equal_window_design(spark, intercept):
+    df = dense_positions(keyed_frame(spark, n=300, seed=3), ["key"], ["o"], numeric_bucket("o", 50))
+    lags = (2, 5, 9)
+    got = _merged_by([r.asDict() for r in lag_partials(df, ["key"], lags, intercept, block=16).collect()],
+                     ["key", "lags"])
+    want = {}
+    for p in lags:
+        d = design_rows(df, ["key"], p, intercept).collect()
+        for key in {r.key for r in d}:
+            m = np.array([list(r.x) + [r.y] for r in d if r.key == key])
+            want[(key, p)] = (len(m), m.T @ m, m.sum(axis=0))
+    assert set(got) == set(want)
+    for k, (n, g, s) in want.items():
+        assert got[k][0] == n
+        np.testing.assert_allclose(got[k][1], g, rtol=1e-9, atol=1e-9)
+        np.testing.assert_allclose(got[k][2], s, rtol=1e-9, atol=1e-9)
+
+
+def test_lag_partials_tag_splits_rows(spark):
+    df = spark.createDataFrame([("a", t, float((t * 7) % 11)) for t in range(40)], "key string, t long, value double")
+    tagged = lag_partials(df, ["key"], [3], False, block=8, tag=("seg", lambda t, row: (t >= 20).astype(np.int64)))
+    got = _merged_by([r.asDict() for r in tagged.collect()], ["seg"])
+    assert got[(0,)][0] == 17 and got[(1,)][0] == 20
