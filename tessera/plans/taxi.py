@@ -204,17 +204,28 @@ def taxi_lag_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return _report(fits, KEYS, ["lags"])
 
 
+def _size_segment(t: np.ndarray, row: dict) -> np.ndarray:
+    """Training rows: how many fraction cuts floor(f * n_tr) lie at or before t; validation rows: 0."""
+    if row["split"] != "train":
+        return np.zeros(len(t), dtype=np.int64)
+    cuts = np.floor(np.asarray(SIZE_FRACTIONS) * int(row["n_tr"])).astype(np.int64)
+    return np.searchsorted(cuts, t, side="right").astype(np.int64)
+
+
 def taxi_size_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Lag-10 fits on the first 10/25/50/100 % of training rows, scored on fixed validation."""
     raw = taxi.read_reports(spark, folder)
     series = split_series(raw)
     n_train = series.where(F.col("split") == "train").groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n_tr"))
-    design = design_rows(series, [*KEYS, "split"], LAG, intercept=True)
+    rows = series.join(n_train, on=KEYS, how="left").withColumn("n_tr", F.coalesce(F.col("n_tr"), F.lit(0)))
+    # Training prefixes are nested: a design row at position t is in every
+    # fraction f with t < floor(f * n_tr).  Rows are summarised once per
+    # segment between consecutive cuts, and fraction k merges segments 0..k.
+    partials = lag_partials(rows, [*KEYS, "split", "n_tr"], [LAG], intercept=True, tag=("seg", _size_segment))
     fr = F.array(*[F.lit(f) for f in SIZE_FRACTIONS])
-    in_prefix = F.filter(fr, lambda f: F.col("t") < F.floor(f * F.col("n_tr")))
-    fractions = F.when(F.col("split") == "val", fr).otherwise(in_prefix)
-    tagged = design.join(n_train, on=KEYS, how="left").select("*", F.explode(fractions).alias("fraction"))
-    fits = fit_design(tagged, [*KEYS, "fraction"], ("lstsq", "qr", "svd"))
+    members = F.when(F.col("split") == "val", fr).otherwise(F.slice(fr, F.col("seg").cast("int") + 1, len(SIZE_FRACTIONS)))
+    tagged = partials.select("*", F.explode(members).alias("fraction")).drop("seg", "n_tr", "lags")
+    fits = fit_split(tagged, [*KEYS, "fraction"], ("lstsq", "qr", "svd"))
     grid = spark.createDataFrame([(f, s) for f in SIZE_FRACTIONS for s in ("lstsq", "qr", "svd")],
                                  "fraction double, solver string")
     full = n_train.select(*KEYS).crossJoin(F.broadcast(grid)).join(

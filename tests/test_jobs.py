@@ -57,6 +57,30 @@ def test_taxi_lag_sweep_matches_numpy(spark, small):
     assert checked > 0
 
 
+def test_taxi_size_sweep_matches_numpy(spark, small):
+    got = taxi.taxi_size_sweep(spark, small).toPandas()
+    s = taxi_series(small)
+    checked = 0
+    for (z, f), g in s.groupby(["zone_id", "feed_id"]):
+        tr = g[g.ts < "2018-08-02"]["num_orders"].astype(float).to_numpy()
+        va = g[g.ts >= "2018-08-01"]["num_orders"].astype(float).to_numpy()
+        xv, yv = lag_design(va, 10)
+        for frac in (0.1, 0.25, 0.5, 1.0):
+            x, y = lag_design(tr[:math.floor(frac * len(tr))], 10)
+            for solver in ("lstsq", "qr", "svd"):
+                row = got[(got.zone_id == z) & (got.feed_id == f) & (got.fraction == frac)
+                          & (got.solver == solver)].iloc[0]
+                assert row.n_train == len(y)
+                if len(y) <= 11:
+                    continue
+                assert row.n_val == len(yv)
+                w = np.linalg.lstsq(x, y, rcond=None)[0]
+                np.testing.assert_allclose(row.coef, w, rtol=1e-5, atol=1e-7)
+                assert row.val_l2 == pytest.approx(np.linalg.norm(yv - xv @ w), rel=1e-6)
+                checked += 1
+    assert checked > 0
+
+
 def test_one_step_predictions_and_norms(spark, small):
     pred = taxi.one_step_predictions(spark, small)
     norms = taxi.residual_norms(spark, small).collect()
