@@ -29,12 +29,13 @@ def numeric_bucket(col: str, width: int = DEFAULT_NUMERIC_BUCKET) -> Column:
 
 
 def dense_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                    bucket: Column, out: str = "t") -> DataFrame:
+                    bucket: Column, out: str = "t", total: str | None = None) -> DataFrame:
     """Add a dense 0-based position ``out`` per key, ordered by ``order``.
 
     ``bucket`` must be monotone in the order (a coarser version of it).
     The order columns must be unique within a key for the result to be
-    deterministic.
+    deterministic.  With ``total``, the key's row count is added under that
+    name; it rides on the small offsets table, so it costs no extra pass.
     """
     keys = list(keys)
     b = df.withColumn("_bucket", bucket)
@@ -46,6 +47,7 @@ def dense_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             F.sum("_cnt").over(wk.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_off"),
+        *([F.sum("_cnt").over(wk).alias(total)] if total else []),
     )
     wb = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     ranked = b.withColumn("_rn", F.row_number().over(wb))

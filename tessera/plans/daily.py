@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from tessera.functions import linalg as la
 from tessera.operators.fit import fit_split, lag_partials
+from tessera.operators.grids import with_grid
 from tessera.sources import daily
 from tessera.sources.tables import DAILY_COLUMNS
 
@@ -24,10 +25,7 @@ BACKTEST_SHARE = 0.95
 
 def long_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Long series table with the panel row count ``n_rows`` on every row."""
-    panel = daily.read_panel(spark, folder)
-    long = daily.unpivot(panel)
-    size = daily.panel_size(panel)
-    return long.crossJoin(F.broadcast(size))
+    return daily.unpivot(daily.read_panel(spark, folder), total="n_rows")
 
 
 def daily_unpivot(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,10 +82,9 @@ def daily_lag_sweep(spark: SparkSession, folder: str) -> DataFrame:
     )
     fits = fit_split(lag_partials(parts, ["series_id", "split"], SWEEP_LAGS, intercept=True),
                      ["series_id", "lags"], ("lstsq", "qr", "svd"))
-    grid = spark.createDataFrame([(p, s) for p in SWEEP_LAGS for s in ("lstsq", "qr", "svd")],
-                                 "lags int, solver string")
     ids = spark.createDataFrame([(c,) for c in DAILY_COLUMNS], "series_id string")
-    full = ids.crossJoin(F.broadcast(grid)).join(fits, on=["series_id", "lags", "solver"], how="left")
+    grid = [(p, s) for p in SWEEP_LAGS for s in ("lstsq", "qr", "svd")]
+    full = with_grid(ids, ["lags", "solver"], grid).join(fits, on=["series_id", "lags", "solver"], how="left")
     short = (F.coalesce(F.col("n_train"), F.lit(0)) == 0) | (F.coalesce(F.col("n_val"), F.lit(0)) == 0)
     ok = ~short & F.col("coef").isNotNull()
     return full.select(

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import linalg as la
-from tessera.operators.fit import dot, fit_design, fit_split, lag_partials, std_from_moments
+from tessera.operators.fit import dot, fit_split, lag_partials, std_from_moments
 from tessera.operators.forecast import recursive_path
+from tessera.operators.grids import with_grid
 from tessera.operators.lags import design_rows
 from tessera.operators.positions import day_bucket, dense_positions, split_at
 from tessera.sources import taxi
@@ -44,11 +45,11 @@ def all_keys(raw: DataFrame) -> DataFrame:
 
 
 def train_models(raw: DataFrame, solvers=("lstsq", "qr", "svd", "normal"), p: int = LAG,
-                 design: DataFrame | None = None) -> DataFrame:
+                 series: DataFrame | None = None) -> DataFrame:
     """Lag-p models with intercept per series and solver, fitted on the training split."""
-    design = design if design is not None else split_design(raw, p)
-    train = design.where(F.col("split") == "train")
-    return fit_design(train, KEYS, solvers, split=None)
+    series = series if series is not None else split_series(raw)
+    train = series.where(F.col("split") == "train")
+    return fit_split(lag_partials(train, [*KEYS, "split"], [p], intercept=True), KEYS, solvers, split=None)
 
 
 # ---------------------------------------------------------------------------
@@ -133,8 +134,7 @@ def fit_models(spark: SparkSession, folder: str) -> DataFrame:
     """Model table: lag-10 weights with intercept per series and solver."""
     raw = taxi.read_reports(spark, folder)
     fits = train_models(raw)
-    solvers = spark.createDataFrame([(s,) for s in la.SOLVERS], "solver string")
-    keyed = all_keys(raw).crossJoin(F.broadcast(solvers))
+    keyed = with_grid(all_keys(raw), ["solver"], [(s,) for s in la.SOLVERS])
     return keyed.join(fits, on=[*KEYS, "solver"], how="left").select(
         *KEYS, "solver", F.lit(LAG).alias("lags"), F.lit(True).alias("intercept"), "coef",
         F.coalesce(F.col("n_train"), F.lit(0)).cast("long").alias("n_obs"),
@@ -158,8 +158,9 @@ def condition_number(spark: SparkSession, folder: str) -> DataFrame:
 def one_step_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """One-step predictions of every validation slot from observed lags (lstsq model)."""
     raw = taxi.read_reports(spark, folder)
-    design = split_design(raw)
-    models = train_models(raw, solvers=("lstsq",), design=design).where(F.col("status") == "ok")
+    series = split_series(raw)
+    design = design_rows(series, [*KEYS, "split"], LAG, intercept=True, keep=["ts"])
+    models = train_models(raw, solvers=("lstsq",), series=series).where(F.col("status") == "ok")
     val = design.where(F.col("split") == "val")
     pred = val.join(models.select(*KEYS, "coef"), on=KEYS, how="inner")
     y_hat = dot("x", "coef")
@@ -226,9 +227,8 @@ def taxi_size_sweep(spark: SparkSession, folder: str) -> DataFrame:
     members = F.when(F.col("split") == "val", fr).otherwise(F.slice(fr, F.col("seg").cast("int") + 1, len(SIZE_FRACTIONS)))
     tagged = partials.select("*", F.explode(members).alias("fraction")).drop("seg", "n_tr", "lags")
     fits = fit_split(tagged, [*KEYS, "fraction"], ("lstsq", "qr", "svd"))
-    grid = spark.createDataFrame([(f, s) for f in SIZE_FRACTIONS for s in ("lstsq", "qr", "svd")],
-                                 "fraction double, solver string")
-    full = n_train.select(*KEYS).crossJoin(F.broadcast(grid)).join(
+    full = with_grid(n_train.select(*KEYS), ["fraction", "solver"],
+                     [(f, s) for f in SIZE_FRACTIONS for s in ("lstsq", "qr", "svd")]).join(
         fits, on=[*KEYS, "fraction", "solver"], how="left")
     full = full.withColumn("status", F.coalesce(F.col("status"), F.lit("too_short")))
     return _report(full, KEYS, ["fraction"])
@@ -296,8 +296,8 @@ HORIZON = 144
 def taxi_recursive_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """144-step recursive forecast per series from a lag-10 model fitted on all rows."""
     series = taxi.series(taxi.read_reports(spark, folder))
-    design = design_rows(series, KEYS, LAG, intercept=True)
-    fits = fit_design(design, KEYS, ("lstsq",), split=None).where(F.col("status") == "ok")
+    fits = fit_split(lag_partials(series, KEYS, [LAG], intercept=True), KEYS, ("lstsq",),
+                     split=None).where(F.col("status") == "ok")
     n = series.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
     last = series.join(n, on=KEYS).where(F.col("t") >= F.col("n") - LAG)
     state = last.groupBy(*KEYS).agg(
@@ -316,8 +316,7 @@ def zone_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     demand = taxi.zone_demand(raw)
     parts = split_at(demand, "ts", CUT, overlap=False)
     pos = dense_positions(parts, ["zone_id", "split"], ["ts"], day_bucket("ts"))
-    design = design_rows(pos, ["zone_id", "split"], LAG, intercept=True)
-    fits = fit_design(design, ["zone_id"], ("lstsq",))
+    fits = fit_split(lag_partials(pos, ["zone_id", "split"], [LAG], intercept=True), ["zone_id"], ("lstsq",))
     zones = read_table(spark, folder, "taxi_zones").select("zone_id", "zone_name", "borough")
     zone_ids = demand.select("zone_id").distinct()
     out = zone_ids.join(fits, on="zone_id", how="left").join(zones, on="zone_id", how="left")
@@ -335,8 +334,7 @@ def zone_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def scoring_models(raw: DataFrame, cut: str = CUT) -> DataFrame:
     """Model table for scoring: lag-10 least-squares weights fitted on slots before the cut."""
     rows = split_series(raw, cut, overlap=False).where(F.col("split") == "train")
-    design = design_rows(rows, [*KEYS, "split"], LAG, intercept=True)
-    fits = fit_design(design, KEYS, ("lstsq",), split=None)
+    fits = fit_split(lag_partials(rows, [*KEYS, "split"], [LAG], intercept=True), KEYS, ("lstsq",), split=None)
     return fits.where(F.col("status") == "ok").select(*KEYS, "coef")
 
 

@@ -28,37 +28,36 @@ def value_array(columns: Sequence[str]):
     return F.expr("array(" + ", ".join(f"CAST({_quoted(c)} AS DOUBLE)" for c in columns) + ")")
 
 
-def with_positions(panel: DataFrame) -> DataFrame:
+def with_positions(panel: DataFrame, total: str | None = None) -> DataFrame:
     """Add the dense 0-based panel position ``r`` of every row by ``row_no``.
 
     Numbering runs over row_no buckets with running offsets, so no single
-    task sees the whole panel.
+    task sees the whole panel.  With ``total`` the panel's row count is
+    added under that name.
     """
-    return dense_positions(panel, [], ["row_no"], numeric_bucket("row_no"), out="r")
+    return dense_positions(panel, [], ["row_no"], numeric_bucket("row_no"), out="r", total=total)
 
 
-def positioned_cells(panel: DataFrame, columns: Sequence[str] = DAILY_COLUMNS) -> DataFrame:
-    """(row_no, r, j, value): one row per panel row and column index ``j`` (0-based), NaN as null.
+def positioned_cells(panel: DataFrame, columns: Sequence[str] = DAILY_COLUMNS,
+                     total: str | None = None) -> DataFrame:
+    """(row_no, r, j, value[, total]): one row per panel row and column index ``j`` (0-based), NaN as null.
 
     The panel's columns travel as one array through the numbering shuffle and
     are exploded afterwards: a generator over one array stays in generated
     code, where a 250-way unpivot would not.
     """
-    rows = with_positions(panel.select("row_no", value_array(columns).alias("_vals")))
-    return rows.select("row_no", "r", F.posexplode("_vals").alias("j", "value")).select(
-        "row_no", "r", "j", F.nanvl("value", F.lit(None).cast("double")).alias("value"))
+    rows = with_positions(panel.select("row_no", value_array(columns).alias("_vals")), total)
+    extra = [total] if total else []
+    return rows.select("row_no", "r", *extra, F.posexplode("_vals").alias("j", "value")).select(
+        "row_no", "r", "j", F.nanvl("value", F.lit(None).cast("double")).alias("value"), *extra)
 
 
-def unpivot(panel: DataFrame, columns: Sequence[str] = DAILY_COLUMNS) -> DataFrame:
-    """Long table (series_id, t, row_no, value); NaN becomes null, nulls kept."""
+def unpivot(panel: DataFrame, columns: Sequence[str] = DAILY_COLUMNS, total: str | None = None) -> DataFrame:
+    """Long table (series_id, t, row_no, value[, total]); NaN becomes null, nulls kept."""
     names = F.expr("array(" + ", ".join("'" + c.replace("'", "\\'") + "'" for c in columns) + ")")
-    cells = positioned_cells(panel, columns)
+    cells = positioned_cells(panel, columns, total)
     return cells.select(F.element_at(names, F.col("j") + 1).alias("series_id"),
-                        F.col("r").alias("t"), "row_no", "value")
-
-
-def panel_size(panel: DataFrame) -> DataFrame:
-    return panel.agg(F.count(F.lit(1)).alias("n_rows"))
+                        F.col("r").alias("t"), "row_no", "value", *([total] if total else []))
 
 
 def trimmed(long: DataFrame, head: int, tail: int) -> DataFrame:
