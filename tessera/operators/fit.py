@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import linalg as la
+from tessera.operators.partitioning import spread
 
 SUMMARY_FIELDS = [
     T.StructField("n", T.LongType()),
@@ -473,4 +474,4 @@ def lag_partials(series: DataFrame, groups: Sequence[str], lags: Sequence[int],
                 out.append(row)
         return pd.DataFrame(out, columns=names)
 
-    return rows.groupBy(*groups, "_blk").applyInPandas(run, schema)
+    return spread(rows, *groups, "_blk").groupBy(*groups, "_blk").applyInPandas(run, schema)

@@ -49,6 +49,11 @@ def dense_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         ).alias("_off"),
         *([F.sum("_cnt").over(wk).alias(total)] if total else []),
     )
+    if not keys:
+        # Unkeyed numbering: one offsets row per bucket of the whole input, a
+        # bound far below the rows it numbers, so it is always the side to
+        # broadcast; the numbered rows keep their own partitioning.
+        offsets = F.broadcast(offsets)
     wb = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     ranked = b.withColumn("_rn", F.row_number().over(wb))
     return (

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from tessera.functions import linalg as la
 from tessera.operators.fit import fit_split, lag_partials
 from tessera.operators.grids import with_grid
+from tessera.operators.partitioning import spread
 from tessera.sources import daily
 from tessera.sources.tables import DAILY_COLUMNS
 
@@ -282,7 +283,7 @@ def panel_backtest_splits(spark: SparkSession, folder: str) -> DataFrame:
     counts = dense.groupBy("series_id").agg(F.count(F.lit(1)).alias("n_values"))
     rows = dense.join(counts, on="series_id")
     tri = lag_partials(rows, ["series_id", "n_values"], [BACKTEST_LAG], intercept=False, tag=("seg", _segment))
-    return tri.groupBy("series_id").applyInPandas(_backtest_series, BACKTEST_SCHEMA)
+    return spread(tri, "series_id").groupBy("series_id").applyInPandas(_backtest_series, BACKTEST_SCHEMA)
 
 
 def daily_panel_backtest(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators.partitioning import spread
 from tessera.sources.tables import read_table
 
 
@@ -54,18 +55,6 @@ def to_tensor(height: int, width: int, channels: int, data: bytes) -> np.ndarray
     return a
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-spread rows over the cluster's cores before CPU-heavy per-row work.
-
-    An explicit partition count is kept by adaptive execution, so small
-    image tables still use every core; on a large table the number of
-    partitions follows the input instead.
-    """
-    spark = df.sparkSession
-    n = max(int(spark.sparkContext.defaultParallelism), 1)
-    return df.repartition(n, key)
-
-
 PIXEL_TRIPLES = T.StructType([
     T.StructField("origin", T.StringType()),
     T.StructField("row", T.IntegerType()),
