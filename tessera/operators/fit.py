@@ -127,7 +127,7 @@ def triangles(design: DataFrame, groups: Sequence[str], x: str = "x", y: str = "
     """One summary row (n, q, r, s) per group of the design table."""
     groups = list(groups)
     partial = partial_triangles(design, groups, x, y)
-    return partial.groupBy(*groups).applyInPandas(_merge(groups), partial.schema)
+    return spread(partial, *groups).groupBy(*groups).applyInPandas(_merge(groups), partial.schema)
 
 
 def _arrow_type(dt: T.DataType) -> pa.DataType:
@@ -314,7 +314,7 @@ def fit_split(partials: DataFrame, groups: Sequence[str], solvers: Sequence[str]
             out.append(row)
         return pd.DataFrame(out, columns=names)
 
-    return partials.groupBy(*groups).applyInPandas(run, schema)
+    return spread(partials, *groups).groupBy(*groups).applyInPandas(run, schema)
 
 
 def fit_design(design: DataFrame, groups: Sequence[str], solvers: Sequence[str] = ("lstsq", "qr", "svd"),

@@ -153,7 +153,7 @@ def _merged(rows: list[dict], q: int):
 def daily_ar70_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """AR(70) without intercept per column by QR and by SVD: holdout error and prediction gap."""
     partials = lag_partials(_trimmed_split(spark, folder), ["series_id", "split"], [AR_ORDER], intercept=False)
-    scored = partials.groupBy("series_id").applyInPandas(_ar70, AR70_SCHEMA)
+    scored = spread(partials, "series_id").groupBy("series_id").applyInPandas(_ar70, AR70_SCHEMA)
     ids = spark.createDataFrame([(c,) for c in DAILY_COLUMNS], "series_id string")
     return ids.join(scored, on="series_id", how="left").select(
         "series_id",

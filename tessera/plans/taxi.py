@@ -18,6 +18,7 @@ from tessera.operators.fit import dot, fit_split, lag_partials, std_from_moments
 from tessera.operators.forecast import recursive_path
 from tessera.operators.grids import with_grid
 from tessera.operators.lags import design_rows
+from tessera.operators.partitioning import spread
 from tessera.operators.positions import day_bucket, dense_positions, split_at
 from tessera.sources import taxi
 from tessera.sources.tables import read_table
@@ -285,7 +286,7 @@ def toeplitz_fit(spark: SparkSession, folder: str) -> DataFrame:
     series = taxi.series(taxi.read_reports(spark, folder))
     n = series.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
     tail = series.join(n, on=KEYS).where(F.col("t") >= F.col("n") - 2 * LAG)
-    packed = tail.groupBy(*KEYS).agg(
+    packed = spread(tail, *KEYS).groupBy(*KEYS).agg(
         F.transform(F.sort_array(F.collect_list(F.struct("t", "value"))), lambda s: s["value"]).alias("vals"))
     return packed.mapInPandas(_solve_square, TOEPLITZ_SCHEMA)
 
