@@ -45,10 +45,10 @@ def flatten_columns(spark: SparkSession, folder: str) -> DataFrame:
     return cells.select((F.col("r") * k + F.col("j")).cast("long").alias("pos"), "value")
 
 
-def _dense_after_first(spark: SparkSession, folder: str) -> DataFrame:
+def _dense_after_first(spark: SparkSession, folder: str, total: str | None = None) -> DataFrame:
     """Series without the first panel row and without nulls, renumbered 0..n-1."""
     long = daily.unpivot(daily.read_panel(spark, folder)).where(F.col("t") >= 1)
-    return daily.dense_values(long)
+    return daily.dense_values(long, total)
 
 
 def _grid(counts: DataFrame) -> DataFrame:
@@ -215,39 +215,52 @@ BACKTEST_SCHEMA = T.StructType([
 
 
 def _backtest_series(pdf: pd.DataFrame) -> pd.DataFrame:
-    """All splits of one series from its segment triangles (at most ~400 of them)."""
+    """All splits of one series from its segment summaries (at most ~400 of them).
+
+    Training sets are prefixes ending at a cut and test sets are suffixes
+    starting ``lag`` rows after it, so the triangles are accumulated once
+    from the left (stopping at each cut) and once from the right (stopping
+    at each test start), merging only the segments in between.
+    """
     sid = pdf["series_id"].iloc[0]
     n = int(pdf["n_values"].iloc[0])
     q = BACKTEST_LAG + 1
     bounds = _boundaries(n, BACKTEST_LAG)
     nseg = len(bounds) + 1
-    seg_r = [None] * nseg
-    seg_n = np.zeros(nseg, dtype=np.int64)
+    seg = pdf["seg"].to_numpy(dtype=np.int64)
+    rs = np.stack(pdf["r"].to_numpy()).reshape(-1, q, q)
+    seg_n = np.bincount(seg, weights=pdf["n"].to_numpy(dtype=np.float64), minlength=nseg).astype(np.int64)
     seg_s = np.zeros((nseg, q))
-    for rec in pdf.to_dict("records"):
-        j = int(rec["seg"])
-        r = np.asarray(rec["r"], dtype=np.float64).reshape(q, q)
-        seg_r[j] = r if seg_r[j] is None else la.qr_triangle(np.vstack([seg_r[j], r]))
-        seg_n[j] += int(rec["n"])
-        seg_s[j] += np.asarray(rec["s"], dtype=np.float64)
-    pre_r, pre_n, pre_s = [], np.cumsum(seg_n), np.cumsum(seg_s, axis=0)
-    acc = np.zeros((q, q))
-    for j in range(nseg):
-        if seg_r[j] is not None:
-            acc = la.qr_triangle(np.vstack([acc, seg_r[j]]))
-        pre_r.append(acc)
-    suf_r = [None] * (nseg + 1)
+    np.add.at(seg_s, seg, np.stack(pdf["s"].to_numpy()))
+    blocks: list[list[np.ndarray]] = [[] for _ in range(nseg)]
+    for j, r in zip(seg, rs):
+        blocks[int(j)].append(r)
+
+    pos = {int(b): k for k, b in enumerate(bounds)}
+    cuts = backtest_cuts(n)
+    train_end = sorted({pos[c] for c in cuts})               # prefix of segments 0..k
+    test_start = sorted({pos[c + BACKTEST_LAG] + 1 for c in cuts}, reverse=True)  # suffix k..nseg-1
+
+    pre_r: dict[int, np.ndarray] = {}
+    acc, done = np.zeros((q, q)), 0
+    for k in train_end:
+        between = [b for j in range(done, k + 1) for b in blocks[j]]
+        if between:
+            acc = la.qr_triangle(np.vstack([acc, *between]))
+        pre_r[k], done = acc, k + 1
+    suf_r: dict[int, np.ndarray] = {}
+    acc, done = np.zeros((q, q)), nseg
+    for k in test_start:
+        between = [b for j in range(k, done) for b in blocks[j]]
+        if between:
+            acc = la.qr_triangle(np.vstack([acc, *between]))
+        suf_r[k], done = acc, k
+
+    pre_n, pre_s = np.cumsum(seg_n), np.cumsum(seg_s, axis=0)
     suf_n = np.concatenate([np.cumsum(seg_n[::-1])[::-1], [0]])
     suf_s = np.vstack([np.cumsum(seg_s[::-1], axis=0)[::-1], np.zeros((1, q))])
-    acc = np.zeros((q, q))
-    suf_r[nseg] = acc
-    for j in range(nseg - 1, -1, -1):
-        if seg_r[j] is not None:
-            acc = la.qr_triangle(np.vstack([acc, seg_r[j]]))
-        suf_r[j] = acc
-    pos = {int(b): k for k, b in enumerate(bounds)}
     rows = []
-    for i, c in enumerate(backtest_cuts(n), start=1):
+    for i, c in enumerate(cuts, start=1):
         tr = pos[c]
         te = pos[c + BACKTEST_LAG] + 1
         n_tr, n_te = int(pre_n[tr]), int(suf_n[te])
@@ -279,9 +292,7 @@ def panel_backtest_splits(spark: SparkSession, folder: str) -> DataFrame:
     per-split fits then merge segment triangles by prefix (train) and
     suffix (test).  Nothing is copied per split.
     """
-    dense = _dense_after_first(spark, folder)
-    counts = dense.groupBy("series_id").agg(F.count(F.lit(1)).alias("n_values"))
-    rows = dense.join(counts, on="series_id")
+    rows = _dense_after_first(spark, folder, total="n_values")
     tri = lag_partials(rows, ["series_id", "n_values"], [BACKTEST_LAG], intercept=False, tag=("seg", _segment))
     return spread(tri, "series_id").groupBy("series_id").applyInPandas(_backtest_series, BACKTEST_SCHEMA)
 

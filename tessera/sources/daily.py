@@ -72,8 +72,12 @@ def trimmed(long: DataFrame, head: int, tail: int) -> DataFrame:
     )
 
 
-def dense_values(long: DataFrame) -> DataFrame:
-    """Drop null values and renumber each series 0..n-1 (keeps order)."""
+def dense_values(long: DataFrame, total: str | None = None) -> DataFrame:
+    """Drop null values and renumber each series 0..n-1 (keeps order).
+
+    With ``total`` each row also carries its series' value count.
+    """
     present = long.where(F.col("value").isNotNull())
     return dense_positions(present.drop("t").withColumnRenamed("row_no", "_row"),
-                           ["series_id"], ["_row"], numeric_bucket("_row"), out="t").withColumnRenamed("_row", "row_no")
+                           ["series_id"], ["_row"], numeric_bucket("_row"), out="t",
+                           total=total).withColumnRenamed("_row", "row_no")
