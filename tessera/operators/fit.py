@@ -9,6 +9,11 @@ q = len(x) + 1), the row count and the column sums.  It runs in two steps:
    across as many tasks as hold its rows.
 2. Only the triangles shuffle; ``applyInPandas`` stacks and re-factors them.
 
+``lag_partials`` produces the same summaries straight from series rows
+``(groups.., t, value)``: it shuffles only those narrow rows by (group,
+block) and builds each block's lag matrix in NumPy, so lag designs are never
+materialised as rows.
+
 State is O(q^2) per group whatever the row count.  From the summary every
 solver, the condition number and the residual norm of any weight vector on
 those rows follow exactly (Demmel et al., communication-optimal QR), so the
