@@ -128,13 +128,18 @@ def partial_triangles(design: DataFrame, groups: Sequence[str], x: str = "x", y:
         _partial(groups_out, x, y, arrow_schema, derive), schema)
 
 
-def triangles(design: DataFrame, groups: Sequence[str], x: str = "x", y: str = "y") -> DataFrame:
-    """One summary row (n, q, r, s) per group of the design table."""
+def merged(partials: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """One summary row (n, q, r, s) per group from partial summaries of it."""
     groups = list(groups)
-    partial = partial_triangles(design, groups, x, y)
+    partial = partials.select(*groups, "n", "q", "r", "s")
     return spread(partial, *groups).groupBy(*groups).applyInPandas(_merge(groups), partial.schema)
 
 
+def triangles(design: DataFrame, groups: Sequence[str], x: str = "x", y: str = "y") -> DataFrame:
+    """One summary row (n, q, r, s) per group of the design table."""
+    return merged(partial_triangles(design, list(groups), x, y), groups)
+
+
 def _arrow_type(dt: T.DataType) -> pa.DataType:
     if isinstance(dt, T.LongType):
         return pa.int64()
