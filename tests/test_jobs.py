@@ -258,3 +258,55 @@ def test_upsert_is_idempotent_and_order_free(spark, small, tmp_path):
         got = upsert.read_current(spark, path)
         assert got.count() == want.count()
         assert got.exceptAll(want).count() == 0
+
+
+def test_daily_autoreg_insample_matches_numpy(spark, small):
+    got = daily.daily_autoreg_insample(spark, small).toPandas().set_index("series_id")
+    panel = pd.read_parquet(os.path.join(small, "daily_wide.parquet")).sort_values("row_no")
+    m = len(panel) - 2
+    for c in [f"v{i}" for i in range(1, 251)]:
+        vals = panel[c].to_numpy(dtype=float)[1:-1]
+        x, y = lag_design(vals[:math.floor(0.8 * m)], 70)
+        row = got.loc[c]
+        assert row.n_obs == len(y)
+        if len(y) == 0:
+            assert row.status == "too_short" and pd.isna(row.l2_insample)
+            continue
+        w = np.linalg.lstsq(x, y, rcond=None)[0]
+        l2 = np.linalg.norm(y - x @ w)
+        assert row.l2_insample == pytest.approx(l2, rel=1e-6, abs=1e-9 * (1 + np.linalg.norm(y)))
+        assert row.rmse == pytest.approx(row.l2_insample / math.sqrt(len(y)), rel=1e-12)
+        if np.linalg.cond(x) < 1e8:
+            assert row.const == pytest.approx(w[0], rel=1e-5, abs=1e-7 * (1 + abs(w[0])))
+
+
+def test_taxi_training_fits_match_numpy(spark, small):
+    """condition_number, fit_models and solver_coef_distance against direct NumPy fits."""
+    cond = taxi.condition_number(spark, small).toPandas()
+    models = taxi.fit_models(spark, small).toPandas()
+    dist = taxi.solver_coef_distance(spark, small).toPandas()
+    s = taxi_series(small)
+    for (z, f), g in s.groupby(["zone_id", "feed_id"]):
+        tr = g[g.ts < "2018-08-02"]["num_orders"].astype(float).to_numpy()
+        x, y = lag_design(tr, 10)
+        c = cond[(cond.zone_id == z) & (cond.feed_id == f)].iloc[0]
+        assert c.n_rows == len(y) and c.n_cols == 11
+        assert c.cond == pytest.approx(np.linalg.cond(x), rel=1e-6)
+        w = np.linalg.lstsq(x, y, rcond=None)[0]
+        for solver in ("lstsq", "qr", "svd", "normal"):
+            mrow = models[(models.zone_id == z) & (models.feed_id == f) & (models.solver == solver)].iloc[0]
+            assert mrow.n_obs == len(y) and mrow.status == "ok"
+            np.testing.assert_allclose(mrow.coef, w, rtol=1e-5, atol=1e-7)
+        for p in (5, 10, 50):
+            xp, yp = lag_design(tr, p)
+            wl = np.linalg.lstsq(xp, yp, rcond=None)[0]
+            q, r = np.linalg.qr(xp)
+            wq = np.linalg.solve(r, q.T @ yp)
+            u, sv, vt = np.linalg.svd(xp, full_matrices=False)
+            ws = vt.T @ ((u.T @ yp) / sv)
+            want = {("lstsq", "qr"): wl - wq, ("lstsq", "svd"): wl - ws, ("qr", "svd"): wq - ws}
+            rows = dist[(dist.zone_id == z) & (dist.feed_id == f) & (dist.lags == p)]
+            assert len(rows) == 3
+            for _, d in rows.iterrows():
+                scale = 1e-6 * (1 + np.linalg.norm(wl))
+                assert abs(d.distance - np.linalg.norm(want[(d.solver_a, d.solver_b)])) <= scale
