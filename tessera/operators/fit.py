@@ -444,6 +444,7 @@ def lag_partials(series: DataFrame, groups: Sequence[str], lags: Sequence[int],
     out_fields = [fields[g] for g in groups] + [T.StructField("lags", T.IntegerType())]
     if tag is not None:
         out_fields.append(T.StructField(tag[0], T.LongType()))
+    out_fields.append(T.StructField("_block", T.LongType()))
     schema = T.StructType(out_fields + SUMMARY_FIELDS)
     names = schema.fieldNames()
     extra = 1 if intercept else 0
@@ -463,6 +464,7 @@ def lag_partials(series: DataFrame, groups: Sequence[str], lags: Sequence[int],
         tt = tv[own]
         y_ok = ~np.isnan(ys)
         base = {g: pdf[g].iloc[0] for g in groups}
+        base["_block"] = int(pdf["_blk"].iloc[0])
         tags = tag_fn(tt, {**base, **pdf.iloc[0].to_dict()}) if tag_fn is not None else None
         out = []
         for p in lags:
@@ -484,4 +486,76 @@ def lag_partials(series: DataFrame, groups: Sequence[str], lags: Sequence[int],
                 out.append(row)
         return pd.DataFrame(out, columns=names)
 
-    return spread(rows, *groups, "_blk").groupBy(*groups, "_blk").applyInPandas(run, schema)
+    blocks = spread(rows, *groups, "_blk").groupBy(*groups, "_blk").applyInPandas(run, schema)
+    keys = [*groups, "lags"] + ([tag[0]] if tag is not None else [])
+    return tree_merged(blocks, keys, "_block").drop("_block")
+
+
+# ---------------------------------------------------------------------------
+# Tree merge of block summaries
+# ---------------------------------------------------------------------------
+
+MERGE_FANOUT = 1024
+MERGE_LEVELS = 2
+
+
+def _merge_runs(keys: list[str], names: list[str]):
+    """mapInPandas body: rows arrive sorted by ``keys``; merge each run of equal keys into one summary."""
+
+    def merge_frame(pdf: pd.DataFrame) -> pd.DataFrame:
+        kv = pdf[keys].to_numpy()
+        starts = np.flatnonzero(np.concatenate([[True], (kv[1:] != kv[:-1]).any(axis=1)]))
+        ends = np.append(starts[1:], len(pdf))
+        multi = (ends - starts) > 1
+        single = pdf.iloc[starts[~multi]][names]
+        if not multi.any():
+            return single
+        rows = []
+        for st, en in zip(starts[multi], ends[multi]):
+            q = int(pdf["q"].iloc[st])
+            r = la.merge_triangles([np.asarray(v, dtype=np.float64).reshape(q, q) for v in pdf["r"].iloc[st:en]], q)
+            sums = np.sum([np.asarray(v, dtype=np.float64) for v in pdf["s"].iloc[st:en]], axis=0)
+            row = {k: pdf[k].iloc[st] for k in keys}
+            row.update(n=int(pdf["n"].iloc[st:en].sum()), q=q, r=r.ravel().tolist(), s=sums.tolist())
+            rows.append(row)
+        return pd.concat([single, pd.DataFrame(rows, columns=names)], ignore_index=True)
+
+    def run(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None and len(carry):
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = pdf[keys].iloc[-1]
+            tail = (pdf[keys] == last).all(axis=1).to_numpy()
+            carry = pdf[tail].reset_index(drop=True)
+            if (~tail).any():
+                yield merge_frame(pdf[~tail].reset_index(drop=True))
+        if carry is not None and len(carry):
+            yield merge_frame(carry)
+
+    return run
+
+
+def tree_merged(partials: DataFrame, keys: Sequence[str], block: str,
+                fanout: int = MERGE_FANOUT, levels: int = MERGE_LEVELS) -> DataFrame:
+    """Merge summaries of the same ``keys`` along their block numbers, ``fanout`` at a time.
+
+    A key holding a large share of the rows has one summary per block; each
+    level merges groups of ``fanout`` neighbouring blocks, so after ``levels``
+    levels a key keeps at most one summary per ``fanout ** levels`` blocks and
+    no later step gathers an unbounded number of them.  Each level sorts the
+    (small) summaries within hash partitions and merges runs of equal keys in
+    one pass, so keys with a single summary pass through untouched.  Keys
+    must not be null.
+    """
+    keys = list(keys)
+    out = partials
+    for _ in range(levels):
+        coarse = out.withColumn(block, F.floor(F.col(block) / F.lit(fanout)).cast("long"))
+        group = [*keys, block]
+        names = coarse.schema.fieldNames()
+        out = (spread(coarse, *group).sortWithinPartitions(*group)
+               .mapInPandas(_merge_runs(group, names), coarse.schema))
+    return out

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tessera.functions import linalg as la
-from tessera.operators.fit import fit_and_score, lag_partials, triangles
+from tessera.operators.fit import fit_and_score, lag_partials, tree_merged, triangles
 from tessera.operators.forecast import recursive_path
 from tessera.operators.lags import design_rows, lag_columns, sweep_design
 from tessera.operators.positions import dense_positions, numeric_bucket, split_at
@@ -144,3 +144,31 @@ def test_lag_partials_tag_splits_rows(spark):
     tagged = lag_partials(df, ["key"], [3], False, block=8, tag=("seg", lambda t, row: (t >= 20).astype(np.int64)))
     got = _merged_by([r.asDict() for r in tagged.collect()], ["seg"])
     assert got[(0,)][0] == 17 and got[(1,)][0] == 20
+
+
+def test_tree_merge_bounds_summaries_per_key(spark):
+    rng = np.random.default_rng(5)
+    rows, want = [], {}
+    for key, blocks in (("hot", 40), ("cold", 1), ("mid", 5)):
+        grams = []
+        for b in range(blocks):
+            m = rng.normal(size=(7, 3))
+            rows.append((key, b, 7, 3, la.qr_triangle(m).ravel().tolist(), m.sum(axis=0).tolist()))
+            grams.append(m.T @ m)
+        want[key] = (7 * blocks, sum(grams))
+    schema = "key string, block long, n long, q int, r array<double>, s array<double>"
+    parts = spark.createDataFrame(rows, schema).repartition(3)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    try:
+        got = tree_merged(parts, ["key"], "block", fanout=2, levels=3).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    by_key = {}
+    for r in got:
+        by_key.setdefault(r.key, []).append(r)
+    assert len(by_key["hot"]) == 5 and len(by_key["mid"]) == 1 and len(by_key["cold"]) == 1
+    for key, (n, gram) in want.items():
+        assert sum(r.n for r in by_key[key]) == n
+        g = sum(np.asarray(r.r).reshape(3, 3).T @ np.asarray(r.r).reshape(3, 3) for r in by_key[key])
+        np.testing.assert_allclose(g, gram, rtol=1e-10, atol=1e-10)
