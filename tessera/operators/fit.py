@@ -135,9 +135,21 @@ def merged(partials: DataFrame, groups: Sequence[str]) -> DataFrame:
     return spread(partial, *groups).groupBy(*groups).applyInPandas(_merge(groups), partial.schema)
 
 
+def bounded_partials(design: DataFrame, groups: Sequence[str], x: str = "x", y: str = "y") -> DataFrame:
+    """``partial_triangles`` tree-merged over input partitions.
+
+    A group spread over many input partitions has one summary per partition;
+    merging them ``MERGE_FANOUT`` partitions at a time keeps the number any
+    later step gathers per group bounded.
+    """
+    partials = partial_triangles(design, list(groups), x, y).withColumn(
+        "_block", F.spark_partition_id().cast("long"))
+    return tree_merged(partials, list(groups), "_block").drop("_block")
+
+
 def triangles(design: DataFrame, groups: Sequence[str], x: str = "x", y: str = "y") -> DataFrame:
     """One summary row (n, q, r, s) per group of the design table."""
-    return merged(partial_triangles(design, list(groups), x, y), groups)
+    return merged(bounded_partials(design, groups, x, y), groups)
 
 
 def _arrow_type(dt: T.DataType) -> pa.DataType:
@@ -331,7 +343,7 @@ def fit_design(design: DataFrame, groups: Sequence[str], solvers: Sequence[str]
                split: str | None = "split", x: str = "x", y: str = "y") -> DataFrame:
     """Fit (and score on the 'val' split, when ``split`` is given) every group of a design table."""
     keys = list(groups) + ([split] if split else [])
-    return fit_split(partial_triangles(design, keys, x, y), groups, solvers, split)
+    return fit_split(bounded_partials(design, keys, x, y), groups, solvers, split)
 
 
 def _partial_by_lag(groups: list[str], lags: list[int], intercept: bool, x: str, y: str,
