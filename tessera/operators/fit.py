@@ -412,6 +412,10 @@ def partial_triangles_by_lag(wide: DataFrame, groups: Sequence[str], lags: Seque
 # Lag summaries straight from series rows
 # ---------------------------------------------------------------------------
 
+# Positions per block of a lag fit, and design rows folded per QR step.
+LAG_BLOCK = 1 << 18
+FOLD_CHUNK = 1 << 12
+
 
 def _block_columns(t: str, size: int, halo: int):
     """Block of a position, and the blocks a row is sent to (its own, plus the next one for the last ``halo``)."""
@@ -422,8 +426,8 @@ def _block_columns(t: str, size: int, halo: int):
 
 
 def lag_partials(series: DataFrame, groups: Sequence[str], lags: Sequence[int], intercept: bool,
-                 t: str = "t", value: str = "value", block: int = 1 << 12,
-                 tag: tuple[str, object] | None = None) -> DataFrame:
+                 t: str = "t", value: str = "value", block: int = LAG_BLOCK,
+                 tag: tuple[str, object] | None = None, chunk: int = FOLD_CHUNK) -> DataFrame:
     """Partial least-squares summaries of lag designs, built from series rows.
 
     ``series`` holds ``(groups.., t, value)`` with dense positions ``t`` per
@@ -435,13 +439,17 @@ def lag_partials(series: DataFrame, groups: Sequence[str], lags: Sequence[int],
     Positions are cut into blocks of ``block``; the last ``max(lags)`` rows
     of a block are also sent to the next block, so every lag of a block's
     own rows is found inside (group, block).  Only the narrow series rows
-    shuffle; each bounded (group, block) builds its lag matrix as a NumPy
-    sliding window and folds it into the triangle of ``[X y]``, so the wide
-    design never exists as rows and a hot group is spread over its blocks.
+    shuffle; each bounded (group, block) views its values through a NumPy
+    sliding window and folds the valid design rows into the triangle of
+    ``[X y]`` ``chunk`` rows at a time, so the wide design never exists
+    as rows, a task holds at most one chunk of it, and a hot group is spread
+    over its blocks.  Block summaries of one key are then tree-merged
+    (``MERGE_FANOUT`` blocks at a time), so a key ends with at most one
+    summary per ``block * MERGE_FANOUT`` rows.
 
     Output: ``groups``, ``lags`` (int), the optional tag, and the summary
-    columns ``n, q, r, s`` — one row per (group, block, lag[, tag]); merge
-    them with ``fit_split`` or any grouped step.  ``tag = (name, fn)`` adds
+    columns ``n, q, r, s`` — a few rows per (group, lag[, tag]); merge them
+    with ``fit_split`` or any grouped step.  ``tag = (name, fn)`` adds
     a long key: ``fn(t_of_targets: ndarray, first_row: dict)`` returns one
     id per design row, and rows are summarised per id.
     """
@@ -462,37 +470,48 @@ def lag_partials(series: DataFrame, groups: Sequence[str], lags: Sequence[int],
     extra = 1 if intercept else 0
     tag_fn = tag[1] if tag is not None else None
 
+    def fold(win: np.ndarray, at: np.ndarray, p: int):
+        """Triangle, count and column sums of the design rows whose windows start at ``at``."""
+        r, total = None, np.zeros(p + extra + 1)
+        step = max(int(chunk), 1)
+        for st in range(0, len(at), step):
+            w = win[at[st:st + step]]
+            cols = [np.ones((len(w), 1))] if extra else []
+            m = np.hstack(cols + [w[:, pmax - p:pmax][:, ::-1], w[:, pmax:]])
+            r = la.qr_triangle(m if r is None else np.vstack([r, m]))
+            total += m.sum(axis=0)
+        return r, len(at), total
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         tv = pdf["_t"].to_numpy(dtype=np.int64)
         vv = pdf["_v"].to_numpy(dtype=np.float64, na_value=np.nan)
-        own = (pdf["_home"].to_numpy() == pdf["_blk"].to_numpy())
+        own = pdf["_home"].to_numpy() == pdf["_blk"].to_numpy()
         t0 = int(tv.min())
         dense = np.full(int(tv.max()) - t0 + 1 + pmax, np.nan)
         dense[tv - t0 + pmax] = vv
+        # missing[i] = number of absent values in dense[:i]
+        missing = np.concatenate([[0], np.cumsum(np.isnan(dense))])
         win = np.lib.stride_tricks.sliding_window_view(dense, pmax + 1)
-        idx = tv[own] - t0
-        xs = win[idx, pmax - 1::-1] if pmax > 0 else np.empty((len(idx), 0))
-        ys = win[idx, pmax]
-        tt = tv[own]
-        y_ok = ~np.isnan(ys)
+        tt = np.sort(tv[own])
+        start = tt - t0          # window of position t covers dense[start .. start + pmax]
+        end = start + pmax + 1
         base = {g: pdf[g].iloc[0] for g in groups}
         base["_block"] = int(pdf["_blk"].iloc[0])
         tags = tag_fn(tt, {**base, **pdf.iloc[0].to_dict()}) if tag_fn is not None else None
         out = []
         for p in lags:
-            ok = y_ok & (tt >= p) & ~np.isnan(xs[:, :p]).any(axis=1)
-            if not ok.any():
+            ok = (tt >= p) & (missing[end] - missing[end - p - 1] == 0)
+            rows = np.flatnonzero(ok)
+            if not len(rows):
                 continue
-            cols = [np.ones((int(ok.sum()), 1))] if extra else []
-            m = np.hstack(cols + [xs[ok, :p], ys[ok, None]])
             if tags is None:
-                parts = [(None, m)]
+                parts = [(None, rows)]
             else:
-                tk = tags[ok]
-                parts = [(int(k), m[tk == k]) for k in np.unique(tk)]
-            for k, sub in parts:
-                row = {**base, "lags": p, "n": len(sub), "q": sub.shape[1],
-                       "r": la.qr_triangle(sub).ravel().tolist(), "s": sub.sum(axis=0).tolist()}
+                tk = tags[rows]
+                parts = [(int(k), rows[tk == k]) for k in np.unique(tk)]
+            for k, sel in parts:
+                r, n, total = fold(win, start[sel], p)
+                row = {**base, "lags": p, "n": n, "q": p + extra + 1, "r": r.ravel().tolist(), "s": total.tolist()}
                 if tag is not None:
                     row[tag[0]] = k
                 out.append(row)
@@ -500,7 +519,7 @@ def lag_partials(series: DataFrame, groups: Sequence[str], lags: Sequence[int],
 
     blocks = spread(rows, *groups, "_blk").groupBy(*groups, "_blk").applyInPandas(run, schema)
     keys = [*groups, "lags"] + ([tag[0]] if tag is not None else [])
-    return tree_merged(blocks, keys, "_block").drop("_block")
+    return tree_merged(blocks, keys, "_block", levels=1).drop("_block")
 
 
 # ---------------------------------------------------------------------------

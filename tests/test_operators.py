@@ -120,12 +120,12 @@ def _merged_by(rows, key_cols):
     return out
 
 
-@pytest.mark.parametrize("intercept", [True, False])
-def test_lag_partials_equal_window_design(spark, intercept):
+@pytest.mark.parametrize("intercept,block,chunk", [(True, 16, 4096), (False, 16, 4096), (True, 1 << 18, 7)])
+def test_lag_partials_equal_window_design(spark, intercept, block, chunk):
     df = dense_positions(keyed_frame(spark, n=300, seed=3), ["key"], ["o"], numeric_bucket("o", 50))
     lags = (2, 5, 9)
-    got = _merged_by([r.asDict() for r in lag_partials(df, ["key"], lags, intercept, block=16).collect()],
-                     ["key", "lags"])
+    partials = lag_partials(df, ["key"], lags, intercept, block=block, chunk=chunk)
+    got = _merged_by([r.asDict() for r in partials.collect()], ["key", "lags"])
     want = {}
     for p in lags:
         d = design_rows(df, ["key"], p, intercept).collect()
