@@ -346,68 +346,6 @@ def fit_design(design: DataFrame, groups: Sequence[str], solvers: Sequence[str]
     return fit_split(bounded_partials(design, keys, x, y), groups, solvers, split)
 
 
-def _partial_by_lag(groups: list[str], lags: list[int], intercept: bool, x: str, y: str,
-                    out_schema: pa.Schema):
-    extra = 1 if intercept else 0
-
-    def run(batches):
-        state: dict = {}
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            flat = pc.list_flatten(batch.column(x)).to_numpy(zero_copy_only=False).astype(np.float64)
-            xm = flat.reshape(n, -1)
-            yv = batch.column(y).to_numpy(zero_copy_only=False).astype(np.float64)
-            keys = batch.select(groups).to_pandas()
-            for key, idx in keys.groupby(groups, sort=False, dropna=False).indices.items():
-                key = key if isinstance(key, tuple) else (key,)
-                xs, ys = xm[idx], yv[idx]
-                y_ok = ~np.isnan(ys)
-                for p in lags:
-                    sub = xs[:, :p + extra]
-                    ok = y_ok & ~np.isnan(sub).any(axis=1)
-                    if not ok.any():
-                        continue
-                    block = np.hstack([sub[ok], ys[ok, None]])
-                    k = key + (p,)
-                    prev = state.get(k)
-                    if prev is None:
-                        state[k] = [la.qr_triangle(block), int(ok.sum()), block.sum(axis=0)]
-                    else:
-                        prev[0] = la.qr_triangle(np.vstack([prev[0], block]))
-                        prev[1] += int(ok.sum())
-                        prev[2] = prev[2] + block.sum(axis=0)
-        if state:
-            names = groups + ["lags"]
-            cols = {g: [k[i] for k in state] for i, g in enumerate(names)}
-            cols["n"] = [v[1] for v in state.values()]
-            cols["q"] = [v[0].shape[0] for v in state.values()]
-            cols["r"] = [v[0].ravel().tolist() for v in state.values()]
-            cols["s"] = [v[2].tolist() for v in state.values()]
-            yield pa.RecordBatch.from_pydict(cols, schema=out_schema)
-    return run
-
-
-def partial_triangles_by_lag(wide: DataFrame, groups: Sequence[str], lags: Sequence[int], intercept: bool,
-                             x: str = "x", y: str = "y") -> DataFrame:
-    """Partial summaries for several lag orders from one full-width design row per position.
-
-    ``x`` holds [1?, v(t-1), .., v(t-pmax)] with nulls where a value is
-    missing or before the series start.  Order p uses the first p lags and
-    only rows whose p lags and target are present; the fan-out to the
-    orders happens inside the task, so each position crosses into Python
-    once.  Output groups are ``groups`` plus an int column ``lags``.
-    """
-    groups = list(groups)
-    lags = sorted({int(p) for p in lags})
-    fields = {f.name: f for f in wide.schema.fields}
-    schema = T.StructType([fields[g] for g in groups] + [T.StructField("lags", T.IntegerType())] + SUMMARY_FIELDS)
-    arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields])
-    return wide.select(*groups, x, y).mapInArrow(
-        _partial_by_lag(groups, lags, intercept, x, y, arrow_schema), schema)
-
-
 # ---------------------------------------------------------------------------
 # Lag summaries straight from series rows
 # ---------------------------------------------------------------------------

@@ -81,16 +81,3 @@ def sweep_design(df: DataFrame, keys: Sequence[str], lags: Sequence[int], interc
     exploded = lagged.select(*keys, t, *keep, F.col(value).cast("double").alias("y"),
                              F.explode(F.array_compact(F.array(*entries))).alias("_e"))
     return exploded.select(*keys, t, *keep, F.col("_e.lags").alias("lags"), F.col("_e.x").alias("x"), "y")
-
-
-def wide_design(df: DataFrame, keys: Sequence[str], pmax: int, intercept: bool, t: str = "t",
-                value: str = "value", block: int = DEFAULT_BLOCK, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per position with a present target: ``x`` = [1?, v(t-1) .. v(t-pmax)] with nulls kept.
-
-    Feeds ``partial_triangles_by_lag``, which picks the rows valid for each
-    lag order itself.
-    """
-    lagged = lag_columns(df, keys, pmax, t=t, value=value, block=block)
-    parts = ([F.lit(1.0)] if intercept else []) + [F.col(f"_lag{k}") for k in range(1, pmax + 1)]
-    return lagged.where(F.col(value).isNotNull()).select(
-        *keys, t, *keep, F.array(*parts).cast("array<double>").alias("x"), F.col(value).cast("double").alias("y"))
