@@ -237,6 +237,22 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("least", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def without_copies(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
+    """``docs`` with one document, that of the smallest id, of each near-duplicate component.
+
+    Texts without words are copies of nothing.  Of rows that repeat both id and
+    text, one stays.
+    """
+    keyed = docs.withColumn("_unit", F.xxhash64("text")).withColumn("_row", F.xxhash64("doc_id", "text"))
+    worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    rows = keyed.select("doc_id", F.col("_unit").alias("unit"), "_row", worded.alias("worded"))
+    found = similar_texts(docs.select("doc_id", "text", F.xxhash64("text").alias("unit"), F.xxhash64("doc_id", "text").alias("row")), n, percent)
+    rooted = rows.where("worded").join(found.withColumnRenamed("node", "unit"), "unit", "left")
+    first = rooted.groupBy(F.coalesce("root", "unit").alias("root")).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
+    stay = first.select("_row").unionAll(rows.where("not worded").select("_row")).distinct()
+    return keyed.join(stay, "_row").dropDuplicates(["_row"]).select(*docs.columns)
+
+
 def shingle_components(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate components of all documents."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))

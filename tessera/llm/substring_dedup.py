@@ -18,13 +18,13 @@ kept; text is never cut.  Rows are told apart by a 64-bit hash of id and text.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.llm import wordhash
 from tessera.llm.exchange import ROWS, contains, frequent, repeated_positions
@@ -84,16 +84,16 @@ def _listed(column: pa.Array, i: int) -> np.ndarray:
     return np.zeros(0, dtype=np.int64) if got is None else got.to_numpy().astype(np.int64)
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   window: int = 35) -> DataFrame:
-    """Return ``doc_id, n_words, n_removed, kept_text`` for every row of ``docs``.
+def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
+    """Add ``n_words, n_removed, kept_text`` to every row of ``docs`` (``doc_id``, ``text``, ...).
 
     ``kept_text`` joins the kept words by single spaces; ``window`` must be over
-    21.  Other columns of ``docs`` are ignored, whatever their names.
+    21.  Columns of ``docs`` with the names of added ones are replaced.
     """
     if window <= PERIOD:
         raise ValueError(f"window must be over {PERIOD} words")
-    base = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    base = docs.drop("n_words", "n_removed", "kept_text", "unit", "anchors", "windows")
+    fields = base.schema
     base = base.withColumn("unit", F.xxhash64("doc_id", "text"))
 
     def sampled(texts: list[str | None]) -> np.ndarray:
@@ -121,15 +121,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found():
             for batch in batches:
-                unit, anchors = batch.column(0).to_pylist(), batch.column(2)
-                for i, h in _texts(batch.column(1).to_pylist()):
+                unit, anchors = batch.column("unit").to_pylist(), batch.column("anchors")
+                for i, h in _texts(batch.column("text").to_pylist()):
                     at, runs, known = candidates(h, _listed(anchors, i))
                     yield unit[i], at[~known], runs[~known]
         yield from _in_batches(found())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, anchors, windows = batch.column(1).to_pylist(), batch.column(2), batch.column(3)
+            texts, anchors, windows = batch.column("text").to_pylist(), batch.column("anchors"), batch.column("windows")
             n, gone, kept = [], [], []
             for i, h in _texts(texts):
                 at, runs, known = candidates(h, _listed(anchors, i))
@@ -145,21 +145,32 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 gone.append(int(covered.sum()))
                 kept.append(b" ".join(words).decode("utf-8", "surrogatepass"))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(gone, pa.int64()), pa.array(kept, pa.string())],
-                ["doc_id", "n_words", "n_removed", "kept_text"])
+                [*(batch.column(f.name) for f in fields), pa.array(n, pa.int64()), pa.array(gone, pa.int64()), pa.array(kept, pa.string())],
+                [*fields.names, "n_words", "n_removed", "kept_text"])
 
     anchors = repeated_positions(base.select("unit", "text").mapInArrow(anchor_rows, ROWS))
+    # Both uses read the same columns, so Spark shuffles the texts once.
     with_anchors = base.join(anchors.withColumnRenamed("at", "anchors"), "unit", "left")
-    windows = repeated_positions(with_anchors.select("unit", "text", "anchors").mapInArrow(window_rows, ROWS))
-    out = f"doc_id {dict(base.dtypes)['doc_id']}, n_words long, n_removed long, kept_text string"
-    return (
-        with_anchors.join(windows.withColumnRenamed("at", "windows"), "unit", "left")
-        .select("doc_id", "text", "anchors", "windows").mapInArrow(cut, out)
-    )
+    windows = repeated_positions(with_anchors.mapInArrow(window_rows, ROWS))
+    out = T.StructType([*fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),
+                        T.StructField("kept_text", T.StringType())])
+    return with_anchors.join(windows.withColumnRenamed("at", "windows"), "unit", "left").mapInArrow(cut, out)
+
+
+def without_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
+    """``docs`` with repeated passages cut from ``text``; texts without any stay as they are.
+
+    Documents of which no word is left go.  ``n_chars`` follows the text.
+    """
+    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
+    found = remove_repeats(docs, window).where("n_removed = 0 or n_removed < n_words").withColumn("text", text)
+    if "n_chars" in docs.columns:
+        found = found.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
+    return found.select(*docs.columns)
 
 
 def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once repeated 35-word passages are gone."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return remove_repeats(docs).select(
+    return remove_repeats(docs.select("doc_id", "text")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -238,6 +238,13 @@ def read_and_learn(spark: SparkSession, docs: DataFrame, folder: str) -> tuple[L
     return learn(docs, labels)
 
 
+def without_toxic(spark: SparkSession, docs: DataFrame, folder: str, least: float = 0.5) -> DataFrame:
+    """``docs`` whose score is under ``least``; labels come from ``folder``."""
+    scored = score(docs.withColumnRenamed("score", "_score") if "score" in docs.columns else docs, *read_and_learn(spark, docs, folder))
+    kept = scored.where(F.col("score") < least).drop("score")
+    return kept.withColumnRenamed("_score", "score").select(*docs.columns)
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document; ``predicted`` is 1 from a score of 0.5."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
