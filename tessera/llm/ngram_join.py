@@ -1,6 +1,7 @@
 """Link documents whose sets of word 5-grams have a Jaccard similarity of at least 0.75.
 
-PartEnum signatures find the candidates.  Set sizes fall into bands that double.
+PartEnum signatures find the candidates.  Set sizes fall into
+bands that double.
 For each band the domain of shingles is divided into partitions by hash; what a
 set holds in one partition is one signature.  Two similar sets differ in at most
 k shingles, so they differ in at most k partitions, and of any k + 1 non-empty
@@ -9,11 +10,13 @@ k + 1 signatures in a common order.  Signatures that a sample finds to be
 frequent come last in that order.  Where a set fills k partitions or fewer, it
 gives signatures under further divisions until one spreads it wide enough.
 
+Sets of up to 128 shingles give each shingle as a signature of its own.
+
 Documents that share signatures form rough groups.  Texts of one group meet in
 blocks of bounded size, where exact intersections decide every link.  Similar
-sets with many signatures share about two fifths of them; a pair that shares
-under a twentieth is dropped before the exact step (for sets that similar, this
-has a chance below one in a million).
+sets share about two fifths of their signatures, and six sevenths of their
+shingles; a pair that shares no more than a twentieth, or an eighth, is left out
+of the groups (for sets that similar, a chance below one in a million).
 
 Edge cases: null texts and texts without words have an empty set and no links;
 fewer words than n form one shingle; equal texts are compared once; extra
@@ -36,7 +39,7 @@ from tessera.operators.partitioning import python_partitions
 
 PAIR_GROUP = 16
 BLOCK = 1500
-_SMALL = 24
+SMALL = 128
 
 
 def shingle_sets(texts: list[str | None], n: int = 5) -> Iterator[np.ndarray]:
@@ -56,29 +59,36 @@ def _division(s: np.ndarray, parts: int, seed: int) -> np.ndarray:
     return wordhash.mix(np.add.reduceat(wordhash.mix(s[order]), edge) + part[order][edge] * np.uint64(0x9E3779B97F4A7C15))
 
 
-def signatures(s: np.ndarray, last: np.ndarray, whole: bool = False) -> np.ndarray:
+def signatures(s: np.ndarray, last: np.ndarray, whole: bool = False) -> list[tuple[np.ndarray, int, int]]:
     """Signatures of a sorted set, enough to share one with every set of similarity 0.75 or more.
 
+    Each group of them comes with the numbers that a pair must exceed to count as
+    a candidate: where a signature has few owners, and where it has many.
     Those in ``last`` come last in the order; ``whole`` returns all partitions'.
     """
     size, found = len(s), []
     if not size:
-        return s
-    own = 1 << (size - 1).bit_length()  # sets of up to this size form the band
+        return found
+    if size <= SMALL:  # a partition for each shingle
+        found.append((wordhash.mix(s + np.uint64(1)), size // 8, size * 9 // 20))
     largest = size * 4 // 3
-    for band in (own, 2 * own) if largest > own else (own,):
+    own = max(SMALL, 1 << (size - 1).bit_length())  # sets of up to this size form the band
+    for band in (own, 2 * own):
+        if band == SMALL or band > own >= largest:
+            continue
         k = (size + min(band, largest)) // 7
         for seed in range(64):
             tag = np.uint64(band * 64 + seed)
-            sig = wordhash.mix(s + tag) if band <= _SMALL else wordhash.mix(_division(s, band // 2, int(tag)) + tag)
+            sig = wordhash.mix(_division(s, band // 2, int(tag)) + tag)
             sig.sort()
             if len(last):
                 hot = contains(last, sig)
                 sig = np.concatenate([sig[~hot], sig[hot]])
-            found.append(sig if whole else sig[: k + 1])
+            given = sig if whole else sig[: k + 1]
+            found.append((given, len(given) // 20, len(given) // 20))
             if len(sig) > k:
                 break
-    return np.concatenate(found)
+    return found
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,29 +97,29 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Up to PAIR_GROUP units are linked with each other, further ones with the
     first only; the blocks compare all of them.
     """
-    sig, group, weight = None, [], []
+    sig, group, least, first = None, [], [], 0
     for batch in batches:
-        h, unit, count = (c.to_numpy() for c in batch.columns)
+        h, unit, few, many = (c.to_numpy() for c in batch.columns)
         a, b, need = [], [], []
         same = np.zeros(len(h), dtype=bool)
         same[1:] = h[1:] == h[:-1]
         same[:-1] |= same[1:]
         if len(h):
             same[0] = same[-1] = True
-        for x, u, n in zip(h[same].tolist(), unit[same].tolist(), count[same].tolist(), strict=True):
+        for x, u, n, m in zip(*(c[same].tolist() for c in (h, unit, few, many)), strict=True):
             if x != sig:
-                sig, group, weight = x, [u], [n]
+                sig, group, least, first = x, [u], [n], m
             elif u != group[-1]:
                 if len(group) < PAIR_GROUP:
                     a += [u] * len(group)
                     b += group
-                    need += [min(n, w) // 20 for w in weight]
+                    need += [min(n, w) for w in least]
                     group.append(u)
-                    weight.append(n)
+                    least.append(n)
                 else:
                     a.append(u)
                     b.append(group[0])
-                    need.append(0)
+                    need.append(min(m, first))
                     group[-1] = u
         if a:
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(need, pa.int32())], ["a", "b", "need"])
@@ -148,7 +158,7 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
 
     def all_signatures(texts: list[str | None]) -> np.ndarray:
         none = np.zeros(0, np.uint64)
-        return np.concatenate([none, *(signatures(s, none, whole=True) for s in shingle_sets(texts, n))])
+        return np.concatenate([none, *(sig for s in shingle_sets(texts, n) for sig, *_ in signatures(s, none, whole=True))])
 
     last = frequent(docs, all_signatures)
 
@@ -165,15 +175,15 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
                         new.append(i)
                 if len(seen) > 1_000_000:
                     seen.clear()
-                found = [signatures(s, last) for s in shingle_sets([text[i] for i in new], n)]
-                size = np.array([len(f) for f in found], dtype=np.int32)
+                found = [(unit[i], *given) for i, s in zip(new, shingle_sets([text[i] for i in new], n), strict=True) for given in signatures(s, last)]
+                size = [len(f[1]) for f in found]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64) >> 20),
-                    pa.array(np.repeat(np.array([unit[i] for i in new], dtype=np.int64), size)),
-                    pa.array(np.repeat(size, size))], ["h", "unit", "n"])
+                    pa.array(np.concatenate([np.zeros(0, np.uint64), *(f[1] for f in found)]).view(np.int64) >> 20),
+                    *(pa.array(np.repeat(np.array([f[i] for f in found], dtype=t), size)) for i, t in ((0, np.int64), (2, np.int32), (3, np.int32)))],
+                    ["h", "unit", "few", "many"])
 
     shared = (
-        docs.select("unit", "text").mapInArrow(emit, "h long, unit long, n int")
+        docs.select("unit", "text").mapInArrow(emit, "h long, unit long, few int, many int")
         .repartition("h").sortWithinPartitions("h", "unit")
         .mapInArrow(_shared, "a long, b long, need int")
         .groupBy("a", "b").agg(F.count("*").alias("n"), F.min("need").alias("need")).where("n > need")
