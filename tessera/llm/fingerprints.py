@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.batches import small
 from tessera.operators.partitioning import python_partitions
 
 BUCKETS = 512
@@ -68,7 +69,7 @@ def with_next(docs: DataFrame) -> DataFrame:
 
     def section(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = np.array(first, dtype=np.int64)
-        for batch in batches:
+        for batch in small(batches):
             k = batch.column(2).to_numpy()
             at = np.searchsorted(start, k, side="right") - 1
             copy = np.flatnonzero(start[at] == k)
@@ -92,7 +93,7 @@ def compare_edits(docs: DataFrame) -> DataFrame:
     """Fingerprint each document and the same text with its last half overwritten from the next one."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None  # the row that waits for its follower
-        for batch in batches:
+        for batch in small(batches):
             out = []
             for section, extra, doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 text = text or ""
