@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.batches import small
 from tessera.llm.wordmemo import WordMemo
 
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -162,25 +163,21 @@ def learn(docs: DataFrame, docs_per_language: int = 500, words_per_doc: int = 64
 
     rows = chosen.select("text", "label").mapInArrow(pick, "word binary, label int").toPandas()
     rows = rows.sort_values(["label", "word"])
-    return langs, train([bytes(x)[:200] for x in rows.word], rows.label.to_numpy(), len(langs)) if len(rows) else None
+    if not len(rows):
+        return [], None
+    return langs, train([bytes(x)[:200] for x in rows.word], rows.label.to_numpy(), len(langs))
 
 
 def name_language(docs: DataFrame, langs: list[str], weights: dict | None) -> DataFrame:
     """Return ``doc_id, lang_pred, score`` for each row of ``docs``."""
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = WordMemo(lambda words: word_sums(weights, words))
-        for batch in batches:
-            pred, score = [], []
-            for text in batch.column(1).to_pylist():
-                words = letter_runs(text)
-                if weights is None or not words:
-                    pred.append("und")
-                    score.append(0.0)
-                    continue
-                rows = memo.rows(words)
-                total = memo.values[rows].sum(axis=0)
-                pred.append(langs[int(total.argmax())])
-                score.append(float(total.max() / total.sum()))
+        for batch in small(batches):
+            words = [letter_runs(text) if langs else [] for text in batch.column(1).to_pylist()]
+            total = memo.sums(words)
+            best = total.argmax(axis=1)
+            pred = [langs[k] if w else "und" for k, w in zip(best, words, strict=True)]
+            score = [float(t[k] / t.sum()) if w else 0.0 for k, t, w in zip(best, total, words, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(pred, pa.string()), pa.array(score, pa.float64())],
                                              ["doc_id", "lang_pred", "score"])
 

@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.llm.batches import small
 from tessera.llm.wordmemo import WordMemo
 
 #: The split pattern that goes with the byte-level vocabulary files.
@@ -70,13 +71,9 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None, longest: int =
 
         split = regex.compile(PATTERN).findall
         memo = WordMemo(lambda words: least_cost_counts(words, costs, longest))
-        for batch in batches:
-            tokens, pretokens = [], []
-            for text in batch.column(1).to_pylist():
-                parts = [p.encode("utf-8", "surrogatepass") for p in split(text or "")]
-                rows = memo.rows(parts)
-                tokens.append(int(memo.values[rows].sum()) if parts else 0)
-                pretokens.append(len(parts))
+        for batch in small(batches):
+            parts = [[p.encode("utf-8", "surrogatepass") for p in split(text or "")] for text in batch.column(1).to_pylist()]
+            tokens, pretokens = memo.sums(parts)[:, 0], [len(p) for p in parts]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(tokens, pa.int64()), pa.array(pretokens, pa.int64())],
                 ["doc_id", "n_tokens", "n_pretokens"])
