@@ -20,6 +20,8 @@ import heapq
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -89,40 +91,79 @@ def windows(sizes: np.ndarray, capacity: int) -> np.ndarray:
 class _Encoder:
     """Token ids of texts, word by word."""
 
-    def __init__(self, tokenizer: str, limit: int = 300_000):
+    def __init__(self, tokenizer: str, limit: int = 1_000_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.limit = limit
+        names = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.closes = np.zeros(max(names.values()) + 1, dtype=bool)  # ids that end a run of letters
+        self.closes[[i for name, i in names.items() if name.endswith("</w>")]] = True
         self.clear()
 
     def clear(self) -> None:
         self.at: dict[bytes, int] = {}
         self.ids, self.start = np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
 
+    def _ids(self, words: list[bytes]) -> tuple[list[np.ndarray], list[int]]:
+        """The ids of all words in order, in parts, and the number of ids of each word.
+
+        Words of letters alone, and those that a comma or full stop follows, are
+        encoded as one text, where each run of letters ends in a closing id.
+        """
+        text = [w.decode("utf-8", "replace") for w in words]
+        bare = [t[:-1] if t[-1] in ",." else t for t in text]
+        plain = {b for b in bare if b.isalpha()}
+        found = self._each([*",.", *{t for t, b in zip(text, bare, strict=True) if b not in plain}])
+        runs = list(plain)
+        for at in range(0, len(runs), 2000):
+            part = runs[at: at + 2000]
+            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, dtype=np.uint32)
+            ends = (np.flatnonzero(self.closes[ids]) + 1).tolist()
+            if len(ends) == len(part):
+                found.update((run, ids[a:b]) for run, a, b in zip(part, [0, *ends], ends, strict=False))
+            else:
+                found.update(self._each(part))
+        parts, size = [], []
+        for t, b in zip(text, bare, strict=True):
+            whole = b not in plain
+            ids = found[t if whole else b]
+            parts.append(ids)
+            size.append(len(ids))
+            if not whole and len(b) < len(t):
+                parts.append(found[t[-1]])
+                size[-1] += len(parts[-1])
+        return parts, size
+
+    def _each(self, words: list[str]) -> dict[str, np.ndarray]:
+        got = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return {w: np.array(e.ids, dtype=np.uint32) for w, e in zip(words, got, strict=True)}
+
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        split = [t.split() for t in texts]
+        split = [t.lower().split() for t in texts]  # A-Z only; the tokenizer lowers the rest
         distinct = set().union(*split)
         new = distinct.difference(self.at)
         if len(self.at) + len(new) > self.limit:
             self.clear()
             new = distinct
         if new:
-            order = sorted(new)
-            got = [e.ids for e in self.tokenizer.encode_batch_fast(
-                [w.decode("utf-8", "replace") for w in order], add_special_tokens=False)]
+            order = list(new)
+            got, size = self._ids(order)
             self.at.update(zip(order, range(len(self.at), len(self.at) + len(order)), strict=True))
-            size = np.fromiter(map(len, got), np.int64, len(got))
-            self.ids = np.concatenate([self.ids, np.array([i for ids in got for i in ids], dtype=np.uint32)])
+            self.ids = np.concatenate([self.ids, *got])
             self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(size)])
-        out = []
-        for words in split:
-            row = np.fromiter(map(self.at.__getitem__, words), np.int64, len(words))
-            first, size = self.start[row], self.start[row + 1] - self.start[row]
-            end = np.cumsum(size)
-            out.append(self.ids[np.repeat(first - end + size, size) + np.arange(end[-1] if len(end) else 0)])
-        return out
+        row = np.fromiter(map(self.at.__getitem__, chain.from_iterable(split)), np.int64, sum(map(len, split)))
+        first, size = self.start[row], self.start[row + 1] - self.start[row]
+        end = np.cumsum(size)
+        ids = self.ids[np.repeat(first - end + size, size) + np.arange(end[-1] if len(end) else 0)]
+        return np.split(ids, np.append(0, end)[np.cumsum([len(words) for words in split])[:-1]])
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> _Encoder:
+    """One for each worker process, so that later tasks know the words of earlier ones."""
+    return _Encoder(tokenizer)
 
 
 def pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 2,
@@ -134,7 +175,7 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int =
     step = max(1, capacity // 4)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, row = _Encoder(tokenizer), TaskContext.get().partitionId() << 40
+        encoder, row = _encoder(tokenizer), TaskContext.get().partitionId() << 40
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
