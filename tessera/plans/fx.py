@@ -21,15 +21,14 @@ from tessera.operators.tensors import (EPS, REPORT_FIELDS, compress_three_ways,
 from tessera.sources import fx
 from tessera.sources.images import spread
 
-MAX_POSITIONS = 10332
 RANDOM_SEED = 7
 FIXED_RANK = 3
 CP_RANK = 3
 
 
-def series_arrays(spark: SparkSession, folder: str, max_positions: int | None = None) -> DataFrame:
+def series_arrays(spark: SparkSession, folder: str) -> DataFrame:
     """One row per series_code with its values in day order (``values``) and N."""
-    s = fx.series(fx.read_rates(spark, folder), max_positions)
+    s = fx.series(fx.read_rates(spark, folder))
     packed = s.groupBy("series_code").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("t", "value"))), lambda e: e["value"]).alias("values"))
     return spread(packed.withColumn("n", F.size("values").cast("long")), "series_code")
@@ -142,12 +141,12 @@ def _compress(random: bool):
 
 def fx_compress_balanced(spark: SparkSession, folder: str) -> DataFrame:
     """SVD, HOSVD and TT of every series on its balanced folds at 5 % tolerance."""
-    return per_tensor(series_arrays(spark, folder, MAX_POSITIONS), _compress(False), FX_REPORT_SCHEMA)
+    return per_tensor(series_arrays(spark, folder), _compress(False), FX_REPORT_SCHEMA)
 
 
 def fx_compress_random(spark: SparkSession, folder: str) -> DataFrame:
     """The same on a seeded random valid fold per series."""
-    return per_tensor(series_arrays(spark, folder, MAX_POSITIONS), _compress(True), FX_REPORT_SCHEMA)
+    return per_tensor(series_arrays(spark, folder), _compress(True), FX_REPORT_SCHEMA)
 
 
 def write_report(report: DataFrame, path: str) -> None:

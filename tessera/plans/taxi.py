@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,8 +86,11 @@ def taxi_quality_report(spark: SparkSession, folder: str) -> DataFrame:
         F.max("ts").alias("last_ts"),
         F.count("ts").alias("n_parsed"),
     )
-    span = (F.unix_micros(F.col("last_ts").cast("timestamp")) - F.unix_micros(F.col("first_ts").cast("timestamp")))
-    slots = F.floor(span / F.lit(600_000_000)) + 1
+
+    def seconds(ts: str) -> Column:  # from the parts, since a session's time zone may skip or repeat an hour
+        return F.unix_date(F.to_date(ts)) * 86_400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+    slots = F.floor((seconds("last_ts") - seconds("first_ts")) / F.lit(600)) + 1
     return prof.select(
         *KEYS,
         F.col("raw_rows").cast("long"),
@@ -189,20 +192,26 @@ def sweep_fits(series: DataFrame, keys: list[str], lags=SWEEP_LAGS, split: str |
     return fit_split(partials, [*keys, "lags"], solvers, split)
 
 
+def _all_keys(raw: DataFrame) -> DataFrame:
+    """Every series with a readable slot, also those without training rows."""
+    return raw.where(taxi.parse_slot("datetime").isNotNull()).select(*KEYS).distinct()
+
+
 def _report(fits: DataFrame, keys: list[str], extra: list[str]) -> DataFrame:
     ok = F.col("coef").isNotNull()
     return fits.select(
-        *keys, *extra, "solver", "n_train", F.coalesce(F.col("n_val"), F.lit(0)).cast("long").alias("n_val"),
+        *keys, *extra, "solver", F.coalesce(F.col("n_train"), F.lit(0)).cast("long").alias("n_train"), F.coalesce(F.col("n_val"), F.lit(0)).cast("long").alias("n_val"),
         "cond", "coef",
         F.when(ok & (F.col("n_val") > 0), F.sqrt("val_sse")).alias("val_l2"),
-        "status",
+        F.coalesce(F.col("status"), F.lit("too_short")).alias("status"),
     )
 
 
 def taxi_lag_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Lags 5, 10, 50 by lstsq, QR and SVD per series: conditioning and validation error."""
     raw = taxi.read_reports(spark, folder)
-    fits = sweep_fits(split_series(raw), KEYS)
+    grid = with_grid(_all_keys(raw), ["lags", "solver"], [(p, s) for p in SWEEP_LAGS for s in ("lstsq", "qr", "svd")])
+    fits = grid.join(sweep_fits(split_series(raw), KEYS), on=[*KEYS, "lags", "solver"], how="left")
     return _report(fits, KEYS, ["lags"])
 
 
@@ -228,10 +237,9 @@ def taxi_size_sweep(spark: SparkSession, folder: str) -> DataFrame:
     members = F.when(F.col("split") == "val", fr).otherwise(F.slice(fr, F.col("seg").cast("int") + 1, len(SIZE_FRACTIONS)))
     tagged = partials.select("*", F.explode(members).alias("fraction")).drop("seg", "n_tr", "lags")
     fits = fit_split(tagged, [*KEYS, "fraction"], ("lstsq", "qr", "svd"))
-    full = with_grid(n_train.select(*KEYS), ["fraction", "solver"],
+    full = with_grid(_all_keys(raw), ["fraction", "solver"],
                      [(f, s) for f in SIZE_FRACTIONS for s in ("lstsq", "qr", "svd")]).join(
         fits, on=[*KEYS, "fraction", "solver"], how="left")
-    full = full.withColumn("status", F.coalesce(F.col("status"), F.lit("too_short")))
     return _report(full, KEYS, ["fraction"])
 
 
@@ -241,6 +249,7 @@ def solver_coef_distance(spark: SparkSession, folder: str) -> DataFrame:
     train = split_series(raw).where(F.col("split") == "train").drop("split")
     fits = sweep_fits(train, KEYS, split=None)
     wide = fits.groupBy(*KEYS, "lags").pivot("solver", ["lstsq", "qr", "svd"]).agg(F.first("coef"))
+    wide = with_grid(_all_keys(raw), ["lags"], [(p,) for p in SWEEP_LAGS]).join(wide, on=[*KEYS, "lags"], how="left")
 
     def dist(a, b):
         d2 = F.aggregate(F.zip_with(F.col(a), F.col(b), lambda u, v: (u - v) * (u - v)), F.lit(0.0),

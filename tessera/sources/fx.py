@@ -31,16 +31,11 @@ def year_bucket():
     return F.year(F.col("obs_date"))
 
 
-def series(raw: DataFrame, max_positions: int | None = None) -> DataFrame:
+def series(raw: DataFrame) -> DataFrame:
     """The value series of every code: series_code, t, obs_date, value (nulls dropped).
 
-    Positions follow obs_date over the latest revisions.  With
-    ``max_positions`` only positions below it are kept, counted before nulls
-    are dropped; the kept values are then renumbered 0..N-1.
+    Positions follow obs_date over the latest revisions.
     """
     cur = latest(raw).select("series_code", "obs_date", "value")
-    if max_positions is not None:
-        cur = dense_positions(cur, ["series_code"], ["obs_date"], year_bucket(), out="t0").where(
-            F.col("t0") < max_positions).drop("t0")
     present = cur.where(F.col("value").isNotNull() & ~F.isnan("value"))
     return dense_positions(present, ["series_code"], ["obs_date"], year_bucket())

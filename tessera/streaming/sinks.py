@@ -32,6 +32,12 @@ def latest(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequenc
     return rows.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in columns])
 
 
+def has_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists (any Hadoop file system)."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def list_dirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Names of sub-folders of ``path`` starting with ``prefix`` (any Hadoop file system)."""
     jvm = spark.sparkContext._jvm

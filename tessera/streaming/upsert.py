@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.sources.tables import FX_RATES
-from tessera.streaming.sinks import list_dirs
+from tessera.streaming.sinks import has_file, list_dirs
 
 KEYS = ["series_code", "obs_date"]
 
@@ -28,7 +28,9 @@ TABLE = T.StructType([
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
-    return sorted(int(name.split("=", 1)[1]) for name in list_dirs(spark, path, "v="))
+    """Versions whose write finished; a merge that broke off leaves no success marker."""
+    return sorted(int(name.split("=", 1)[1]) for name in list_dirs(spark, path, "v=")
+                  if has_file(spark, f"{path.rstrip('/')}/{name}/_SUCCESS"))
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:

@@ -310,3 +310,43 @@ def test_taxi_training_fits_match_numpy(spark, small):
             for _, d in rows.iterrows():
                 scale = 1e-6 * (1 + np.linalg.norm(wl))
                 assert abs(d.distance - np.linalg.norm(want[(d.solver_a, d.solver_b)])) <= scale
+
+
+def test_sweeps_list_short_and_late_series(spark, tmp_path):
+    """Made-up reports: a 30-row series and one with August rows only still get every grid row."""
+    from pyspark.sql import functions as F
+
+    from tessera.plans import taxi
+    from tessera.sources.tables import TAXI_COUNTS
+
+    start = F.when(F.col("zone_id") == 1, F.lit("2018-03-01")).otherwise(F.lit("2018-08-05")).cast("timestamp_ntz")
+    rows = spark.range(60).select(
+        (F.col("id") % 2 + 1).alias("zone_id"), F.lit(1).cast("long").alias("feed_id"), F.floor(F.col("id") / 2).alias("k"),
+        (F.col("id") * F.col("id") % 17).alias("num_orders"))
+    slot = start + F.make_dt_interval(mins=(F.col("k") * 10).cast("int"))
+    rows = rows.withColumn("slot", slot).select(
+        "zone_id", "feed_id", F.date_format("slot", "yyyy-MM-dd HH:mm:ss").alias("datetime"), "num_orders", F.col("slot").alias("received_at"))
+    rows.select(*[F.col(f.name).cast(f.dataType) for f in TAXI_COUNTS]).write.parquet(f"{tmp_path}/taxi_counts.parquet")
+    sweep = taxi.taxi_lag_sweep(spark, str(tmp_path))
+    assert sweep.count() == 2 * 3 * 3 and sweep.where("zone_id = 2 and status != 'too_short'").count() == 0
+    assert taxi.taxi_size_sweep(spark, str(tmp_path)).count() == 2 * 4 * 3
+    distances = taxi.solver_coef_distance(spark, str(tmp_path))
+    assert distances.count() == 2 * 3 * 3 and distances.where("zone_id = 2 and distance is not null").count() == 0
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        assert {r.gaps for r in taxi.taxi_quality_report(spark, str(tmp_path)).collect()} == {0}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_unfinished_upsert_version_is_ignored(spark, small, tmp_path):
+    from tessera.sources import fx
+
+    path = f"{tmp_path}/table"
+    upsert.upsert(spark, path, fx.read_rates(spark, small))
+    whole = upsert.read_current(spark, path).count()
+    (tmp_path / "table" / "v=1").mkdir()  # what a merge leaves that broke off
+    assert upsert.read_current(spark, path).count() == whole
+    upsert.upsert(spark, path, fx.read_rates(spark, small).limit(1))
+    assert upsert.read_current(spark, path).count() == whole
