@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -73,9 +73,8 @@ def _score(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[
         if t < start or i < LAG:
             continue
         window = [rows[order[i - k]] for k in range(1, LAG + 1)]
-        if any(v is None for v in window):
-            continue
-        y_hat = float(coef[0] + np.dot(coef[1:], window))
+        # A null that arrives late withdraws predictions made without it.
+        y_hat = None if any(v is None for v in window) else float(coef[0] + np.dot(coef[1:], window))
         out.append({"zone_id": zone_id, "feed_id": feed_id,
                     "ts": pd.Timestamp(t * 1000), "y": rows[t], "y_hat": y_hat})
     watermark_us = state.getCurrentWatermarkMs() * 1000
@@ -93,6 +92,12 @@ def _score(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[
         yield pd.DataFrame(out, columns=OUTPUT.fieldNames())
 
 
+def _slot_micros(ts: str) -> Column:
+    """Microseconds of a zone-less time since 1970, whatever the session's time zone."""
+    seconds = F.unix_date(F.to_date(ts)) * 86_400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+    return seconds.cast("long") * 1_000_000
+
+
 def score(reports: DataFrame, models: DataFrame) -> DataFrame:
     """Update rows (series, ts, y, y_hat) for a stream of reports and a model table.
 
@@ -102,8 +107,8 @@ def score(reports: DataFrame, models: DataFrame) -> DataFrame:
     parsed = (
         reports.withColumn("ts", taxi.parse_slot("datetime"))
         .where(F.col("ts").isNotNull())
-        .withColumn("ts_us", F.unix_micros(F.col("ts").cast("timestamp")))
-        .withColumn("event_time", F.col("ts").cast("timestamp"))
+        .withColumn("ts_us", _slot_micros("ts"))
+        .withColumn("event_time", F.timestamp_micros("ts_us"))
         .withWatermark("event_time", WATERMARK)
         .join(models.select("zone_id", "feed_id", "coef"), on=["zone_id", "feed_id"])
         .select("zone_id", "feed_id", "ts_us", "num_orders", "coef", "event_time")
@@ -129,4 +134,5 @@ def run(spark: SparkSession, landing: str, schema: T.StructType, models: DataFra
 
 
 def current(spark: SparkSession, out: str) -> DataFrame:
-    return latest(spark, out, ["zone_id", "feed_id", "ts"], ["y", "y_hat"])
+    """The newest prediction of every slot, without those that were withdrawn."""
+    return latest(spark, out, ["zone_id", "feed_id", "ts"], ["y", "y_hat"]).where("y_hat is not null")

@@ -350,3 +350,26 @@ def test_unfinished_upsert_version_is_ignored(spark, small, tmp_path):
     assert upsert.read_current(spark, path).count() == whole
     upsert.upsert(spark, path, fx.read_rates(spark, small).limit(1))
     assert upsert.read_current(spark, path).count() == whole
+
+
+def test_late_null_withdraws_predictions(spark, tmp_path):
+    """Made-up reports: slot 11 arrives late and null, so ten later predictions lose a lag."""
+    from datetime import datetime, timedelta
+
+    from tessera.sources.tables import TAXI_COUNTS
+    from tessera.streaming import scoring
+
+    def land(slots):
+        times = {k: datetime(2018, 8, 5) + timedelta(minutes=10 * k) for k in slots}
+        rows = [(1, 1, t.strftime("%Y-%m-%d %H:%M:%S"), None if k == 11 else k, t) for k, t in times.items()]
+        spark.createDataFrame(rows, TAXI_COUNTS).write.mode("append").parquet(f"{tmp_path}/landing")
+
+    models = spark.createDataFrame([(1, 1, [0.0, 1.0] + [0.0] * 9)], "zone_id long, feed_id long, coef array<double>")
+    where = (f"{tmp_path}/landing", TAXI_COUNTS, models, f"{tmp_path}/out", f"{tmp_path}/ckpt")
+    land([k for k in range(25) if k != 11])
+    scoring.run(spark, *where)
+    assert scoring.current(spark, f"{tmp_path}/out").count() == 14
+    land([11])
+    scoring.run(spark, *where)
+    got = {r.ts: r.y_hat for r in scoring.current(spark, f"{tmp_path}/out").collect()}
+    assert got == {datetime(2018, 8, 5) + timedelta(minutes=10 * k): k - 1.0 for k in (10, 11, 22, 23, 24)}
