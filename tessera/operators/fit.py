@@ -263,10 +263,6 @@ def _finite_or_inf(v):
     return float(v)
 
 
-def l2_from_sse(col: str = "val_sse"):
-    return F.sqrt(F.col(col))
-
-
 def std_from_moments(n: str = "n_val", sse: str = "val_sse", total: str = "val_sum"):
     """Sample standard deviation of residuals from their count, SSE and sum."""
     var = (F.col(sse) - F.col(total) * F.col(total) / F.col(n)) / (F.col(n) - 1)
@@ -339,13 +335,6 @@ def fit_split(partials: DataFrame, groups: Sequence[str], solvers: Sequence[str]
     return spread(partials, *groups).groupBy(*groups).applyInPandas(run, schema)
 
 
-def fit_design(design: DataFrame, groups: Sequence[str], solvers: Sequence[str] = ("lstsq", "qr", "svd"),
-               split: str | None = "split", x: str = "x", y: str = "y") -> DataFrame:
-    """Fit (and score on the 'val' split, when ``split`` is given) every group of a design table."""
-    keys = list(groups) + ([split] if split else [])
-    return fit_split(bounded_partials(design, keys, x, y), groups, solvers, split)
-
-
 # ---------------------------------------------------------------------------
 # Lag summaries straight from series rows
 # ---------------------------------------------------------------------------

@@ -63,23 +63,6 @@ def dense_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     )
 
 
-def key_counts(df: DataFrame, keys: Sequence[str], out: str = "n") -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
-
-
-def split_by_ratio(df: DataFrame, keys: Sequence[str], ratio: float, t: str = "t",
-                   counts: DataFrame | None = None) -> DataFrame:
-    """First floor(ratio * n) positions train, the rest validate (renumbered)."""
-    counts = counts if counts is not None else key_counts(df, keys)
-    j = df.join(counts, on=list(keys))
-    cut = F.floor(F.col("n") * F.lit(ratio))
-    return (
-        j.withColumn("split", F.when(F.col(t) < cut, "train").otherwise("val"))
-        .withColumn(t, F.when(F.col(t) < cut, F.col(t)).otherwise(F.col(t) - cut).cast("long"))
-        .drop("n")
-    )
-
-
 def split_at(df: DataFrame, ts: str, cut: str, overlap: bool) -> DataFrame:
     """Split by a timestamp cut into 'train' and 'val' rows.
 

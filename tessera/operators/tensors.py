@@ -1,7 +1,7 @@
 """Per-tensor operators: run a NumPy routine on every tensor of a table.
 
 A tensor here is one row of a DataFrame that carries a bounded block of
-values (one image, one capped series).  ``per_tensor`` maps each row to
+values (one image, one series).  ``per_tensor`` maps each row to
 output rows inside ``mapInPandas``, so the work is spread over tasks and
 never gathers more than one tensor in a Python worker.
 """
@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 from tessera.functions import linalg as la
 
 EPS = 0.05
+# Output leaves the worker once a tensor brings it to this many rows.
+OUTPUT_ROWS = 1000
 
 
 def per_tensor(df: DataFrame, fn: Callable[[dict], Iterable[dict]], schema: T.StructType) -> DataFrame:
@@ -30,6 +32,9 @@ def per_tensor(df: DataFrame, fn: Callable[[dict], Iterable[dict]], schema: T.St
             out = []
             for rec in pdf.to_dict("records"):
                 out.extend(fn(rec))
+                if len(out) >= OUTPUT_ROWS:
+                    yield pd.DataFrame(out, columns=names)
+                    out = []
             yield pd.DataFrame(out, columns=names)
 
     return df.mapInPandas(run, schema)
