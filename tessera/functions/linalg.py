@@ -71,6 +71,8 @@ def solve_from_triangle(r: np.ndarray, n_rows: int, solvers=SOLVERS) -> dict:
     singular = rank < p
     out["rank"] = rank
     out["singular"] = singular
+    if singular:
+        out["cond"] = math.inf
     uz = u.T @ z
     for s in solvers:
         if s == "lstsq":
@@ -342,9 +344,11 @@ def cp_als(a: np.ndarray, rank: int, max_sweeps: int = 200, tol: float = 1e-10)
     The start is deterministic: each factor begins with the leading left
     singular vectors of its mode unfolding (columns beyond the mode size are
     filled with a fixed cosine pattern), so reruns give the same answer.
+    ``converged`` is False when the error still moved after ``max_sweeps``.
     """
     d = a.ndim
     norm = float(np.linalg.norm(a))
+    converged = False
     factors = []
     for k, nk in enumerate(a.shape):
         u = np.linalg.svd(unfold(a, k), full_matrices=False)[0]
@@ -373,6 +377,7 @@ def cp_als(a: np.ndarray, rank: int, max_sweeps: int = 200, tol: float = 1e-10)
         approx = cp_full(factors, weights)
         err = float(np.linalg.norm(a - approx))
         if abs(prev - err) <= tol * max(norm, 1.0):
+            converged = True
             break
         prev = err
     return {
@@ -383,6 +388,7 @@ def cp_als(a: np.ndarray, rank: int, max_sweeps: int = 200, tol: float = 1e-10)
         "weights": weights,
         "approx": cp_full(factors, weights),
         "sweeps": sweeps,
+        "converged": converged,
         "norm": norm,
     }
 

@@ -8,7 +8,6 @@ never gathers more than one tensor in a Python worker.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -108,13 +107,13 @@ def quality(a: np.ndarray, b: np.ndarray) -> dict:
     return {"rel_error": q["rel_error"], "rmse": q["rmse"], "r2": q["r2"], "abs_error": q["abs_error"]}
 
 
-def longest_power_prefix(n: int, base: int, min_levels: int = 2):
-    """Largest L >= min_levels with base**L <= n, or None."""
-    if n < base ** min_levels:
-        return None
-    levels = int(math.floor(math.log(n, base)))
-    while base ** (levels + 1) <= n:
-        levels += 1
-    while base ** levels > n:
-        levels -= 1
-    return levels
+def power_blocks(n: int, base: int) -> list[tuple[int, int]]:
+    """Cut 0..n-1 into consecutive blocks of base**L positions, the longest first, as (start, L)."""
+    blocks, start = [], 0
+    while start < n:
+        levels = 0
+        while base ** (levels + 1) <= n - start:
+            levels += 1
+        blocks.append((start, levels))
+        start += base ** levels
+    return blocks

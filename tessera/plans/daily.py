@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import linalg as la
+from tessera.operators import matrix
 from tessera.operators.fit import fit_split, lag_partials
 from tessera.operators.grids import with_grid
 from tessera.operators.partitioning import spread
+from tessera.operators.tensors import REPORT_FIELDS
 from tessera.sources import daily
-from tessera.sources.tables import DAILY_COLUMNS
 
 SWEEP_LAGS = (5, 10, 50)
 AR_ORDER = 70
@@ -29,6 +31,12 @@ def long_panel(spark: SparkSession, folder: str) -> DataFrame:
     return daily.unpivot(daily.read_panel(spark, folder), total="n_rows")
 
 
+def _series_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The panel's series names, one row each."""
+    columns = daily.series_columns(daily.read_panel(spark, folder))
+    return spark.createDataFrame([(c,) for c in columns], "series_id string")
+
+
 def daily_unpivot(spark: SparkSession, folder: str) -> DataFrame:
     """One row per column and panel row: series_id, t, row_no, value (NaN as null)."""
     return daily.unpivot(daily.read_panel(spark, folder))
@@ -39,10 +47,11 @@ def write_long(long: DataFrame, path: str) -> None:
 
 
 def flatten_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """All columns interleaved row by row: pos = r * 250 + j, every value kept."""
-    k = len(DAILY_COLUMNS)
-    cells = daily.positioned_cells(daily.read_panel(spark, folder), DAILY_COLUMNS)
-    return cells.select((F.col("r") * k + F.col("j")).cast("long").alias("pos"), "value")
+    """All columns interleaved row by row: pos = r * width + j, every value kept."""
+    panel = daily.read_panel(spark, folder)
+    columns = daily.series_columns(panel)
+    cells = daily.positioned_cells(panel, columns)
+    return cells.select((F.col("r") * len(columns) + F.col("j")).cast("long").alias("pos"), "value")
 
 
 def _dense_after_first(spark: SparkSession, folder: str, total: str | None = None) -> DataFrame:
@@ -74,7 +83,7 @@ def stride_sample(spark: SparkSession, folder: str, step: int = 3) -> DataFrame:
     return test.where(F.col("k") % step == 0).select("series_id", "k", "value")
 
 
-def daily_lag_sweep(spark: SparkSession, folder: str) -> DataFrame:
+def daily_lag_sweep(spark: SparkSession, folder: str, solvers: Sequence[str] = ("lstsq", "qr", "svd")) -> DataFrame:
     """Lags 5, 10, 50 by three solvers per column: first 80 % trains, the rest validates."""
     long = long_panel(spark, folder).withColumn("_cut", F.floor(F.col("n_rows") * F.lit(0.8)))
     parts = (
@@ -82,9 +91,9 @@ def daily_lag_sweep(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("t", F.when(F.col("t") < F.col("_cut"), F.col("t")).otherwise(F.col("t") - F.col("_cut")))
     )
     fits = fit_split(lag_partials(parts, ["series_id", "split"], SWEEP_LAGS, intercept=True),
-                     ["series_id", "lags"], ("lstsq", "qr", "svd"))
-    ids = spark.createDataFrame([(c,) for c in DAILY_COLUMNS], "series_id string")
-    grid = [(p, s) for p in SWEEP_LAGS for s in ("lstsq", "qr", "svd")]
+                     ["series_id", "lags"], solvers)
+    ids = _series_ids(spark, folder)
+    grid = [(p, s) for p in SWEEP_LAGS for s in solvers]
     full = with_grid(ids, ["lags", "solver"], grid).join(fits, on=["series_id", "lags", "solver"], how="left")
     short = (F.coalesce(F.col("n_train"), F.lit(0)) == 0) | (F.coalesce(F.col("n_val"), F.lit(0)) == 0)
     ok = ~short & F.col("coef").isNotNull()
@@ -99,6 +108,11 @@ def daily_lag_sweep(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def daily_lag_sweep_normal(spark: SparkSession, folder: str) -> DataFrame:
+    """The lag sweep with the normal-equation solver added, to see what conditioning does to it."""
+    return daily_lag_sweep(spark, folder, la.SOLVERS)
+
+
 def _trimmed_split(spark: SparkSession, folder: str) -> DataFrame:
     """First and last panel rows dropped; the first 80 % of the rest train."""
     long = daily.trimmed(long_panel(spark, folder), 1, 1)
@@ -154,7 +168,7 @@ def daily_ar70_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """AR(70) without intercept per column by QR and by SVD: holdout error and prediction gap."""
     partials = lag_partials(_trimmed_split(spark, folder), ["series_id", "split"], [AR_ORDER], intercept=False)
     scored = spread(partials, "series_id").groupBy("series_id").applyInPandas(_ar70, AR70_SCHEMA)
-    ids = spark.createDataFrame([(c,) for c in DAILY_COLUMNS], "series_id string")
+    ids = _series_ids(spark, folder)
     return ids.join(scored, on="series_id", how="left").select(
         "series_id",
         F.coalesce(F.col("n_train"), F.lit(0)).cast("long").alias("n_train"),
@@ -169,7 +183,7 @@ def daily_autoreg_insample(spark: SparkSession, folder: str) -> DataFrame:
     parts = _trimmed_split(spark, folder).where(F.col("split") == "train")
     fits = fit_split(lag_partials(parts, ["series_id"], [AR_ORDER], intercept=True), ["series_id"], ("lstsq",),
                      split=None)
-    ids = spark.createDataFrame([(c,) for c in DAILY_COLUMNS], "series_id string")
+    ids = _series_ids(spark, folder)
     full = ids.join(fits, on="series_id", how="left")
     ok = F.coalesce(F.col("n_train"), F.lit(0)) > 0
     l2 = F.sqrt(F.col("train_sse"))
@@ -310,6 +324,95 @@ def daily_panel_backtest(spark: SparkSession, folder: str) -> DataFrame:
              "n_splits", "n_skipped")
 
 
+# ---------------------------------------------------------------------------
+# The whole panel as one matrix or tensor
+# ---------------------------------------------------------------------------
+
+EPS = 0.05
+WEEK = 7
+
+PANEL_FACTOR_SCHEMA = T.StructType([
+    T.StructField("part", T.StringType()),
+    T.StructField("item", T.StringType()),
+    T.StructField("vec", T.ArrayType(T.DoubleType())),
+    T.StructField("rel_error", T.DoubleType()),
+])
+
+
+def _filled_panel(panel: DataFrame) -> tuple[DataFrame, list[float]]:
+    """Panel rows as (row_no, vals) with missing cells at their column's mean, and those means."""
+    rows = panel.select("row_no", daily.value_array(daily.series_columns(panel)).alias("vals"))
+    means = matrix.column_means(rows, "vals", len(daily.series_columns(panel)))
+    return rows.select("row_no", matrix.filled("vals", means).alias("vals")), means
+
+
+def daily_panel_svd(spark: SparkSession, folder: str) -> DataFrame:
+    """Truncated SVD of the whole panel (rows x series) at 5 %: one row per day, series and the spectrum.
+
+    Missing cells take their column's mean.  Tasks fold their rows into one
+    triangle as wide as the panel has series; its SVD gives the singular values
+    and the series' vectors, and every day is then projected on those.
+    """
+    panel = daily.read_panel(spark, folder)
+    rows, _ = _filled_panel(panel)
+    found = matrix.triangle(rows, "vals").first()
+    if found is None:
+        return spark.createDataFrame([], PANEL_FACTOR_SCHEMA)
+    r = np.asarray(found["r"]).reshape(found["q"], found["q"])
+    res = la.svd_compress(r, EPS)
+    _, s, vt = res["factors"]
+    lead = np.abs(vt).argmax(axis=1)
+    v = vt.T * np.where(vt[np.arange(len(vt)), lead] < 0, -1.0, 1.0)
+    error = res["rel_error"]
+    # an all-zero panel has no direction: its days share one constant unit vector
+    constant = None if res["norm"] > 0 else 1.0 / math.sqrt(found["n"])
+
+    def project(batches):
+        for pdf in batches:
+            u = np.vstack(pdf["vals"]) @ v / s if constant is None else np.full((len(pdf), 1), constant)
+            yield pd.DataFrame({"part": "day", "item": pdf["row_no"].astype(str), "vec": list(u), "rel_error": error})
+
+    series = [("series", c, w.tolist(), error) for c, w in zip(daily.series_columns(panel), v)]
+    small = spark.createDataFrame([("sigma", "all", s.tolist(), error), *series], PANEL_FACTOR_SCHEMA)
+    return rows.where(F.size("vals") > 0).mapInPandas(project, PANEL_FACTOR_SCHEMA).unionByName(small)
+
+
+PANEL_REPORT_SCHEMA = T.StructType([f for f in REPORT_FIELDS if f.name != "status"])
+
+
+def daily_panel_tensor(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole panel as a week x weekday x series tensor: TT and HOSVD at 5 %.
+
+    Missing cells, also the days lacking in the last week, take their series'
+    mean.  Tasks fold the weeks into one triangle.  It differs from the tensor by
+    a rotation of the weeks, which changes neither ranks nor errors.
+    """
+    rows, means = _filled_panel(daily.read_panel(spark, folder))
+    placed = daily.with_positions(rows)
+    weeks = placed.groupBy(F.floor(F.col("r") / WEEK).alias("week")).agg(
+        F.sort_array(F.collect_list(F.struct((F.col("r") % WEEK).alias("day"), "vals")))["vals"].alias("days"))
+    lacking = F.array_repeat(F.lit(means).cast("array<double>"), WEEK - F.size("days"))
+    whole = weeks.select(F.flatten(F.concat("days", lacking)).alias("vals"))
+
+    def report(batches):
+        for pdf in batches:
+            for rec in pdf.to_dict("records"):
+                q, n_weeks = int(rec["q"]), int(rec["n"])
+                _, s, vt = np.linalg.svd(np.asarray(rec["r"]).reshape(q, q))
+                k = min(n_weeks, q)
+                core = (s[:k, None] * vt[:k]).reshape(k, WEEK, q // WEEK)
+                out = []
+                for method, compress in (("tt", la.tt_compress), ("hosvd", la.hosvd_compress)):
+                    res = compress(core, eps=EPS)
+                    cells, params = n_weeks * q, res["n_params"] + (n_weeks - k) * res["ranks"][0]
+                    out.append({"method": method, "shape": [n_weeks, WEEK, q // WEEK], "ranks": res["ranks"],
+                                "n_cells": cells, "n_params": params, "ratio": cells / params,
+                                "rel_error": res["rel_error"]})
+                yield pd.DataFrame(out, columns=PANEL_REPORT_SCHEMA.fieldNames())
+
+    return matrix.triangle(whole, "vals").mapInPandas(report, PANEL_REPORT_SCHEMA)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables as views under their names)
 # ---------------------------------------------------------------------------

@@ -10,14 +10,15 @@ expressions, and the factorizations run per series in NumPy.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import linalg as la
 from tessera.operators.tensors import (EPS, REPORT_FIELDS, compress_three_ways, factor_shapes,
-                                       headline_rank, longest_power_prefix, orient, per_tensor,
-                                       quality, shapes_label)
+                                       headline_rank, orient, per_tensor, power_blocks, quality,
+                                       shapes_label)
 from tessera.sources import fx
 from tessera.sources.images import spread
 
@@ -27,11 +28,24 @@ CP_RANK = 3
 
 
 def series_arrays(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per series_code with its values in day order (``values``) and N."""
-    s = fx.series(fx.read_rates(spark, folder))
-    packed = s.groupBy("series_code").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("t", "value"))), lambda e: e["value"]).alias("values"))
-    return spread(packed.withColumn("n", F.size("values").cast("long")), "series_code")
+    """One row per series_code with its values in day order (``values``), their ``days`` and N.
+
+    A series whose values are all missing keeps its row, with empty arrays.
+    """
+    value = F.col("value")
+    cell = F.when(value.isNotNull() & ~F.isnan(value), F.struct("obs_date", "value"))
+    cells = fx.latest(fx.read_rates(spark, folder)).groupBy("series_code").agg(
+        F.sort_array(F.collect_list(cell)).alias("cells"))
+    return spread(cells.select("series_code", F.col("cells.value").alias("values"),
+                               F.col("cells.obs_date").alias("days"), F.size("cells").cast("long").alias("n")),
+                  "series_code")
+
+
+def series_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of present values of every series, 0 where all are missing."""
+    value = F.col("value")
+    return fx.latest(fx.read_rates(spark, folder)).groupBy("series_code").agg(
+        F.count_if(value.isNotNull() & ~F.isnan(value)).alias("n"))
 
 
 # ---------------------------------------------------------------------------
@@ -76,8 +90,7 @@ def balanced_shapes(lengths: DataFrame, d: int, n: str = "n") -> DataFrame:
 
 def fold_shapes(spark: SparkSession, folder: str) -> DataFrame:
     """Balanced 2-way and 3-way fold shape of every series length."""
-    s = fx.series(fx.read_rates(spark, folder))
-    lengths = s.groupBy("series_code").agg(F.count(F.lit(1)).alias("n"))
+    lengths = series_lengths(spark, folder)
     out = []
     for d in (2, 3):
         shp = balanced_shapes(lengths, d)
@@ -207,6 +220,45 @@ def svd_factors(spark: SparkSession, folder: str) -> DataFrame:
     return per_tensor(series_arrays(spark, folder), _svd_factors, FACTOR_SCHEMA)
 
 
+RESTORED_SCHEMA = T.StructType([
+    T.StructField("series_code", T.StringType()),
+    T.StructField("obs_date", T.DateType()),
+    T.StructField("method", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("restored", T.DoubleType()),
+])
+
+
+def _restore(batches):
+    schema = pa.schema([("series_code", pa.string()), ("obs_date", pa.date32()), ("method", pa.string()),
+                        ("value", pa.float64()), ("restored", pa.float64())])
+    for batch in batches:
+        for rec in batch.to_pylist():
+            x = _values(rec)
+            for method, d in (("svd", 2), ("hosvd", 3), ("tt", 3)):
+                shape = la.balanced_fold(x.size, d)
+                if shape is None:
+                    restored = pa.nulls(x.size, pa.float64())
+                elif method == "svd":
+                    u, s, vt = la.svd_compress(x.reshape(shape), EPS)["factors"]
+                    restored = pa.array(((u * s) @ vt).ravel())
+                else:
+                    compress = la.hosvd_compress if method == "hosvd" else la.tt_compress
+                    restored = pa.array(compress(x.reshape(shape), eps=EPS)["approx"].ravel())
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([rec["series_code"]] * x.size, pa.string()), pa.array(rec["days"], pa.date32()),
+                    pa.array([method] * x.size, pa.string()), pa.array(x), restored,
+                ], schema=schema)
+
+
+def fx_reconstruct(spark: SparkSession, folder: str) -> DataFrame:
+    """Every series restored from its 5 % SVD, HOSVD and TT factors, beside its own values.
+
+    ``restored`` is null where the length of a series has no fold.
+    """
+    return series_arrays(spark, folder).mapInArrow(_restore, RESTORED_SCHEMA)
+
+
 def write_factor_table(factors: DataFrame, path: str) -> None:
     factors.write.mode("overwrite").parquet(path)
 
@@ -241,6 +293,7 @@ def factor_summary(spark: SparkSession, folder: str) -> DataFrame:
 FIXED_SCHEMA = T.StructType([
     T.StructField("series_code", T.StringType()),
     T.StructField("method", T.StringType()),
+    T.StructField("start", T.LongType()),
     T.StructField("n_values", T.LongType()),
     T.StructField("n_left", T.LongType()),
     T.StructField("n_params", T.LongType()),
@@ -254,35 +307,39 @@ FIXED_SCHEMA = T.StructType([
 
 def _fixed_rank(rec):
     x = _values(rec)
-    levels = longest_power_prefix(x.size, 3)
     sid = rec["series_code"]
-    if levels is None:
+    if x.size < 9:
         for method in ("tt", "tucker", "qtt"):
-            yield {"series_code": sid, "method": method, "n_values": int(x.size), "n_left": None,
-                   "n_params": None, "ratio": None, "rel_error": None, "rmse": None, "r2": None,
-                   "status": "too_short"}
+            yield {"series_code": sid, "method": method, "start": 0, "n_values": int(x.size), "status": "too_short"}
         return
-    n = 3 ** levels
-    a = x[:n]
-    s3 = la.balanced_fold(n, 3)
-    runs = (("tt", a.reshape(s3), lambda t: la.tt_compress(t, cap=FIXED_RANK)),
-            ("tucker", a.reshape(s3), lambda t: la.hosvd_compress(t, cap=FIXED_RANK)),
-            ("qtt", a.reshape([3] * levels), lambda t: la.tt_compress(t, cap=FIXED_RANK)))
-    for method, t, fn in runs:
-        res = fn(t)
-        q = quality(t, res["approx"])
-        yield {"series_code": sid, "method": method, "n_values": n, "n_left": int(x.size - n),
-               "n_params": int(res["n_params"]), "ratio": n / res["n_params"], "rel_error": q["rel_error"],
-               "rmse": q["rmse"], "r2": q["r2"], "status": "ok"}
+    for start, levels in power_blocks(x.size, 3):
+        n = 3 ** levels
+        a = x[start:start + n]
+        s3 = la.balanced_fold(n, 3)
+        runs = (("tt", a.reshape(s3), lambda t: la.tt_compress(t, cap=FIXED_RANK)),
+                ("tucker", a.reshape(s3), lambda t: la.hosvd_compress(t, cap=FIXED_RANK)),
+                ("qtt", a.reshape([3] * levels or [1]), lambda t: la.tt_compress(t, cap=FIXED_RANK)))
+        for method, t, fn in runs:
+            res = fn(t)
+            q = quality(t, res["approx"])
+            yield {"series_code": sid, "method": method, "start": start, "n_values": n,
+                   "n_left": int(x.size - start - n), "n_params": int(res["n_params"]), "ratio": n / res["n_params"],
+                   "rel_error": q["rel_error"], "rmse": q["rmse"], "r2": q["r2"], "status": "ok"}
 
 
 def fx_fixed_rank_compare(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank-3 TT, Tucker and base-3 quantized TT of each series: size and quality."""
+    """Rank-3 TT, Tucker and base-3 quantized TT of each series: size and quality.
+
+    A series is cut into consecutive blocks of 3^L values, the longest first, so
+    that every value is in one; ``start`` is a block's first position and
+    ``n_left`` counts the values after it.
+    """
     return per_tensor(series_arrays(spark, folder), _fixed_rank, FIXED_SCHEMA)
 
 
 QTT_SCHEMA = T.StructType([
     T.StructField("series_code", T.StringType()),
+    T.StructField("start", T.LongType()),
     T.StructField("levels", T.IntegerType()),
     T.StructField("ranks", T.ArrayType(T.IntegerType())),
     T.StructField("n_params", T.LongType()),
@@ -295,21 +352,25 @@ QTT_SCHEMA = T.StructType([
 
 def _qtt(rec):
     x = _values(rec)
-    levels = longest_power_prefix(x.size, 2)
     sid = rec["series_code"]
-    if levels is None:
-        yield {"series_code": sid, "levels": None, "ranks": None, "n_params": None, "ratio": None,
-               "rel_error": None, "n_left": int(x.size), "status": "too_short"}
+    if x.size < 4:
+        yield {"series_code": sid, "start": 0, "n_left": int(x.size), "status": "too_short"}
         return
-    n = 2 ** levels
-    res = la.tt_compress(x[:n].reshape([2] * levels), eps=EPS)
-    yield {"series_code": sid, "levels": levels, "ranks": res["ranks"], "n_params": res["n_params"],
-           "ratio": n / res["n_params"], "rel_error": res["rel_error"], "n_left": int(x.size - n),
-           "status": "ok"}
+    for start, levels in power_blocks(x.size, 2):
+        n = 2 ** levels
+        res = la.tt_compress(x[start:start + n].reshape([2] * levels or [1]), eps=EPS)
+        yield {"series_code": sid, "start": start, "levels": levels, "ranks": res["ranks"],
+               "n_params": res["n_params"], "ratio": n / res["n_params"], "rel_error": res["rel_error"],
+               "n_left": int(x.size - start - n), "status": "ok"}
 
 
 def qtt_compress(spark: SparkSession, folder: str) -> DataFrame:
-    """Each series folded into modes of size 2 and compressed by TT at 5 %."""
+    """Each series folded into modes of size 2 and compressed by TT at 5 %.
+
+    A series is cut into consecutive blocks of 2^L values, the longest first, so
+    that every value is in one; ``start`` is a block's first position and
+    ``n_left`` counts the values after it.
+    """
     return per_tensor(series_arrays(spark, folder), _qtt, QTT_SCHEMA)
 
 
@@ -340,7 +401,7 @@ def _cp(rec):
     q = quality(a, res["approx"])
     yield {"series_code": sid, "shape": list(s3), "rank": CP_RANK, "n_params": res["n_params"],
            "ratio": a.size / res["n_params"], "rel_error": q["rel_error"], "rmse": q["rmse"], "r2": q["r2"],
-           "sweeps": res["sweeps"], "status": "ok"}
+           "sweeps": res["sweeps"], "status": "ok" if res["converged"] else "not_converged"}
 
 
 def cp_fixed_rank(spark: SparkSession, folder: str) -> DataFrame:
@@ -371,8 +432,8 @@ WITH latest AS (
   SELECT series_code, obs_date, value,
          row_number() OVER (PARTITION BY series_code ORDER BY obs_date) - 1 AS t
   FROM latest WHERE value IS NOT NULL AND NOT isnan(value)
-), len AS (SELECT series_code, count(*) AS n FROM s GROUP BY series_code),
-ns AS (SELECT DISTINCT n FROM len),
+), len AS (SELECT series_code, count_if(value IS NOT NULL AND NOT isnan(value)) AS n FROM latest GROUP BY series_code),
+ns AS (SELECT DISTINCT n FROM len WHERE n > 0),
 c2 AS (SELECT n, CAST(floor(pow(n, 1.0::DOUBLE / 2)) AS BIGINT) AS c FROM ns),
 c3 AS (SELECT n, CAST(floor(pow(n, 1.0::DOUBLE / 3)) AS BIGINT) AS c FROM ns),
 a2 AS (SELECT n, c, unnest(range(greatest(1, c - 10 * CAST(floor(sqrt(c)) AS BIGINT)),

@@ -303,10 +303,39 @@ def image_reconstruct(spark: SparkSession, folder: str) -> DataFrame:
     return _tensors(spark, folder).mapInArrow(_reconstruct, RECON_SCHEMA)
 
 
+RESTORED_SCHEMA = T.StructType([RECON_SCHEMA["origin"], T.StructField("method", T.StringType()), *RECON_SCHEMA.fields[1:]])
+
+
+def whole_pixels(values: np.ndarray) -> np.ndarray:
+    """Values clipped to 0..255 and truncated; one within 1e-6 of a whole number counts as that number."""
+    v = np.clip(values, 0.0, 255.0)
+    near = np.rint(v)
+    return np.where(np.abs(v - near) < 1e-6, near, np.floor(v)).astype(np.int32)
+
+
+def _restore(batches):
+    schema = pa.schema([_RECON_ARROW.field("origin"), pa.field("method", pa.string()), *list(_RECON_ARROW)[1:]])
+    for batch in batches:
+        for rec in batch.to_pylist():
+            a = _tensor(rec)
+            r, c, ch = (pa.array(i.ravel()) for i in np.indices(a.shape, dtype=np.int32))
+            for method, compress in (("tt", la.tt_compress), ("hosvd", la.hosvd_compress)):
+                b = compress(a, eps=EPS)["approx"].ravel()
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([rec["origin"]] * b.size, pa.string()), pa.array([method] * b.size, pa.string()),
+                    r, c, ch, pa.array(b), pa.array(whole_pixels(b)),
+                ], schema=schema)
+
+
+def image_reconstruct_tt(spark: SparkSession, folder: str) -> DataFrame:
+    """Every image rebuilt from its 5 % tensor-train and HOSVD factors, clipped pixels."""
+    return _tensors(spark, folder).mapInArrow(_restore, RESTORED_SCHEMA)
+
+
 def write_reconstruction(pixels: DataFrame, path: str) -> None:
-    """Write restored pixels in image order (origin, row, col, channel)."""
-    pixels.repartition("origin").sortWithinPartitions("origin", "row", "col", "channel") \
-        .write.mode("overwrite").parquet(path)
+    """Write restored pixels in image order (origin, [method,] row, col, channel)."""
+    order = [c for c in ("origin", "method", "row", "col", "channel") if c in pixels.columns]
+    pixels.repartition("origin").sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
 
 
 SWEEP_SCHEMA = T.StructType([
@@ -419,6 +448,7 @@ CP_SCHEMA = T.StructType([
     T.StructField("rmse", T.DoubleType()),
     T.StructField("r2", T.DoubleType()),
     T.StructField("sweeps", T.IntegerType()),
+    T.StructField("status", T.StringType()),
 ])
 
 
@@ -428,7 +458,7 @@ def _cp(rec):
     q = quality(a, res["approx"])
     yield {"origin": rec["origin"], "rank": CP_RANK, "n_params": res["n_params"],
            "ratio": a.size / res["n_params"], "rel_error": q["rel_error"], "rmse": q["rmse"],
-           "r2": q["r2"], "sweeps": res["sweeps"]}
+           "r2": q["r2"], "sweeps": res["sweeps"], "status": "ok" if res["converged"] else "not_converged"}
 
 
 def image_cp_decompose(spark: SparkSession, folder: str) -> DataFrame:

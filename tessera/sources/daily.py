@@ -8,13 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.positions import dense_positions, numeric_bucket
-from tessera.sources.tables import DAILY_COLUMNS, read_table
+from tessera.sources.tables import read_table
 
 
 def read_panel(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "daily_wide")
 
 
+def series_columns(panel: DataFrame) -> list[str]:
+    """Names of the panel's series in table order: every column but ``row_no``."""
+    return [c for c in panel.columns if c != "row_no"]
+
+
 def nan_to_null(col: str):
     return F.nanvl(F.col(col).cast("double"), F.lit(None).cast("double"))
 
@@ -38,8 +43,7 @@ def with_positions(panel: DataFrame, total: str | None = None) -> DataFrame:
     return dense_positions(panel, [], ["row_no"], numeric_bucket("row_no"), out="r", total=total)
 
 
-def positioned_cells(panel: DataFrame, columns: Sequence[str] = DAILY_COLUMNS,
-                     total: str | None = None) -> DataFrame:
+def positioned_cells(panel: DataFrame, columns: Sequence[str], total: str | None = None) -> DataFrame:
     """(row_no, r, j, value[, total]): one row per panel row and column index ``j`` (0-based), NaN as null.
 
     The panel's columns travel as one array through the numbering shuffle and
@@ -52,8 +56,9 @@ def positioned_cells(panel: DataFrame, columns: Sequence[str] = DAILY_COLUMNS,
         "row_no", "r", "j", F.nanvl("value", F.lit(None).cast("double")).alias("value"), *extra)
 
 
-def unpivot(panel: DataFrame, columns: Sequence[str] = DAILY_COLUMNS, total: str | None = None) -> DataFrame:
+def unpivot(panel: DataFrame, total: str | None = None) -> DataFrame:
     """Long table (series_id, t, row_no, value[, total]); NaN becomes null, nulls kept."""
+    columns = series_columns(panel)
     names = F.expr("array(" + ", ".join("'" + c.replace("'", "\\'") + "'" for c in columns) + ")")
     cells = positioned_cells(panel, columns, total)
     return cells.select(F.element_at(names, F.col("j") + 1).alias("series_id"),

@@ -51,13 +51,6 @@ IMAGE_STRUCT = T.StructType([
 
 IMAGE_FILES = T.StructType([T.StructField("image", IMAGE_STRUCT)])
 
-DAILY_COLUMNS = [f"v{i}" for i in range(1, 251)]
-
-DAILY_WIDE = T.StructType(
-    [T.StructField("row_no", T.LongType())]
-    + [T.StructField(c, T.DoubleType()) for c in DAILY_COLUMNS]
-)
-
 SCHEMAS = {
     "taxi_counts": TAXI_COUNTS,
     "taxi_zones": TAXI_ZONES,
@@ -65,7 +58,6 @@ SCHEMAS = {
     "flow_holdout": FLOW,
     "fx_rates": FX_RATES,
     "image_files": IMAGE_FILES,
-    "daily_wide": DAILY_WIDE,
 }
 
 
@@ -74,7 +66,10 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
+    """Read one input table with its declared schema.
+
+    The wide daily panel has none: its columns are whatever series the file holds.
+    """
     reader = spark.read
     schema = SCHEMAS.get(name)
     if schema is not None:

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tessera.functions import linalg as la
-from tessera.operators.tensors import longest_power_prefix
+from tessera.operators.tensors import power_blocks
 
 
 def design(v, p, intercept):
@@ -115,11 +115,16 @@ def test_zero_tensor_rank_one():
     assert la.tt_compress(np.zeros((2, 3, 4)), eps=0.05)["ranks"] == [1, 1]
 
 
-def test_power_prefix():
-    assert longest_power_prefix(6561, 3) == 8
-    assert longest_power_prefix(6560, 3) == 7
-    assert longest_power_prefix(8, 3) is None
-    assert longest_power_prefix(4, 2) == 2
+def test_power_blocks_cover_every_position():
+    assert power_blocks(6561, 3) == [(0, 8)]
+    assert power_blocks(13, 2) == [(0, 3), (8, 2), (12, 0)]
+    for base in (2, 3):
+        for n in range(200):
+            at = 0
+            for start, levels in power_blocks(n, base):
+                assert start == at
+                at += base ** levels
+            assert at == n
 
 
 def test_cp_recovers_rank_one():
