@@ -354,7 +354,7 @@ def _qtt(rec):
     x = _values(rec)
     sid = rec["series_code"]
     if x.size < 4:
-        yield {"series_code": sid, "start": 0, "n_left": int(x.size), "status": "too_short"}
+        yield {"series_code": sid, "start": 0, "ranks": None, "n_left": int(x.size), "status": "too_short"}
         return
     for start, levels in power_blocks(x.size, 2):
         n = 2 ** levels

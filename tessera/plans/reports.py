@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.tensors import EPS
 from tessera.plans import fx, images
+from tessera.session import results_folder
 
 
 class ToleranceError(AssertionError):
@@ -40,32 +41,43 @@ def tolerance_audit(spark: SparkSession, folder: str, strict: bool = False) -> D
 RESULT_COLUMNS = ["kind", "id", "shape_mode", "method", "n_params", "ratio", "rel_error", "status"]
 
 
+def _labelled(report: DataFrame, kind: str, name: str, shape_mode: Column) -> DataFrame:
+    return report.withColumns({"kind": F.lit(kind), "id": F.col(name), "shape_mode": shape_mode}).select(*RESULT_COLUMNS)
+
+
+def fx_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The balanced and random exchange-rate compression reports."""
+    balanced = _labelled(fx.fx_compress_balanced(spark, folder), "fx", "series_code", F.lit("balanced"))
+    return balanced.unionByName(_labelled(fx.fx_compress_random(spark, folder), "fx", "series_code", F.lit("random")))
+
+
 def all_results(spark: SparkSession, folder: str) -> DataFrame:
     """Every compression report (fx balanced and random, images in all shapes) in one table."""
-    bal = fx.fx_compress_balanced(spark, folder).select(
-        F.lit("fx").alias("kind"), F.col("series_code").alias("id"), F.lit("balanced").alias("shape_mode"),
-        "method", "n_params", "ratio", "rel_error", "status")
-    rnd = fx.fx_compress_random(spark, folder).select(
-        F.lit("fx").alias("kind"), F.col("series_code").alias("id"), F.lit("random").alias("shape_mode"),
-        "method", "n_params", "ratio", "rel_error", "status")
-    img = images.image_compress(spark, folder).select(
-        F.lit("image").alias("kind"), F.col("origin").alias("id"), "shape_mode",
-        "method", "n_params", "ratio", "rel_error", "status")
-    return bal.unionByName(rnd).unionByName(img).select(*RESULT_COLUMNS)
+    pictures = _labelled(images.image_compress(spark, folder), "image", "origin", F.col("shape_mode"))
+    return fx_results(spark, folder).unionByName(pictures)
 
 
 def write_results(results: DataFrame, path: str) -> None:
-    """Write into a folder partitioned by method and shape mode.
+    """Write into a folder partitioned by kind, method and shape mode.
 
     Dynamic partition overwrite replaces only the partitions this run
     writes; partitions of other inputs stay as they are.
     """
     (results.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("method", "shape_mode")
+     .partitionBy("kind", "method", "shape_mode")
      .parquet(path))
 
 
-def compression_results_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """The union of all compression reports, as written to the results folder."""
-    return all_results(spark, folder)
+def read_results(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*RESULT_COLUMNS)
+
+
+def compression_results_sink(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write every compression report to the results folder and return what it then holds.
+
+    ``path`` defaults to ``compression_results`` on the session's shared storage.
+    """
+    path = path or results_folder(spark, "compression_results")
+    write_results(all_results(spark, folder), path)
+    return read_results(spark, path)

@@ -7,6 +7,8 @@ so the number of series only changes how many groups Spark schedules.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,12 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import linalg as la
-from tessera.operators.fit import dot, fit_split, lag_partials, std_from_moments
+from tessera.operators.fit import dot, fit_split, lag_partials, merged, std_from_moments, unpack
 from tessera.operators.forecast import recursive_path
 from tessera.operators.grids import with_grid
 from tessera.operators.lags import design_rows
 from tessera.operators.partitioning import spread
 from tessera.operators.positions import day_bucket, dense_positions, split_at
+from tessera.session import results_folder
 from tessera.sources import taxi
 from tessera.sources.tables import read_table
 
@@ -30,11 +33,14 @@ SWEEP_LAGS = (5, 10, 50)
 SIZE_FRACTIONS = (0.1, 0.25, 0.5, 1.0)
 
 
-def split_series(raw: DataFrame, cut: str = CUT, overlap: bool = True) -> DataFrame:
-    """Distinct reports split at the cut, positions renumbered within each split."""
+def split_series(raw: DataFrame, cut: str = CUT, overlap: bool = True, total: str | None = None) -> DataFrame:
+    """Distinct reports split at the cut, positions renumbered within each split.
+
+    With ``total`` every row also carries its split's row count.
+    """
     rows = taxi.distinct_reports(raw).select(*KEYS, "ts", F.col("num_orders").cast("double").alias("value"))
     parts = split_at(rows, "ts", cut, overlap)
-    return dense_positions(parts, [*KEYS, "split"], ["ts"], day_bucket("ts"))
+    return dense_positions(parts, [*KEYS, "split"], ["ts"], day_bucket("ts"), total=total)
 
 
 def split_design(raw: DataFrame, p: int = LAG, intercept: bool = True) -> DataFrame:
@@ -216,26 +222,24 @@ def taxi_lag_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _size_segment(t: np.ndarray, row: dict) -> np.ndarray:
-    """Training rows: how many fraction cuts floor(f * n_tr) lie at or before t; validation rows: 0."""
+    """Training rows: how many fraction cuts floor(f * n_rows) lie at or before t; validation rows: 0."""
     if row["split"] != "train":
         return np.zeros(len(t), dtype=np.int64)
-    cuts = np.floor(np.asarray(SIZE_FRACTIONS) * int(row["n_tr"])).astype(np.int64)
+    cuts = np.floor(np.asarray(SIZE_FRACTIONS) * int(row["n_rows"])).astype(np.int64)
     return np.searchsorted(cuts, t, side="right").astype(np.int64)
 
 
 def taxi_size_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Lag-10 fits on the first 10/25/50/100 % of training rows, scored on fixed validation."""
     raw = taxi.read_reports(spark, folder)
-    series = split_series(raw)
-    n_train = series.where(F.col("split") == "train").groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n_tr"))
-    rows = series.join(n_train, on=KEYS, how="left").withColumn("n_tr", F.coalesce(F.col("n_tr"), F.lit(0)))
+    rows = split_series(raw, total="n_rows")
     # Training prefixes are nested: a design row at position t is in every
-    # fraction f with t < floor(f * n_tr).  Rows are summarised once per
+    # fraction f with t < floor(f * n_rows).  Rows are summarised once per
     # segment between consecutive cuts, and fraction k merges segments 0..k.
-    partials = lag_partials(rows, [*KEYS, "split", "n_tr"], [LAG], intercept=True, tag=("seg", _size_segment))
+    partials = lag_partials(rows, [*KEYS, "split", "n_rows"], [LAG], intercept=True, tag=("seg", _size_segment))
     fr = F.array(*[F.lit(f) for f in SIZE_FRACTIONS])
     members = F.when(F.col("split") == "val", fr).otherwise(F.slice(fr, F.col("seg").cast("int") + 1, len(SIZE_FRACTIONS)))
-    tagged = partials.select("*", F.explode(members).alias("fraction")).drop("seg", "n_tr", "lags")
+    tagged = partials.select("*", F.explode(members).alias("fraction")).drop("seg", "n_rows", "lags")
     fits = fit_split(tagged, [*KEYS, "fraction"], ("lstsq", "qr", "svd"))
     full = with_grid(_all_keys(raw), ["fraction", "solver"],
                      [(f, s) for f in SIZE_FRACTIONS for s in ("lstsq", "qr", "svd")]).join(
@@ -263,6 +267,60 @@ def solver_coef_distance(spark: SparkSession, folder: str) -> DataFrame:
     return wide.select(*KEYS, "lags", F.inline(pairs))
 
 
+SHARED_SCHEMA = T.StructType([
+    T.StructField("zone_id", T.LongType()),
+    T.StructField("feed_id", T.LongType()),
+    T.StructField("n_train", T.LongType()),
+    T.StructField("n_val", T.LongType()),
+    T.StructField("own_l2", T.DoubleType()),
+    T.StructField("shared_l2", T.DoubleType()),
+])
+
+
+def shared_model(summaries: DataFrame, groups: int = 1024) -> DataFrame:
+    """One least-squares model over the training rows of all series together, from their summaries.
+
+    The summaries are merged in ``groups`` groups of series first, so that no
+    task gathers one per series.
+    """
+    train = summaries.where(F.col("split") == "train").withColumn("group", F.pmod(F.hash(*KEYS), F.lit(groups)))
+    few = merged(train, ["lags", "group"])
+    return fit_split(few, ["lags"], ("lstsq",), split=None).select("lags", "coef", F.col("n_train").alias("n_obs"))
+
+
+def taxi_shared_model(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Validation error of every series under its own lag-10 model and under one shared by all.
+
+    The series' summaries and the shared weights are stored in ``path``, by
+    default a new folder on the session's shared storage.
+    """
+    path = path or results_folder(spark, f"taxi_shared_model/{uuid.uuid4().hex}")
+    raw = taxi.read_reports(spark, folder)
+    merged(lag_partials(split_series(raw), [*KEYS, "split"], [LAG], intercept=True),
+           [*KEYS, "split", "lags"]).write.parquet(f"{path}/summaries")
+    summaries = spark.read.parquet(f"{path}/summaries")
+    shared_model(summaries).write.parquet(f"{path}/weights")
+    stored = spark.read.parquet(f"{path}/weights").first()
+    shared = None if stored is None else np.asarray(stored["coef"])
+
+    def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        parts = {r["split"]: r for r in pdf.to_dict("records")}
+        row = {k: pdf[k].iloc[0] for k in KEYS} | {
+            "n_train": parts["train"]["n"] if "train" in parts else 0, "n_val": 0, "own_l2": None, "shared_l2": None}
+        if "val" in parts:
+            val = unpack(parts["val"]["r"], LAG + 2)
+            row["n_val"] = parts["val"]["n"]
+            if shared is not None:
+                row["shared_l2"] = la.residual_sum_squares(val, shared) ** 0.5
+            if "train" in parts:
+                own = la.solve_from_triangle(unpack(parts["train"]["r"], LAG + 2), row["n_train"], ("lstsq",))["lstsq"]
+                row["own_l2"] = la.residual_sum_squares(val, own) ** 0.5
+        return pd.DataFrame([row], columns=SHARED_SCHEMA.fieldNames())
+
+    scores = spread(summaries, *KEYS).groupBy(*KEYS).applyInPandas(score, SHARED_SCHEMA)
+    return _all_keys(raw).join(scores, on=KEYS, how="left").fillna(0, ["n_train", "n_val"])
+
+
 TOEPLITZ_SCHEMA = T.StructType([
     T.StructField("zone_id", T.LongType()),
     T.StructField("feed_id", T.LongType()),
@@ -292,9 +350,8 @@ def _solve_square(batches):
 
 def toeplitz_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Exact square lag-10 solve from the last 20 values of every series."""
-    series = taxi.series(taxi.read_reports(spark, folder))
-    n = series.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
-    tail = series.join(n, on=KEYS).where(F.col("t") >= F.col("n") - 2 * LAG)
+    series = taxi.series(taxi.read_reports(spark, folder), total="n")
+    tail = series.where(F.col("t") >= F.col("n") - 2 * LAG)
     packed = spread(tail, *KEYS).groupBy(*KEYS).agg(
         F.transform(F.sort_array(F.collect_list(F.struct("t", "value"))), lambda s: s["value"]).alias("vals"))
     return packed.mapInPandas(_solve_square, TOEPLITZ_SCHEMA)
@@ -305,11 +362,10 @@ HORIZON = 144
 
 def taxi_recursive_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """144-step recursive forecast per series from a lag-10 model fitted on all rows."""
-    series = taxi.series(taxi.read_reports(spark, folder))
+    series = taxi.series(taxi.read_reports(spark, folder), total="n")
     fits = fit_split(lag_partials(series, KEYS, [LAG], intercept=True), KEYS, ("lstsq",),
                      split=None).where(F.col("status") == "ok")
-    n = series.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
-    last = series.join(n, on=KEYS).where(F.col("t") >= F.col("n") - LAG)
+    last = series.where(F.col("t") >= F.col("n") - LAG)
     state = last.groupBy(*KEYS).agg(
         F.transform(F.sort_array(F.collect_list(F.struct(-F.col("t"), F.col("value")))), lambda s: s["value"])
         .alias("state"))

@@ -19,8 +19,6 @@ from tessera.sources import taxi
 from tessera.sources.images import spread
 
 SKETCH_SEED = 11
-DAYS_START = "2018-03-01"
-DAYS = 184
 HOURS = 24
 SLOTS_PER_HOUR = 6
 
@@ -69,21 +67,28 @@ TT_SCHEMA = T.StructType([
 
 
 def _day_tensor(rec):
-    a = np.zeros(DAYS * HOURS * SLOTS_PER_HOUR)
+    days = int(rec["days"])
+    a = np.zeros(days * HOURS * SLOTS_PER_HOUR)
     cells = np.asarray(rec["cells"], dtype=np.int64)
     a[cells] = np.asarray(rec["vals"], dtype=np.float64)
-    t = a.reshape(DAYS, HOURS, SLOTS_PER_HOUR)
+    t = a.reshape(days, HOURS, SLOTS_PER_HOUR)
     res = la.tt_compress(t, eps=EPS)
     yield {"zone_id": int(rec["zone_id"]), "ranks": res["ranks"], "n_params": res["n_params"],
            "rel_error": res["rel_error"]}
 
 
 def zone_day_tt(spark: SparkSession, folder: str) -> DataFrame:
-    """Each zone's demand as a day x hour x slot tensor, compressed by TT at 5 %."""
-    demand = taxi.zone_demand(taxi.read_reports(spark, folder))
-    day = F.datediff(F.to_date("ts"), F.to_date(F.lit(DAYS_START)))
+    """Each zone's demand as a day x hour x slot tensor, compressed by TT at 5 %.
+
+    The days run from the first to the last one reported by any zone.
+    """
+    raw = taxi.read_reports(spark, folder)
+    demand = taxi.zone_demand(raw)
+    first, last = taxi.with_slot(raw).select(F.min(F.to_date("ts")), F.max(F.to_date("ts"))).first()
+    days = (last - first).days + 1 if first else 0
+    day = F.datediff(F.to_date("ts"), F.lit(first).cast("date"))
     cell = day * (HOURS * SLOTS_PER_HOUR) + F.hour("ts") * SLOTS_PER_HOUR + F.floor(F.minute("ts") / 10)
-    inside = (day >= 0) & (day < DAYS)
-    packed = demand.where(inside).groupBy("zone_id").agg(
-        F.collect_list(cell.cast("long")).alias("cells"), F.collect_list("value").alias("vals"))
+    packed = demand.groupBy("zone_id").agg(
+        F.collect_list(cell.cast("long")).alias("cells"), F.collect_list("value").alias("vals"),
+        F.lit(days).alias("days"))
     return per_tensor(spread(packed, "zone_id"), _day_tensor, TT_SCHEMA)

@@ -40,6 +40,15 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
+def results_folder(spark: SparkSession, name: str) -> str:
+    """Folder ``name`` for a job's written results, on storage that all executors share.
+
+    It lies under the cluster's checkpoint folder, or else under the warehouse.
+    """
+    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{root.rstrip('/')}/{name}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the configured checkpoint folder; set ``fallback`` only when none is set."""
     root = checkpoint_root(spark)

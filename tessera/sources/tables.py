@@ -75,17 +75,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(folder, name))
-
-
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             columns: list[str] | None = None) -> DataFrame:
-    """Read a headered CSV, optionally keeping only some columns.
-
-    With a schema the file is bound by position, so the schema must list
-    every column of the file; ``columns`` then prunes after the read.
-    Without a schema the types are inferred (a second pass over the file).
-    """
-    reader = spark.read.option("header", True)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    df = reader.csv(path)
-    return df.select(*columns) if columns else df

@@ -49,12 +49,12 @@ def distinct_reports(raw: DataFrame) -> DataFrame:
     )
 
 
-def series(raw: DataFrame) -> DataFrame:
-    """Clean series table: zone_id, feed_id, ts, t, value, received_at."""
+def series(raw: DataFrame, total: str | None = None) -> DataFrame:
+    """Clean series table: zone_id, feed_id, ts, t, value, received_at[, row count of the series]."""
     rows = distinct_reports(raw).select(
         *SERIES_KEYS, "ts", F.col("num_orders").cast("double").alias("value"), "received_at")
-    return dense_positions(rows, SERIES_KEYS, ["ts"], day_bucket("ts")).select(
-        *SERIES_KEYS, "ts", "t", "value", "received_at")
+    return dense_positions(rows, SERIES_KEYS, ["ts"], day_bucket("ts"), total=total).select(
+        *SERIES_KEYS, "ts", "t", "value", "received_at", *([total] if total else []))
 
 
 def zone_demand(raw: DataFrame) -> DataFrame:
