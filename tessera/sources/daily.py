@@ -11,6 +11,10 @@ from tessera.operators.positions import dense_positions, numeric_bucket
 from tessera.sources.tables import read_table
 
 
+# A panel row holds a value of every series, so a range of rows is kept short.
+ROWS_PER_RANGE = 1024
+
+
 def read_panel(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "daily_wide")
 
@@ -36,11 +40,14 @@ def value_array(columns: Sequence[str]):
 def with_positions(panel: DataFrame, total: str | None = None) -> DataFrame:
     """Add the dense 0-based panel position ``r`` of every row by ``row_no``.
 
-    Numbering runs over row_no buckets with running offsets, so no single
-    task sees the whole panel.  With ``total`` the panel's row count is
-    added under that name.
+    Numbering runs over ranges of row_no with running offsets, so no single
+    task sees the whole panel.  The ranges follow the table's own span: about
+    ``ROWS_PER_RANGE`` rows in each, however far apart the numbers lie.  With
+    ``total`` the panel's row count is added under that name.
     """
-    return dense_positions(panel, [], ["row_no"], numeric_bucket("row_no"), out="r", total=total)
+    low, high, n = panel.agg(F.min("row_no"), F.max("row_no"), F.count("row_no")).first()
+    width = max(1, (high - low + 1) * ROWS_PER_RANGE // n) if n else 1
+    return dense_positions(panel, [], ["row_no"], numeric_bucket("row_no", width), out="r", total=total)
 
 
 def positioned_cells(panel: DataFrame, columns: Sequence[str], total: str | None = None) -> DataFrame:

@@ -5,8 +5,8 @@ late and some are re-sent copies.  The job keeps, per (zone, day), the
 reports already counted and the running totals of each hour, so a copy
 never counts twice and a late report still lands in its own hour.  State lives in Spark's checkpointed
 state store: a restarted query resumes from its last committed batch.
-A day's state is dropped once the event-time watermark (7 days) has
-passed its end; its hours are then emitted once more as final.
+A day's state is dropped once the event-time watermark, seven days behind
+the newest slot, has passed its end; its hours are then emitted once more as final.
 """
 
 from __future__ import annotations
@@ -23,8 +23,6 @@ from tessera.sources import taxi
 from tessera.streaming.sinks import latest, versioned_updates
 
 WATERMARK = "7 days"
-WATERMARK_MS = 7 * 24 * 3600 * 1000
-HOUR_MS = 3600 * 1000
 
 OUTPUT = T.StructType([
     T.StructField("zone_id", T.LongType()),
@@ -46,7 +44,7 @@ STATE = T.StructType([
 ])
 
 COLUMNS = ["orders", "reports", "null_reports"]
-DAY_MS = 24 * HOUR_MS
+DAY_MS = 24 * 3600 * 1000
 
 
 def _rows(zone_id, day, totals: dict, hours, final: bool) -> pd.DataFrame:
@@ -88,19 +86,21 @@ def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
     hours = sorted(totals)
     state.update((sorted(seen), hours, [totals[h][0] for h in hours], [totals[h][1] for h in hours],
                   [totals[h][2] for h in hours]))
-    state.setTimeoutTimestamp(int(pd.Timestamp(day).value // 1_000_000) + DAY_MS + WATERMARK_MS)
+    state.setTimeoutTimestamp(pd.Timestamp(day).value // 1_000_000 + DAY_MS)
     if touched:
         yield _rows(zone_id, day, totals, touched, False)
 
 
 def zone_hours(reports: DataFrame) -> DataFrame:
     """Streaming (or batch) reports to update rows of hourly totals per zone."""
+    # slots carry no time zone: count them as UTC, whatever the session's zone is
+    seconds = F.unix_date(F.to_date("ts")) * F.lit(86_400) + F.hour("ts") * 3600 + F.minute("ts") * 60 + F.second("ts")
     parsed = (
         reports.withColumn("ts", taxi.parse_slot("datetime"))
         .where(F.col("ts").isNotNull())
         .withColumn("day", F.date_trunc("day", F.col("ts")).cast("timestamp_ntz"))
         .withColumn("hour_of_day", F.hour("ts"))
-        .withColumn("event_time", F.col("ts").cast("timestamp"))
+        .withColumn("event_time", F.timestamp_seconds(seconds))
         .withWatermark("event_time", WATERMARK)
     )
     return parsed.groupBy("zone_id", "day").applyInPandasWithState(

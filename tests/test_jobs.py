@@ -373,3 +373,23 @@ def test_late_null_withdraws_predictions(spark, tmp_path):
     scoring.run(spark, *where)
     got = {r.ts: r.y_hat for r in scoring.current(spark, f"{tmp_path}/out").collect()}
     assert got == {datetime(2018, 8, 5) + timedelta(minutes=10 * k): k - 1.0 for k in (10, 11, 22, 23, 24)}
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_hours_are_final_a_week_after_their_day(spark, tmp_path, zone):
+    """Made-up reports: one on 1 August, then one whose slot is just over seven days past that day."""
+    from datetime import datetime
+
+    from tessera.sources.tables import TAXI_COUNTS
+    from tessera.streaming import zone_hours
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        for slot in (datetime(2018, 8, 1, 23, 50), datetime(2018, 8, 9, 0, 10)):
+            spark.createDataFrame([(1, 1, str(slot), 4, slot)], TAXI_COUNTS).write.mode("append").parquet(f"{tmp_path}/in")
+            zone_hours.run(spark, f"{tmp_path}/in", TAXI_COUNTS, f"{tmp_path}/out", f"{tmp_path}/ckpt")
+        got = zone_hours.finished(spark, f"{tmp_path}/out").collect()
+        assert [(r.hour, r.orders) for r in got] == [(datetime(2018, 8, 1, 23), 4)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
