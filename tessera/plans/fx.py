@@ -432,7 +432,7 @@ WITH latest AS (
   SELECT series_code, obs_date, value,
          row_number() OVER (PARTITION BY series_code ORDER BY obs_date) - 1 AS t
   FROM latest WHERE value IS NOT NULL AND NOT isnan(value)
-), len AS (SELECT series_code, count_if(value IS NOT NULL AND NOT isnan(value)) AS n FROM latest GROUP BY series_code),
+), len AS (SELECT series_code, CAST(count_if(value IS NOT NULL AND NOT isnan(value)) AS BIGINT) AS n FROM latest GROUP BY series_code),
 ns AS (SELECT DISTINCT n FROM len WHERE n > 0),
 c2 AS (SELECT n, CAST(floor(pow(n, 1.0::DOUBLE / 2)) AS BIGINT) AS c FROM ns),
 c3 AS (SELECT n, CAST(floor(pow(n, 1.0::DOUBLE / 3)) AS BIGINT) AS c FROM ns),
