@@ -1,22 +1,15 @@
 """Link documents whose sets of word 5-grams have a Jaccard similarity of at least 0.75.
 
-PartEnum signatures find the candidates.  Set sizes fall into
-bands that double.
-For each band the domain of shingles is divided into partitions by hash; what a
-set holds in one partition is one signature.  Two similar sets differ in at most
-k shingles, so they differ in at most k partitions, and of any k + 1 non-empty
-partitions of a set at least one is equal in both: each set gives its first
-k + 1 signatures in a common order.  Signatures that a sample finds to be
-frequent come last in that order.  Where a set fills k partitions or fewer, it
-gives signatures under further divisions until one spreads it wide enough.
-
-Sets of up to 128 shingles give each shingle as a signature of its own.
-
-Documents that share signatures form rough groups.  Texts of one group meet in
-blocks of bounded size, where exact intersections decide every link.  Similar
-sets share about two fifths of their signatures, and six sevenths of their
-shingles; a pair that shares no more than a twentieth, or an eighth, is left out
-of the groups (for sets that similar, a chance below one in a million).
+Signatures find the candidates.  A sketch holds, for each of BANDS x ROWS bins, a
+shingle that chance chose alike for all sets, so two sets agree in a bin with a
+probability equal to their similarity.  ROWS bins together make one signature:
+texts that only have some common passages rarely share one, while sets of
+similarity 0.75 miss each other in all BANDS with a chance below one in a hundred
+million.
+
+Documents that share any signature form rough groups, however many others have
+it too.  Texts of one group meet in blocks of bounded size, where exact
+intersections decide every link.
 
 Edge cases: null texts and texts without words have an empty set and no links;
 fewer words than n form one shingle; equal texts are compared once; extra
@@ -34,12 +27,10 @@ from pyspark.sql import functions as F
 
 from tessera.llm import wordhash
 from tessera.llm.components import components
-from tessera.llm.exchange import contains, frequent
 from tessera.operators.partitioning import python_partitions
 
-PAIR_GROUP = 16
 BLOCK = 1500
-SMALL = 128
+BANDS, ROWS = 96, 6
 
 
 def shingle_sets(texts: list[str | None], n: int = 5) -> Iterator[np.ndarray]:
@@ -51,78 +42,42 @@ def shingle_sets(texts: list[str | None], n: int = 5) -> Iterator[np.ndarray]:
             yield np.unique(wordhash.runs(words, min(n, max(1, len(words)))))
 
 
-def _division(s: np.ndarray, parts: int, seed: int) -> np.ndarray:
-    """One hash for each non-empty partition of the domain: its number with the set's shingles in it."""
-    part = wordhash.mix(s + np.uint64(seed)) % np.uint64(parts)
-    order = np.argsort(part, kind="stable")
-    edge = np.flatnonzero(np.diff(part[order], prepend=parts))
-    return wordhash.mix(np.add.reduceat(wordhash.mix(s[order]), edge) + part[order][edge] * np.uint64(0x9E3779B97F4A7C15))
-
-
-def signatures(s: np.ndarray, last: np.ndarray, whole: bool = False) -> list[tuple[np.ndarray, int, int]]:
-    """Signatures of a sorted set, enough to share one with every set of similarity 0.75 or more.
+def signatures(s: np.ndarray) -> np.ndarray:
+    """BANDS signatures of a set; sets share each with a probability of their similarity to the power ROWS.
 
-    Each group of them comes with the numbers that a pair must exceed to count as
-    a candidate: where a signature has few owners, and where it has many.
-    Those in ``last`` come last in the order; ``whole`` returns all partitions'.
+    In every round each shingle falls into a random bin, and a bin keeps the least
+    of the first round that reaches it.  Rounds go on until no bin is empty.
     """
-    size, found = len(s), []
-    if not size:
-        return found
-    if size <= SMALL:  # a partition for each shingle
-        found.append((wordhash.mix(s + np.uint64(1)), size // 8, size * 9 // 20))
-    largest = size * 4 // 3
-    own = max(SMALL, 1 << (size - 1).bit_length())  # sets of up to this size form the band
-    for band in (own, 2 * own):
-        if band == SMALL or band > own >= largest:
-            continue
-        k = (size + min(band, largest)) // 7
-        for seed in range(64):
-            tag = np.uint64(band * 64 + seed)
-            sig = wordhash.mix(_division(s, band // 2, int(tag)) + tag)
-            sig.sort()
-            if len(last):
-                hot = contains(last, sig)
-                sig = np.concatenate([sig[~hot], sig[hot]])
-            given = sig if whole else sig[: k + 1]
-            found.append((given, len(given) // 20, len(given) // 20))
-            if len(sig) > k:
-                break
-    return found
+    if not len(s):
+        return np.zeros(0, np.uint64)
+    bins = BANDS * ROWS
+    least = np.full(bins, ~np.uint64(0))
+    done, rounds = 0, -(-10 * bins // len(s))
+    while (least == ~np.uint64(0)).any():
+        turn = np.arange(done, done + rounds, dtype=np.uint64)[:, None]
+        h = wordhash.mix(s + turn * np.uint64(0x9E3779B97F4A7C15))
+        np.minimum.at(least, (h % np.uint64(bins)).astype(np.int64).ravel(), (turn << np.uint64(44) | h >> np.uint64(20)).ravel())
+        done += rounds
+    place = np.arange(bins, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+    return wordhash.mix(wordhash.mix(least + place).reshape(BANDS, ROWS).sum(axis=1))
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links among neighbours of one signature; rows come sorted by signature and unit.
-
-    Up to PAIR_GROUP units are linked with each other, further ones with the
-    first only; the blocks compare all of them.
-    """
-    sig, group, least, first = None, [], [], 0
+    """Link all units of one signature with its first; rows come sorted by signature and unit."""
+    sig, first = None, 0
     for batch in batches:
-        h, unit, few, many = (c.to_numpy() for c in batch.columns)
-        a, b, need = [], [], []
-        same = np.zeros(len(h), dtype=bool)
-        same[1:] = h[1:] == h[:-1]
-        same[:-1] |= same[1:]
-        if len(h):
-            same[0] = same[-1] = True
-        for x, u, n, m in zip(*(c[same].tolist() for c in (h, unit, few, many)), strict=True):
-            if x != sig:
-                sig, group, least, first = x, [u], [n], m
-            elif u != group[-1]:
-                if len(group) < PAIR_GROUP:
-                    a += [u] * len(group)
-                    b += group
-                    need += [min(n, w) for w in least]
-                    group.append(u)
-                    least.append(n)
-                else:
-                    a.append(u)
-                    b.append(group[0])
-                    need.append(min(m, first))
-                    group[-1] = u
-        if a:
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(need, pa.int32())], ["a", "b", "need"])
+        if not batch.num_rows:
+            continue
+        h, unit = (c.to_numpy() for c in batch.columns)
+        start = np.flatnonzero(np.concatenate([[True], h[1:] != h[:-1]]))
+        length = np.diff(start, append=len(h))
+        heads = unit[start]
+        if h[0] == sig:
+            heads[0] = first
+        sig, first = h[-1], heads[-1]
+        head = np.repeat(heads, length)
+        far = unit != head
+        yield pa.RecordBatch.from_arrays([pa.array(unit[far]), pa.array(head[far])], ["a", "b"])
 
 
 def link_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -156,12 +111,6 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
     if percent < 75:
         raise ValueError("signatures are made for similarities of 75 percent or more")
 
-    def all_signatures(texts: list[str | None]) -> np.ndarray:
-        none = np.zeros(0, np.uint64)
-        return np.concatenate([none, *(sig for s in shingle_sets(texts, n) for sig, *_ in signatures(s, none, whole=True))])
-
-    last = frequent(docs, all_signatures)
-
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # spares further copies of a text in this task
         for whole in batches:
@@ -175,20 +124,17 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
                         new.append(i)
                 if len(seen) > 1_000_000:
                     seen.clear()
-                found = [(unit[i], *given) for i, s in zip(new, shingle_sets([text[i] for i in new], n), strict=True) for given in signatures(s, last)]
-                size = [len(f[1]) for f in found]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate([np.zeros(0, np.uint64), *(f[1] for f in found)]).view(np.int64) >> 20),
-                    *(pa.array(np.repeat(np.array([f[i] for f in found], dtype=t), size)) for i, t in ((0, np.int64), (2, np.int32), (3, np.int32)))],
-                    ["h", "unit", "few", "many"])
+                found = [signatures(s) for s in shingle_sets([text[i] for i in new], n)]
+                owner = np.repeat(np.array([unit[i] for i in new], dtype=np.int64), [len(f) for f in found])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)), pa.array(owner)], ["h", "unit"])
 
     shared = (
-        docs.select("unit", "text").mapInArrow(emit, "h long, unit long, few int, many int")
+        docs.select("unit", "text").mapInArrow(emit, "h long, unit long")
         .repartition("h").sortWithinPartitions("h", "unit")
-        .mapInArrow(_shared, "a long, b long, need int")
-        .groupBy("a", "b").agg(F.count("*").alias("n"), F.min("need").alias("need")).where("n > need")
+        .mapInArrow(_shared, "a long, b long")
     )
-    rough = components(shared.select("a", "b"))
+    rough = components(shared)
     blocks = rough.groupBy("root").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("blocks"))
     # Each member goes to its own block's row and column of the group's table of blocks.
     mine = F.pmod(F.xxhash64("unit"), F.col("blocks")).cast("int")

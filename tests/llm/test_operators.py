@@ -103,14 +103,22 @@ def test_ngram_join_equals_brute_force(docs, rows):
 
 
 def test_similar_sets_share_a_signature():
-    rng, none = np.random.default_rng(2), np.zeros(0, np.uint64)
+    rng = np.random.default_rng(2)
     for size in (3, 7, 20, 60, 127, 130, 300, 900):
         for _ in range(20):
             a = rng.integers(0, 2**63, size, dtype=np.uint64)
             b = np.concatenate([a[size // 8:], rng.integers(0, 2**63, size // 8, dtype=np.uint64)])
             if len(np.intersect1d(a, b)) * 100 >= 75 * len(np.union1d(a, b)):
-                x, y = (np.concatenate([s for s, *_ in ngram_join.signatures(np.sort(v), none)]) for v in (a, b))
-                assert len(np.intersect1d(x, y))
+                assert len(np.intersect1d(*(ngram_join.signatures(np.sort(v)) for v in (a, b))))
+
+
+def test_copies_made_of_common_passages_are_linked(spark):
+    rng = np.random.default_rng(3)
+    common = [" ".join(f"p{i}w{j}" for j in range(30)) for i in range(40)]
+    texts = [" ".join(common[i] for i in rng.choice(40, 3, replace=False)) for _ in range(1500)]
+    rows = list(enumerate(texts + [f"{t} changed" for t in texts[:100]]))
+    got = {r.doc_id: r.component_id for r in ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [i for i in range(100) if got[i] != got[1500 + i]] == []
 
 
 def test_components_of_a_long_chain(spark):
