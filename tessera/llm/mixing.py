@@ -5,6 +5,8 @@ fitting rakes the cells' token weights: in turn, each dimension's sums are
 scaled to their targets, until all agree.  A document is then kept with a
 probability in proportion to how much its cell's weight rose, where the largest
 is 1, so the sample is the largest one whose expected tokens meet the targets.
+Cells that rose most but make up only a hundredth of the weight do not set that
+scale: they are kept whole and stay somewhat below their targets.
 
 Edge cases: null sources and languages are values of their own (``(none)``);
 null and empty texts weigh one token; a value without a stated target gets a
@@ -77,19 +79,22 @@ def rake(cells: DataFrame, tolerance: float = 1e-3, sweeps: int = 3, rounds: int
 
 
 def keep_probabilities(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None,
-                       power: float = 0.95) -> DataFrame:
-    """Each cell's keep probability, ``_source, _lang, _topic, keep_probability``.
+                       power: float = 0.95, slack: float = 0.01) -> DataFrame:
+    """Each cell's keep probability, ``_source, _lang, _topic, keep_probability, reached``.
 
     ``targets`` states shares of tokens by dimension and value.  Values that it
     leaves out get shares in proportion to their present tokens to the power
-    ``power``, so below 1 small values gain.
+    ``power``, so below 1 small values gain.  Cells with up to a share ``slack``
+    of the weight may be too small for their targets; ``reached`` is the part of
+    its target that a cell gets.
     """
     words = F.greatest(F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)), F.lit(1))
     cells = cell_columns(docs).groupBy("_source", "_lang", "_topic").agg(F.sum(words).alias("tokens"))
     raked = rake(with_targets(stored(cells, "cells"), targets or {}, power))
     rise = F.col("weight") / F.col("tokens")
-    most = raked.agg(F.max(rise)).first()[0] or 1.0
-    return raked.select("_source", "_lang", "_topic", F.least(rise / most, F.lit(1.0)).alias("keep_probability"))
+    most = raked.agg(F.percentile(rise, 1 - slack, F.round(F.col("weight") * 1e9).cast("long"))).first()[0] or 1.0
+    return raked.select("_source", "_lang", "_topic", F.least(rise / most, F.lit(1.0)).alias("keep_probability"),
+                        F.least(most / rise, F.lit(1.0)).alias("reached"))
 
 
 def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, power: float = 0.95,
@@ -99,7 +104,7 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = Non
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", F.length("text")), F.lit(1 << 52)) / F.lit(float(1 << 52))
     # The cells were stored, so Spark knows their size and broadcasts them only while they are few.
     return (
-        cell_columns(docs).join(keep_probabilities(docs, targets, power), ["_source", "_lang", "_topic"])
+        cell_columns(docs).join(keep_probabilities(docs, targets, power).drop("reached"), ["_source", "_lang", "_topic"])
         .withColumn("kept", draw < F.col("keep_probability"))
         .withColumnRenamed("_topic", "topic").drop("_source", "_lang")
     )

@@ -220,6 +220,17 @@ def test_mix_meets_its_targets(spark):
     assert abs(sum(r.n for r in kept if r.lang == "fr") / total - 0.4) < 0.002
 
 
+def test_one_odd_document_does_not_thin_out_the_mix(spark):
+    rows = [(i, "w " * 50, "en", "big" if i % 3 else "small") for i in range(3000)]
+    shares = []
+    for more in ([], [(3000, "a b c d e", "en", "odd")]):
+        docs = spark.createDataFrame(rows + more, "doc_id long, text string, lang string, source string")
+        cells = {r._source: r for r in mixing.keep_probabilities(docs).collect()}
+        shares.append((2 * cells["big"].keep_probability + cells["small"].keep_probability) / 3)
+    assert abs(shares[0] - shares[1]) < 0.01
+    assert cells["odd"].keep_probability == 1 and cells["odd"].reached < 1 == cells["big"].reached
+
+
 def test_misspelled_terms_are_found():
     lexicon = toxicity.Lexicon({"rotter": 3.0}, {"scound": 2.0}, ["potter"])
     assert lexicon.match("rotter") == (3.0, False) and lexicon.match("scoundrels") == (2.0, False)
