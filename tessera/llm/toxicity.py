@@ -42,7 +42,7 @@ class Lexicon:
         self.words, self.stems, self.usual = words, stems, frozenset(usual)
         self.lengths = sorted({len(s) for s in stems})
         self.trie: dict = {}
-        long = [w for w in words if len(w) > 4]
+        long = [w for w in words if len(w) > 3]
         for word in long:
             node = self.trie
             for c in word:
@@ -76,7 +76,7 @@ class Lexicon:
         for n in self.lengths:
             if word[:n] in self.stems:
                 return self.stems[word[:n]], False
-        if len(word) > 3 and word not in self.usual and any(word[:n] in self.heads or word[-n:] in self.tails for n in self.halves):
+        if len(word) > 2 and word not in self.usual and any(word[:n] in self.heads or word[-n:] in self.tails for n in self.halves):
             term = self.close(word)
             return (self.words[term], True) if term else None
         return None
@@ -163,13 +163,14 @@ def learn_terms(sample: DataFrame, toxic: int, clean: int, least: float = 9.0, m
     )
     words, stems, taken = {}, {}, set()
     for row in found:
-        # Of terms that begin alike, the one that tells most stands for all.
-        name = row.term.rstrip("$")
-        if any(name[:n] in stems for n in range(1, len(name) + 1)) or name in taken:
+        # Of stems that begin alike, the one that tells most stands for all.  Whole words
+        # stay beside their stem, since misspellings are compared with them.
+        name, whole = row.term.rstrip("$"), row.term.endswith("$")
+        if not whole and (name in taken or any(name[:n] in stems for n in range(1, len(name) + 1))):
             continue
         taken.update(name[:n] for n in range(1, len(name) + 1))
         weight = math.log((row.toxic + 0.5) / (toxic + 1)) - math.log((row.clean + 0.5) / (clean + 1))
-        (words if row.term.endswith("$") else stems)[name] = weight
+        (words if whole else stems)[name] = weight
     return Lexicon(words, stems)
 
 

@@ -240,6 +240,13 @@ def test_misspelled_terms_are_found():
     assert plain[0] > 0 == plain[1] and quoted[1] > 0 == quoted[0]
 
 
+def test_misspellings_of_terms_with_endings_and_of_short_terms(spark):
+    rows = [(f"you idiot and scum {i}", 1) for i in range(12)] + [("those idiots", 1)] + [(f"a kind word {i}", 0) for i in range(60)]
+    lexicon = toxicity.learn_terms(spark.createDataFrame(rows, "text string, toxic int"), 13, 60)
+    assert "idiot" in lexicon.stems
+    assert all((lexicon.match(w) or (0, False))[1] for w in ("ideot", "scun", "scm"))
+
+
 def test_toxicity_on_held_out_labels(spark, data_dir):
     got = toxicity.toxicity_scores(spark, f"{data_dir}/sf0.1").where("held_out").join(spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet"), "doc_id")
     counts = {(r.toxic, r.predicted): r["count"] for r in got.groupBy("toxic", "predicted").count().collect()}
