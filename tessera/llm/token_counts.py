@@ -57,14 +57,14 @@ def least_cost_counts(ordered: list[bytes], costs: dict[bytes, float], longest:
     return out
 
 
-def count_tokens(docs: DataFrame, vocabulary: str | None = None, longest: int = 16) -> DataFrame:
+def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Return ``doc_id, n_tokens, n_pretokens`` for each row of ``docs`` (``doc_id``, ``text``).
 
     ``vocabulary`` is a rank file, ``byte_bpe_50k.tiktoken`` in the folder
-    TOKENIZER_DIR by default.  Entries over ``longest`` bytes are not used.
+    TOKENIZER_DIR by default.
     """
     costs = read_costs(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    costs = {entry: cost for entry, cost in costs.items() if len(entry) <= longest}
+    longest = max(map(len, costs))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex

@@ -177,7 +177,7 @@ def test_token_counts_equal_plain_dynamic_programming(docs, rows):
     def count(word):
         best = [(0.0, 0)]
         for end in range(1, len(word) + 1):
-            best.append(min((best[s][0] + costs[word[s:end]], best[s][1] + 1) for s in range(max(0, end - 16), end) if word[s:end] in costs))
+            best.append(min((best[s][0] + costs[word[s:end]], best[s][1] + 1) for s in range(end) if word[s:end] in costs))
         return best[-1][1]
 
     want = []
@@ -189,6 +189,12 @@ def test_token_counts_equal_plain_dynamic_programming(docs, rows):
     assert same([tuple(r) for r in token_counts.count_tokens(docs).collect()], want)
 
 
+def test_long_vocabulary_entries_are_one_token(spark):
+    texts = [" responsibilities", " telecommunications", "-" * 32, "-" * 64]
+    got = token_counts.count_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.n_tokens for r in got] == [1] * 4
+
+
 def test_edited_texts_follow_the_next_document(docs, rows):
     got = fingerprints.compare_edits(docs.where("doc_id is not null").dropDuplicates(["doc_id"])).orderBy("doc_id").collect()
     texts = [t for _, t in sorted({r[0]: r[1] or "" for r in rows if r[0] is not None}.items())]
