@@ -293,6 +293,15 @@ def test_vector_links_equal_brute_force(spark):
     assert all(r.n_links == 0 and r.kept and r.component_id == r.vec_id for r in got[len(x):])
 
 
+def test_a_group_spread_over_many_cells_is_linked(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "SHARD", 10)  # 100 cells
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=64) + rng.normal(size=(2000, 64)) * 0.25
+    got = vector_dedup.near_vectors(spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>"))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    assert got.agg(F.sum("n_links")).first()[0] >= 0.95 * ((unit @ unit.T >= 0.9).sum() - len(x))
+
+
 def test_empty_tables_give_no_rows(spark, empty):
     assert substring_dedup.remove_repeats(empty).count() == 0
     assert ngram_join.near_duplicates(empty).count() == 0
