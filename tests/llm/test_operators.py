@@ -302,6 +302,15 @@ def test_a_group_spread_over_many_cells_is_linked(spark, monkeypatch):
     assert got.agg(F.sum("n_links")).first()[0] >= 0.95 * ((unit @ unit.T >= 0.9).sum() - len(x))
 
 
+def test_audit_notices_missed_pairs_beside_a_large_group(spark):
+    turn = np.concatenate([np.linspace(0, 0.1, 300), np.repeat(np.arange(1, 6), 2) + np.tile([0, 0.1], 5)])
+    copies = [1] * 300 + [2] * 10
+    vectors = spark.createDataFrame(
+        [(i, [float(np.cos(t)), float(np.sin(t))], c) for i, (t, c) in enumerate(zip(turn, copies, strict=True))], "unit long, vector array<double>, copies long")
+    found = spark.createDataFrame([(i, 300 if i < 300 else 2) for i in range(310)], "unit long, links long")
+    assert abs(vector_dedup.missed_share(vectors, found, 2, 0.99) - 10 / 310) < 1e-9
+
+
 def test_empty_tables_give_no_rows(spark, empty):
     assert substring_dedup.remove_repeats(empty).count() == 0
     assert ngram_join.near_duplicates(empty).count() == 0
