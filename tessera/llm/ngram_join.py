@@ -26,10 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import wordhash
+from tessera.llm.batches import small
 from tessera.llm.components import components
 from tessera.operators.partitioning import python_partitions
 
-BLOCK = 1500
+#: Texts and characters of a block; two blocks at a time are compared in a task.
+BLOCK, BLOCK_CHARS = 1500, 2_000_000
 BANDS, ROWS = 96, 6
 
 
@@ -134,17 +136,18 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
         .repartition("h").sortWithinPartitions("h", "unit")
         .mapInArrow(_shared, "a long, b long")
     )
-    rough = components(shared)
-    blocks = rough.groupBy("root").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("blocks"))
+    one = docs.where("text is not null").groupBy("unit").agg(F.min("row").alias("row"), F.max(F.length("text")).alias("chars"))
+    rough = components(shared).withColumnRenamed("node", "unit").join(one, "unit")
+    blocks = rough.groupBy("root").agg(
+        F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("chars") / BLOCK_CHARS), F.lit(1)).cast("int").alias("blocks"))
     # Each member goes to its own block's row and column of the group's table of blocks.
     mine = F.pmod(F.xxhash64("unit"), F.col("blocks")).cast("int")
-    members = (
-        rough.join(blocks, "root").withColumnRenamed("node", "unit").withColumn("mine", mine)
-        .select("unit", "root", F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
+    placed = (
+        rough.join(blocks, "root").withColumn("mine", mine)
+        .select("unit", "row", "root", F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
             F.least("mine", other).alias("i"), F.greatest("mine", other).alias("j")))).alias("cell"))
+        .select("unit", "row", F.xxhash64("root", "cell").alias("block"))
     )
-    one = docs.where("text is not null").groupBy("unit").agg(F.min("row").alias("row"))
-    placed = members.join(one, "unit").select("unit", "row", F.xxhash64("root", "cell").alias("block"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links(units: list[int], texts: list[str]) -> pa.RecordBatch:
@@ -154,7 +157,7 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(unit[far]), pa.array(unit[root[far]])], ["a", "b"])
 
         block, units, texts = None, [], []
-        for batch in batches:
+        for batch in small(batches):
             for g, unit, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if g != block:
                     if len(units) > 1:
@@ -199,14 +202,16 @@ def without_copies(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
     Texts without words are copies of nothing.  Of rows that repeat both id and
     text, one stays.
     """
-    keyed = docs.withColumn("_unit", F.xxhash64("text")).withColumn("_row", F.xxhash64("doc_id", "text"))
+    # The documents travel as one column, so that no name can clash.
+    keyed = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "text",
+                        F.xxhash64("text").alias("unit"), F.xxhash64("doc_id", "text").alias("row"))
     worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    rows = keyed.select("doc_id", F.col("_unit").alias("unit"), "_row", worded.alias("worded"))
-    found = similar_texts(docs.select("doc_id", "text", F.xxhash64("text").alias("unit"), F.xxhash64("doc_id", "text").alias("row")), n, percent)
+    rows = keyed.select("doc_id", "unit", "row", worded.alias("worded"))
+    found = similar_texts(keyed.select("doc_id", "text", "unit", "row"), n, percent)
     rooted = rows.where("worded").join(found.withColumnRenamed("node", "unit"), "unit", "left")
-    first = rooted.groupBy(F.coalesce("root", "unit").alias("root")).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
-    stay = first.select("_row").unionAll(rows.where("not worded").select("_row")).distinct()
-    return keyed.join(stay, "_row").dropDuplicates(["_row"]).select(*docs.columns)
+    first = rooted.groupBy(F.coalesce("root", "unit").alias("root")).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row"))
+    stay = first.select("row").unionAll(rows.where("not worded").select("row")).distinct()
+    return keyed.select("document", "row").join(stay, "row").dropDuplicates(["row"]).select("document.*")
 
 
 def shingle_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm import wordhash
+from tessera.llm.batches import small
 from tessera.llm.exchange import ROWS, contains, frequent, repeated_positions
 
 PERIOD = 21
@@ -104,7 +105,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
 
     def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found():
-            for batch in batches:
+            for batch in small(batches):
                 unit = batch.column(0).to_pylist()
                 for i, h in _texts(batch.column(1).to_pylist()):
                     at, runs = _anchors(h, window)
@@ -120,7 +121,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
 
     def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found():
-            for batch in batches:
+            for batch in small(batches):
                 unit, anchors = batch.column("unit").to_pylist(), batch.column("anchors")
                 for i, h in _texts(batch.column("text").to_pylist()):
                     at, runs, known = candidates(h, _listed(anchors, i))
@@ -128,7 +129,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
         yield from _in_batches(found())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             texts, anchors, windows = batch.column("text").to_pylist(), batch.column("anchors"), batch.column("windows")
             n, gone, kept = [], [], []
             for i, h in _texts(texts):
@@ -162,11 +163,16 @@ def without_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
 
     Documents of which no word is left go.  ``n_chars`` follows the text.
     """
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    found = remove_repeats(docs, window).where("n_removed = 0 or n_removed < n_words").withColumn("text", text)
-    if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return found.select(*docs.columns)
+    rest = [c for c in docs.columns if c not in ("doc_id", "text")]
+    # The other columns travel as one, so that none of their names can clash.
+    packed = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *rest).alias("rest"))
+    cut = F.col("n_removed") > 0
+    columns = {c: F.col("rest").getField(c) for c in rest}
+    columns |= {"doc_id": F.col("doc_id"), "text": F.when(cut, F.col("kept_text")).otherwise(F.col("text"))}
+    if "n_chars" in rest:
+        columns["n_chars"] = F.when(cut, F.length("kept_text").cast(docs.schema["n_chars"].dataType)).otherwise(columns["n_chars"])
+    found = remove_repeats(packed, window).where("n_removed = 0 or n_removed < n_words")
+    return found.select(*(columns[c].alias(c) for c in docs.columns))
 
 
 def passage_removal(spark: SparkSession, folder: str) -> DataFrame:

@@ -216,8 +216,8 @@ def learn(docs: DataFrame, labels: DataFrame, sample_docs: int = 8000) -> tuple[
     return lexicon, fit_logistic(x, rows.toxic.to_numpy(dtype=float))
 
 
-def score(docs: DataFrame, lexicon: Lexicon, weights: np.ndarray) -> DataFrame:
-    """Add ``score`` (0 to 1) to ``docs``; a column of that name is replaced."""
+def score(lexicon: Lexicon, weights: np.ndarray) -> Column:
+    """The score (0 to 1) of the column ``text``."""
     @F.pandas_udf("double")
     def scores(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         reader = Reader(lexicon)
@@ -225,7 +225,7 @@ def score(docs: DataFrame, lexicon: Lexicon, weights: np.ndarray) -> DataFrame:
             x = np.array([reader.features(t or "")[0] for t in part], dtype=float).reshape(len(part), 5)
             yield pd.Series(1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -30, 30))))
 
-    return docs.withColumn("score", scores("text"))
+    return scores("text")
 
 
 def in_fold(parts: int, rest: int) -> Column:
@@ -241,13 +241,11 @@ def read_and_learn(spark: SparkSession, docs: DataFrame, folder: str) -> tuple[L
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str, least: float = 0.5) -> DataFrame:
     """``docs`` whose score is under ``least``; labels come from ``folder``."""
-    scored = score(docs.withColumnRenamed("score", "_score") if "score" in docs.columns else docs, *read_and_learn(spark, docs, folder))
-    kept = scored.where(F.col("score") < least).drop("score")
-    return kept.withColumnRenamed("_score", "score").select(*docs.columns)
+    return docs.where(score(*read_and_learn(spark, docs, folder)) < least)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document; ``predicted`` is 1 from a score of 0.5."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    scored = score(docs.select("doc_id", "text"), *read_and_learn(spark, docs, folder))
+    scored = docs.select("doc_id", score(*read_and_learn(spark, docs, folder)).alias("score"))
     return scored.select("doc_id", in_fold(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -321,5 +321,5 @@ def test_empty_tables_give_no_rows(spark, empty):
     assert mixing.mix(empty).count() == 0
     assert language.name_language(empty, *language.learn(empty)).count() == 0
     labels = spark.createDataFrame([], "doc_id long, toxic int")
-    assert toxicity.score(empty, *toxicity.learn(empty, labels)).count() == 0
+    assert empty.where(toxicity.score(*toxicity.learn(empty, labels)) < 2).count() == 0
     assert vector_dedup.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
