@@ -30,22 +30,27 @@ from pyspark.sql import functions as F
 
 from tessera.llm.stored import stored
 
-WORD = r"[A-Za-zÀ-ÿ]+"
+#: Words in texts that ``letters`` gives as Latin-1 bytes.
+WORD = re.compile(rb"[a-z\xC0-\xFF]+")
 SEGMENT = 2
 MAX_SEGMENTS = 16
 BLOCK = 64
 RATIO = 2
-LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def letters(text: str | None) -> bytes:
+    """One byte per code point, A-Z lower-cased; what Latin-1 lacks becomes a question mark."""
+    return (text or "").encode("latin-1", "replace").lower()
 
 
 def word_counts(docs: DataFrame, least_letters: int = 5, least_count: int = 3) -> DataFrame:
     """``word`` and ``n`` of the words in all of ``text``; A-Z are lower-cased."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find, found = re.compile(WORD).findall, Counter()
+        found: Counter = Counter()
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                found.update(find((text or "").translate(LOWER)))
+                found.update(WORD.findall(letters(text)))
                 if len(found) > 200_000:
                     yield table(found)
                     found = Counter()
@@ -53,7 +58,7 @@ def word_counts(docs: DataFrame, least_letters: int = 5, least_count: int = 3) -
 
     def table(found: Counter) -> pa.RecordBatch:
         kept = [w for w in found if len(w) >= least_letters]
-        return pa.RecordBatch.from_arrays([pa.array(kept, pa.string()), pa.array([found[w] for w in kept], pa.int64())], ["word", "n"])
+        return pa.RecordBatch.from_arrays([pa.array([w.decode("latin-1") for w in kept], pa.string()), pa.array([found[w] for w in kept], pa.int64())], ["word", "n"])
 
     parts = docs.select("text").mapInArrow(count, "word string, n long")
     return parts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
@@ -118,6 +123,12 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     open_blocks: list[Block] = []  # those that end with the present key
     for batch in batches:
+        if not batch.num_rows:
+            continue
+        # Words alone under their key have no partner; the first and last may have one in another batch.
+        key = batch.column("key").to_numpy()
+        same = np.concatenate([[True], key[1:] == key[:-1], [True]])
+        batch = batch.filter(pa.array(same[1:] | same[:-1]))
         for at in range(0, batch.num_rows, BLOCK):
             block = Block(batch.slice(at, BLOCK))
             if open_blocks and open_blocks[0].key[-1] != block.key[0]:

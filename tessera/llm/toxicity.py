@@ -32,7 +32,7 @@ WORD = re.compile(r"[^\W_]+")
 _QUOTES = re.compile(r"[\"“”„«»]")
 STEM_LENGTHS = range(3, 11)
 WINDOW = 20
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
 
 
 class Lexicon:

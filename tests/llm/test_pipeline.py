@@ -24,6 +24,6 @@ def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     assert set(counts["toxicity"]) == set(range(46))
     assert set(counts["near copies"]) == set(range(46)) - {40, 41}
     assert counts["near copies"] == {i: texts[i] for i in counts["near copies"]}
-    assert {i for i, t in counts["repeated passages"].items() if t} == {*range(40), 44, 45} - ({44} if not counts["repeated passages"].get(44) else set())
+    assert {i for i, t in counts["repeated passages"].items() if t} == {*range(40), 44, 45}
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.selectExpr("sum(length)").first()[0] > 0
