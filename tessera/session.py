@@ -8,7 +8,9 @@ Arrow batches for the NumPy steps.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
@@ -56,3 +58,14 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         spark.sparkContext.setCheckpointDir(fallback)
         root = fallback
     return root
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table in a new folder on shared storage.
+
+    Steps that follow read fixed rows: they never repeat the work before, also
+    after an executor is lost.
+    """
+    path = results_folder(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
