@@ -166,6 +166,22 @@ def _stable_hash(text: str) -> int:
     return h
 
 
+def levinson(c: np.ndarray, order: int) -> np.ndarray:
+    """Solve ``sum_j a_j c(|i - j|) = c(i)``, i = 1..order, for autocovariances c(0..order).
+
+    Each step extends the solution by one lag from the one before, so time grows with
+    the square of the order, where a dense solve needs its cube.  All zero if c(0) is.
+    """
+    a = np.zeros(order)
+    left = float(c[0])  # variance not explained so far
+    for k in range(order if left > 0 else 0):
+        step = (c[k + 1] - a[:k] @ c[k:0:-1]) / left
+        a[:k] -= step * a[:k][::-1]
+        a[k] = step
+        left *= 1 - step * step
+    return a
+
+
 # ---------------------------------------------------------------------------
 # Rank selection and decompositions of one tensor
 # ---------------------------------------------------------------------------

@@ -19,6 +19,8 @@ from tessera.functions import linalg as la
 from tessera.operators.tensors import (EPS, REPORT_FIELDS, compress_three_ways, factor_shapes,
                                        headline_rank, orient, per_tensor, power_blocks, quality,
                                        shapes_label)
+from tessera.operators.fit import fit_split, lag_partials
+from tessera.session import written
 from tessera.sources import fx
 from tessera.sources.images import spread
 
@@ -273,23 +275,61 @@ SUMMARY_SCHEMA = T.StructType([
 
 def _summary(rec):
     x = _values(rec)
-    s2, s3 = la.balanced_fold(x.size, 2), la.balanced_fold(x.size, 3)
-    if s2 is None or s3 is None:
-        return
-    results = (("svd", la.svd_compress(x.reshape(s2), EPS)),
-               ("hosvd", la.hosvd_compress(x.reshape(s3), eps=EPS)),
-               ("tt", la.tt_compress(x.reshape(s3), eps=EPS)))
-    for method, res in results:
-        shp = factor_shapes(method, res)
-        yield {"series_code": rec["series_code"], "method": method, "shapes": shapes_label(shp),
-               "headline": headline_rank(shp)}
+    for method, d, compress in (("svd", 2, la.svd_compress), ("hosvd", 3, la.hosvd_compress), ("tt", 3, la.tt_compress)):
+        shape = la.balanced_fold(x.size, d)
+        row = {"series_code": rec["series_code"], "method": method, "shapes": None, "headline": None}
+        if shape is not None:
+            shapes = factor_shapes(method, compress(x.reshape(shape), eps=EPS))
+            row |= {"shapes": shapes_label(shapes), "headline": headline_rank(shapes)}
+        yield row
 
 
 def factor_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Factor shapes as text and a headline rank for each series' compression result."""
+    """Factor shapes as text and a headline rank for each series and method; null without a fold."""
     return per_tensor(series_arrays(spark, folder), _summary, SUMMARY_SCHEMA)
 
 
+ARCHIVE_LAG = 10
+ARCHIVE_SCHEMA = T.StructType([
+    T.StructField("series_code", T.StringType()),
+    T.StructField("own", T.ArrayType(T.DoubleType())),
+    T.StructField("copy", T.ArrayType(T.DoubleType())),
+])
+
+
+def _archived(rec):
+    x = _values(rec)
+    shape = la.balanced_fold(x.size, 2)
+    copy = None
+    if shape is not None:
+        u, s, vt = la.svd_compress(x.reshape(shape), EPS)["factors"]
+        copy = (u * s @ vt).ravel()
+    yield {"series_code": rec["series_code"], "own": x, "copy": copy}
+
+
+def fx_archive_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation error of each series' lag model learned from the series and from its compressed copy.
+
+    Both models are scored on the original values.
+    """
+    series = written(per_tensor(series_arrays(spark, folder), _archived, ARCHIVE_SCHEMA), "archived")
+    cut = F.floor(F.lit(0.8) * F.size("own"))
+    rest = F.expr("slice(own, int(floor(0.8D * size(own))) + 1, size(own))")
+
+    def part(model: str, split: str, values: Column) -> Column:
+        return F.struct(F.lit(model).alias("model"), F.lit(split).alias("split"), values.alias("values"))
+
+    parts = F.array(part("own", "train", F.slice("own", F.lit(1), cut.cast("int"))), part("own", "val", rest),
+                    part("copy", "train", F.slice("copy", F.lit(1), cut.cast("int"))), part("copy", "val", rest))
+    rows = series.select("series_code", F.explode(parts).alias("p")).select(
+        "series_code", "p.model", "p.split", F.posexplode("p.values").alias("t", "value"))
+    fits = fit_split(lag_partials(rows, ["series_code", "model", "split"], [ARCHIVE_LAG], intercept=True), ["series_code", "model"], ["lstsq"])
+    error = F.when((F.col("n_train") > 0) & (F.col("n_val") > 0), F.sqrt("val_sse"))
+    own, copy = (fits.where(F.col("model") == m).select("series_code", "n_train", "n_val", error.alias(f"{m}_l2")) for m in ("own", "copy"))
+    return (series.select("series_code").join(own, "series_code", "left").join(copy.select("series_code", "copy_l2"), "series_code", "left")
+            .select("series_code", F.coalesce("n_train", F.lit(0)).alias("n_train"), F.coalesce("n_val", F.lit(0)).alias("n_val"), "own_l2", "copy_l2"))
+
+
 FIXED_SCHEMA = T.StructType([
     T.StructField("series_code", T.StringType()),
     T.StructField("method", T.StringType()),

@@ -9,12 +9,15 @@ block handed to NumPy whatever the number of reports.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import linalg as la
+from tessera.operators.autocovariance import autocovariances
 from tessera.operators.tensors import EPS, per_tensor
+from tessera.session import written
 from tessera.sources import taxi
 from tessera.sources.images import spread
 
@@ -92,3 +95,44 @@ def zone_day_tt(spark: SparkSession, folder: str) -> DataFrame:
         F.collect_list(cell.cast("long")).alias("cells"), F.collect_list("value").alias("vals"),
         F.lit(days).alias("days"))
     return per_tensor(spread(packed, "zone_id"), _day_tensor, TT_SCHEMA)
+
+
+MEMORY = 2016  # two weeks of ten-minute slots
+AHEAD = 144
+FORECAST = "zone_id long, slot long, forecast double"
+
+
+def _forecast(c: pd.DataFrame, recent: pd.DataFrame) -> pd.DataFrame:
+    """Forecasts of one zone from its autocovariances and its last MEMORY values less the mean."""
+    if c.empty:
+        return pd.DataFrame({"zone_id": [], "slot": [], "forecast": []})
+    order, mean, last = len(c) - 1, float(c["mean"].iloc[0]), int(c["n"].iloc[0])
+    weights = la.levinson(c.sort_values("lag")["c"].to_numpy(), order)
+    u = np.zeros(order + AHEAD)  # values from the oldest that counts to the last forecast
+    u[max(order - last, 0):order] = -mean
+    u[recent["t"].to_numpy() - last + order] += recent["v"].to_numpy()
+    for t in range(order, order + AHEAD):
+        u[t] = weights @ u[t - order:t][::-1]
+    return pd.DataFrame({"zone_id": c["zone_id"].iloc[0], "slot": np.arange(last, last + AHEAD), "forecast": mean + u[order:]})
+
+
+def zone_long_memory_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast each zone's next day by an autoregression over the last two weeks.
+
+    Slots without orders count as zero.  The weights follow from the autocovariances
+    by Levinson's recursion.
+    """
+    slot = F.unix_date(F.to_date("ts")).cast("long") * 144 + F.hour("ts") * 6 + F.floor(F.minute("ts") / 10)
+    demand = written(taxi.distinct_reports(taxi.read_reports(spark, folder)).groupBy("zone_id", slot.alias("slot")).agg(
+        F.coalesce(F.sum("num_orders"), F.lit(0)).cast("double").alias("v")), "demand")
+    first, last = demand.agg(F.min("slot"), F.max("slot")).first()
+    if first is None:
+        return spark.createDataFrame([], "zone_id long, ts timestamp_ntz, forecast double")
+    n = last - first + 1
+    series = demand.select("zone_id", (F.col("slot") - first).alias("t"), "v")
+    found = autocovariances(series, "zone_id", n, MEMORY)
+    recent = series.where(F.col("t") >= n - MEMORY)
+    ahead = found.groupBy("zone_id").cogroup(recent.groupBy("zone_id")).applyInPandas(_forecast, FORECAST)
+    at = F.col("slot") + first
+    ts = F.date_from_unix_date(F.floor(at / 144).cast("int")).cast("timestamp_ntz") + F.make_dt_interval(mins=(at % 144 * 10).cast("int"))
+    return ahead.select("zone_id", ts.alias("ts"), "forecast")
