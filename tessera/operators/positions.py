@@ -4,8 +4,9 @@ A series is a set of rows sharing key columns; its order column fixes each
 row's position ``t`` (0-based, dense).  A plain ``row_number()`` over the
 key would pull a whole series into one task, which breaks on a hot key that
 holds a large share of the table.  ``dense_positions`` instead numbers rows
-inside (key, bucket) cells and adds the running row count of the earlier
-buckets of the key, computed on the small table of bucket counts.
+inside (key, bucket) cells and stores them.  The row counts of the cells then
+come from the stored numbers, and the running count of a key's earlier buckets
+is added to them.  So the input is read once, whatever was done to it before.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import written
+
 # Buckets of the order column used for numbering.  For timestamps a day
 # keeps cells small for ten-minute data; numeric orders use a fixed width.
 DEFAULT_NUMERIC_BUCKET = 1 << 16
@@ -38,7 +41,11 @@ def dense_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     name; it rides on the small offsets table, so it costs no extra pass.
     """
     keys = list(keys)
+    wb = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     b = df.withColumn("_bucket", bucket)
+    ranked = b.withColumn("_rn", F.row_number().over(wb))
+    if keys:
+        b = ranked = written(ranked, "positions")
     counts = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     wk = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
     offsets = counts.select(
@@ -50,12 +57,11 @@ def dense_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         *([F.sum("_cnt").over(wk).alias(total)] if total else []),
     )
     if not keys:
-        # Unkeyed numbering: one offsets row per bucket of the whole input, a
+        # Unkeyed numbering counts the rows of a plain table, of which it reads the
+        # order column alone.  One offsets row per bucket of the whole input is a
         # bound far below the rows it numbers, so it is always the side to
         # broadcast; the numbered rows keep their own partitioning.
         offsets = F.broadcast(offsets)
-    wb = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    ranked = b.withColumn("_rn", F.row_number().over(wb))
     return (
         ranked.join(offsets, on=[*keys, "_bucket"], how="inner")
         .withColumn(out, (F.col("_off") + F.col("_rn") - 1).cast("long"))

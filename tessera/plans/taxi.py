@@ -215,9 +215,10 @@ def _report(fits: DataFrame, keys: list[str], extra: list[str]) -> DataFrame:
 
 def taxi_lag_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Lags 5, 10, 50 by lstsq, QR and SVD per series: conditioning and validation error."""
-    raw = taxi.read_reports(spark, folder)
-    grid = with_grid(_all_keys(raw), ["lags", "solver"], [(p, s) for p in SWEEP_LAGS for s in ("lstsq", "qr", "svd")])
-    fits = grid.join(sweep_fits(split_series(raw), KEYS), on=[*KEYS, "lags", "solver"], how="left")
+    series = split_series(taxi.read_reports(spark, folder))
+    # Every readable report lies in a split, so the stored positions name every series.
+    grid = with_grid(series.select(*KEYS).distinct(), ["lags", "solver"], [(p, s) for p in SWEEP_LAGS for s in ("lstsq", "qr", "svd")])
+    fits = grid.join(sweep_fits(series, KEYS), on=[*KEYS, "lags", "solver"], how="left")
     return _report(fits, KEYS, ["lags"])
 
 

@@ -53,3 +53,9 @@ def test_fits_build_no_lag_columns(spark, data_dir, job):
 def test_sweep_grids_are_not_joined(spark, data_dir):
     plan = executed(daily.daily_lag_sweep(spark, os.path.join(data_dir, "sf0.001")))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_positions_read_the_raw_table_once(spark, data_dir):
+    """Numbering stores the cleaned rows in one pass; nothing after it goes back to the reports."""
+    plan = executed(taxi.taxi_lag_sweep(spark, os.path.join(data_dir, "sf0.001")))
+    assert "taxi_counts" not in plan and "positions-" in plan
