@@ -17,6 +17,7 @@ from tessera.operators.fit import fit_split, lag_partials
 from tessera.operators.grids import with_grid
 from tessera.operators.partitioning import spread
 from tessera.operators.tensors import REPORT_FIELDS
+from tessera.session import written
 from tessera.sources import daily
 
 SWEEP_LAGS = (5, 10, 50)
@@ -39,11 +40,7 @@ def _series_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_unpivot(spark: SparkSession, folder: str) -> DataFrame:
     """One row per column and panel row: series_id, t, row_no, value (NaN as null)."""
-    return daily.unpivot(daily.read_panel(spark, folder))
-
-
-def write_long(long: DataFrame, path: str) -> None:
-    long.write.mode("overwrite").partitionBy("series_id").parquet(path)
+    return written(daily.unpivot(daily.read_panel(spark, folder)), "daily_series", "series_id")
 
 
 def flatten_columns(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,8 @@ expressions, and the factorizations run per series in NumPy.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,9 +22,10 @@ from tessera.operators.tensors import (EPS, REPORT_FIELDS, compress_three_ways,
                                        headline_rank, orient, per_tensor, power_blocks, quality,
                                        shapes_label)
 from tessera.operators.fit import fit_split, lag_partials
-from tessera.session import written
+from tessera.session import results_folder, written
 from tessera.sources import fx
 from tessera.sources.images import spread
+from tessera.streaming import upsert
 
 RANDOM_SEED = 7
 FIXED_RANK = 3
@@ -154,20 +157,21 @@ def _compress(random: bool):
     return fn
 
 
-def fx_compress_balanced(spark: SparkSession, folder: str) -> DataFrame:
+def balanced_report(spark: SparkSession, folder: str) -> DataFrame:
     """SVD, HOSVD and TT of every series on its balanced folds at 5 % tolerance."""
     return per_tensor(series_arrays(spark, folder), _compress(False), FX_REPORT_SCHEMA)
 
 
+def fx_compress_balanced(spark: SparkSession, folder: str) -> DataFrame:
+    """``balanced_report``, stored by method."""
+    return written(balanced_report(spark, folder), "fx_compression", "method")
+
+
 def fx_compress_random(spark: SparkSession, folder: str) -> DataFrame:
     """The same on a seeded random valid fold per series."""
     return per_tensor(series_arrays(spark, folder), _compress(True), FX_REPORT_SCHEMA)
 
 
-def write_report(report: DataFrame, path: str) -> None:
-    report.write.mode("overwrite").partitionBy("method").parquet(path)
-
-
 SPECTRUM_SCHEMA = T.StructType([
     T.StructField("series_code", T.StringType()),
     T.StructField("i", T.IntegerType()),
@@ -219,7 +223,7 @@ def _svd_factors(rec):
 
 def svd_factors(spark: SparkSession, folder: str) -> DataFrame:
     """Truncated SVD factors (U, s, Vt) of every series' balanced matrix at 5 %."""
-    return per_tensor(series_arrays(spark, folder), _svd_factors, FACTOR_SCHEMA)
+    return written(per_tensor(series_arrays(spark, folder), _svd_factors, FACTOR_SCHEMA), "fx_factors")
 
 
 RESTORED_SCHEMA = T.StructType([
@@ -261,10 +265,6 @@ def fx_reconstruct(spark: SparkSession, folder: str) -> DataFrame:
     return series_arrays(spark, folder).mapInArrow(_restore, RESTORED_SCHEMA)
 
 
-def write_factor_table(factors: DataFrame, path: str) -> None:
-    factors.write.mode("overwrite").parquet(path)
-
-
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("series_code", T.StringType()),
     T.StructField("method", T.StringType()),
@@ -450,8 +450,10 @@ def cp_fixed_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fx_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Current table: per series and day the value of the latest publication."""
-    return fx.latest(fx.read_rates(spark, folder))
+    """Merge all publications into a new current table: per series and day the latest value."""
+    path = results_folder(spark, f"fx_current-{uuid.uuid4().hex}")
+    upsert.upsert(spark, path, fx.read_rates(spark, folder))
+    return upsert.read_current(spark, path)
 
 
 # ---------------------------------------------------------------------------

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from tessera.functions import linalg as la
 from tessera.operators.tensors import (EPS, REPORT_FIELDS, compress_three_ways, per_tensor,
                                        quality)
+from tessera.session import written
 from tessera.sources import images as img
 
 RANDOM_SEED = 7
@@ -39,8 +40,9 @@ def _tensor(rec) -> np.ndarray:
 
 
 def image_pixels(spark: SparkSession, folder: str) -> DataFrame:
-    """Pixel table of every decodable file (three channels, bytes 0..255)."""
-    return img.pixels(img.read_images(spark, folder))
+    """Pixel table of every decodable file (three channels, bytes 0..255), stored beside the list of the others."""
+    written(rejected_files(spark, folder), "image_rejects")
+    return written(img.pixels(img.read_images(spark, folder)), "pixels")
 
 
 def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,10 +50,6 @@ def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
     return img.rejected(img.read_images(spark, folder))
 
 
-def write_pixels(pixels: DataFrame, path: str) -> None:
-    pixels.write.mode("overwrite").parquet(path)
-
-
 def mode_product(spark: SparkSession, folder: str) -> DataFrame:
     """Channel-mode contraction with the grey weighting: one grey value per pixel."""
     trip = img.pixel_triples(img.read_images(spark, folder))
@@ -243,14 +241,14 @@ def _compress_modes(rec, modes=("native", "balanced", "random")):
             yield {"origin": rec["origin"], "shape_mode": mode, **row}
 
 
-def image_compress(spark: SparkSession, folder: str) -> DataFrame:
+def shape_reports(spark: SparkSession, folder: str) -> DataFrame:
     """SVD, HOSVD and TT of every image in native, balanced and random shapes at 5 %."""
     return per_tensor(_tensors(spark, folder), _compress_modes, IMAGE_REPORT_SCHEMA)
 
 
-def write_image_report(report: DataFrame, path: str) -> None:
-    """Write the image compression report partitioned by method and shape mode."""
-    report.write.mode("overwrite").partitionBy("method", "shape_mode").parquet(path)
+def image_compress(spark: SparkSession, folder: str) -> DataFrame:
+    """``shape_reports``, stored by method and shape mode."""
+    return written(shape_reports(spark, folder), "image_compression", "method", "shape_mode")
 
 
 def native_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -300,7 +298,7 @@ def _reconstruct(batches):
 
 def image_reconstruct(spark: SparkSession, folder: str) -> DataFrame:
     """Every image rebuilt from its 5 % truncated SVD (native shape), clipped pixels."""
-    return _tensors(spark, folder).mapInArrow(_reconstruct, RECON_SCHEMA)
+    return written(_tensors(spark, folder).mapInArrow(_reconstruct, RECON_SCHEMA), "restored_images")
 
 
 RESTORED_SCHEMA = T.StructType([RECON_SCHEMA["origin"], T.StructField("method", T.StringType()), *RECON_SCHEMA.fields[1:]])
@@ -329,13 +327,7 @@ def _restore(batches):
 
 def image_reconstruct_tt(spark: SparkSession, folder: str) -> DataFrame:
     """Every image rebuilt from its 5 % tensor-train and HOSVD factors, clipped pixels."""
-    return _tensors(spark, folder).mapInArrow(_restore, RESTORED_SCHEMA)
-
-
-def write_reconstruction(pixels: DataFrame, path: str) -> None:
-    """Write restored pixels in image order (origin, [method,] row, col, channel)."""
-    order = [c for c in ("origin", "method", "row", "col", "channel") if c in pixels.columns]
-    pixels.repartition("origin").sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
+    return written(_tensors(spark, folder).mapInArrow(_restore, RESTORED_SCHEMA), "restored_images")
 
 
 SWEEP_SCHEMA = T.StructType([
@@ -408,10 +400,6 @@ def tt_cores(spark: SparkSession, folder: str) -> DataFrame:
     return per_tensor(_tensors(spark, folder), _cores, CORES_SCHEMA)
 
 
-def write_factors(factors: DataFrame, path: str) -> None:
-    factors.write.mode("overwrite").parquet(path)
-
-
 HOSVD_SCHEMA = T.StructType([
     T.StructField("origin", T.StringType()),
     T.StructField("r", T.IntegerType()),

@@ -31,7 +31,7 @@ def audit(results: DataFrame, eps: float = EPS, strict: bool = False) -> DataFra
 
 def tolerance_audit(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Audit of the balanced fx compression and the native-shape image compression."""
-    fx_rows = fx.fx_compress_balanced(spark, folder).where(F.col("status") == "ok").select(
+    fx_rows = fx.balanced_report(spark, folder).where(F.col("status") == "ok").select(
         F.lit("fx").alias("kind"), F.col("series_code").alias("id"), "method", "rel_error")
     img_rows = images.native_reports(spark, folder).where(F.col("status") == "ok").select(
         F.lit("image").alias("kind"), F.col("origin").alias("id"), "method", "rel_error")
@@ -47,13 +47,13 @@ def _labelled(report: DataFrame, kind: str, name: str, shape_mode: Column) -> Da
 
 def fx_results(spark: SparkSession, folder: str) -> DataFrame:
     """The balanced and random exchange-rate compression reports."""
-    balanced = _labelled(fx.fx_compress_balanced(spark, folder), "fx", "series_code", F.lit("balanced"))
+    balanced = _labelled(fx.balanced_report(spark, folder), "fx", "series_code", F.lit("balanced"))
     return balanced.unionByName(_labelled(fx.fx_compress_random(spark, folder), "fx", "series_code", F.lit("random")))
 
 
 def all_results(spark: SparkSession, folder: str) -> DataFrame:
     """Every compression report (fx balanced and random, images in all shapes) in one table."""
-    pictures = _labelled(images.image_compress(spark, folder), "image", "origin", F.col("shape_mode"))
+    pictures = _labelled(images.shape_reports(spark, folder), "image", "origin", F.col("shape_mode"))
     return fx_results(spark, folder).unionByName(pictures)
 
 

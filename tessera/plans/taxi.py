@@ -22,7 +22,7 @@ from tessera.operators.grids import with_grid
 from tessera.operators.lags import design_rows
 from tessera.operators.partitioning import spread
 from tessera.operators.positions import day_bucket, dense_positions, split_at
-from tessera.session import results_folder
+from tessera.session import results_folder, written
 from tessera.sources import taxi
 from tessera.sources.tables import read_table
 
@@ -65,13 +65,13 @@ def train_models(raw: DataFrame, solvers=("lstsq", "qr", "svd", "normal"), p: in
 
 
 def taxi_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean keyed series table: one row per report, parsed slot, dense position."""
-    return taxi.series(taxi.read_reports(spark, folder))
+    """Clean keyed series table: one row per report, parsed slot, dense position.
 
-
-def write_series(series: DataFrame, path: str) -> None:
-    """Write the series table partitioned by zone; a rerun replaces it."""
-    series.write.mode("overwrite").partitionBy("zone_id").parquet(path)
+    It is stored by zone; reports whose time does not parse are stored beside it.
+    """
+    raw = taxi.read_reports(spark, folder)
+    written(taxi.quarantine(raw), "taxi_quarantine")
+    return written(taxi.series(raw), "taxi_series", "zone_id")
 
 
 def taxi_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +97,7 @@ def taxi_quality_report(spark: SparkSession, folder: str) -> DataFrame:
         return F.unix_date(F.to_date(ts)) * 86_400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
 
     slots = F.floor((seconds("last_ts") - seconds("first_ts")) / F.lit(600)) + 1
-    return prof.select(
+    report = prof.select(
         *KEYS,
         F.col("raw_rows").cast("long"),
         (F.col("raw_rows") - F.col("n")).cast("long").alias("copies"),
@@ -107,13 +107,7 @@ def taxi_quality_report(spark: SparkSession, folder: str) -> DataFrame:
         "first_ts", "last_ts",
         F.when(F.col("n_parsed") > 0, slots - F.col("n_parsed")).cast("long").alias("gaps"),
     )
-
-
-def write_quality_report(report: DataFrame, series_path: str) -> str:
-    """Write the report beside the series table (``<series_path>_quality``)."""
-    out = series_path.rstrip("/") + "_quality"
-    report.write.mode("overwrite").parquet(out)
-    return out
+    return written(report, "taxi_quality")
 
 
 def split_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,15 +139,12 @@ def fit_models(spark: SparkSession, folder: str) -> DataFrame:
     raw = taxi.read_reports(spark, folder)
     fits = train_models(raw)
     keyed = with_grid(all_keys(raw), ["solver"], [(s,) for s in la.SOLVERS])
-    return keyed.join(fits, on=[*KEYS, "solver"], how="left").select(
+    models = keyed.join(fits, on=[*KEYS, "solver"], how="left").select(
         *KEYS, "solver", F.lit(LAG).alias("lags"), F.lit(True).alias("intercept"), "coef",
         F.coalesce(F.col("n_train"), F.lit(0)).cast("long").alias("n_obs"),
         F.coalesce(F.col("status"), F.lit("too_short")).alias("status"),
     )
-
-
-def write_models(models: DataFrame, path: str) -> None:
-    models.write.mode("overwrite").parquet(path)
+    return written(models, "taxi_models")
 
 
 def condition_number(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,12 +60,15 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return root
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` as a table in a new folder on shared storage.
+def written(df: DataFrame, name: str, *partition: str) -> DataFrame:
+    """``df`` as a table in a new folder on shared storage, partitioned by the given columns.
 
     Steps that follow read fixed rows: they never repeat the work before, also
-    after an executor is lost.
+    after an executor is lost.  Each run has its own folder, so a rerun leaves the
+    tables of earlier runs to their readers; ``inputFiles`` tells where it is.
     """
     path = results_folder(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    # Rows of one partition gather in few files; a partition that holds many is split.
+    ready = df.hint("rebalance", *partition) if partition else df
+    ready.write.partitionBy(*partition).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
