@@ -31,7 +31,11 @@ HIDDEN = 12
 
 
 def letter_runs(text: str | None) -> list[bytes]:
-    return [w.encode("utf-8", "surrogatepass") for w in _LETTERS.findall((text or "").lower())]
+    """Runs of Unicode letters; fractions, superscripts and circled numbers end them as digits do."""
+    found = _LETTERS.findall((text or "").lower())
+    if not all(map(str.isalpha, found)):
+        found = "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
+    return [w.encode("utf-8", "surrogatepass") for w in found]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:

@@ -265,6 +265,11 @@ def test_language_on_held_out_documents(spark, data_dir):
     assert got.where("lang = lang_pred").count() >= 0.97 * got.count()
 
 
+def test_only_letters_make_words():
+    assert language.letter_runs("½ ² ① 12_3") == []
+    assert language.letter_runs("a½b Straße²") == [b"a", b"b", "straße".encode()]
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(0)
     w = {k: v.astype(np.float64) for k, v in language.start_weights(3).items()}
