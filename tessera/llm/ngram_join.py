@@ -1,11 +1,14 @@
 """Link documents whose sets of word 5-grams have a Jaccard similarity of at least 0.75.
 
-Signatures find the candidates.  A sketch holds, for each of BANDS x ROWS bins, a
-shingle that chance chose alike for all sets, so two sets agree in a bin with a
-probability equal to their similarity.  ROWS bins together make one signature:
-texts that only have some common passages rarely share one, while sets of
-similarity 0.75 miss each other in all BANDS with a chance below one in a hundred
-million.
+PartEnum signatures find the candidates.  A set is first described by equally many
+features, so that all sets fall into one size band: for each of some bins, the
+shingle that chance chose alike for all sets.  Two sets agree in a feature with a
+probability equal to their similarity.  The domain of features is divided into
+GROUPS groups of PARTS partitions, and every subset of a group's partitions that
+leaves out one makes a signature.  Sets that differ in fewer than 2 * GROUPS
+features share a signature for certain: in some group they differ in one partition
+at most.  Any two sets of similarity 0.75 miss each other with a chance below one in
+a hundred million, while texts that only have some common passages rarely meet.
 
 Documents that share any signature form rough groups, however many others have
 it too.  Texts of one group meet in blocks of bounded size, where exact
@@ -32,7 +35,8 @@ from tessera.operators.partitioning import python_partitions
 
 #: Texts and characters of a block; two blocks at a time are compared in a task.
 BLOCK, BLOCK_CHARS = 1500, 2_000_000
-BANDS, ROWS = 96, 6
+#: Groups of the feature domain, partitions of a group, features of a partition.
+GROUPS, PARTS, ROWS = 36, 4, 2
 
 
 def shingle_sets(texts: list[str | None], n: int = 5) -> Iterator[np.ndarray]:
@@ -44,15 +48,13 @@ def shingle_sets(texts: list[str | None], n: int = 5) -> Iterator[np.ndarray]:
             yield np.unique(wordhash.runs(words, min(n, max(1, len(words)))))
 
 
-def signatures(s: np.ndarray) -> np.ndarray:
-    """BANDS signatures of a set; sets share each with a probability of their similarity to the power ROWS.
+def features(s: np.ndarray) -> np.ndarray:
+    """GROUPS x PARTS x ROWS features of a set that is not empty.
 
     In every round each shingle falls into a random bin, and a bin keeps the least
     of the first round that reaches it.  Rounds go on until no bin is empty.
     """
-    if not len(s):
-        return np.zeros(0, np.uint64)
-    bins = BANDS * ROWS
+    bins = GROUPS * PARTS * ROWS
     least = np.full(bins, ~np.uint64(0))
     done, rounds = 0, -(-10 * bins // len(s))
     while (least == ~np.uint64(0)).any():
@@ -60,8 +62,19 @@ def signatures(s: np.ndarray) -> np.ndarray:
         h = wordhash.mix(s + turn * np.uint64(0x9E3779B97F4A7C15))
         np.minimum.at(least, (h % np.uint64(bins)).astype(np.int64).ravel(), (turn << np.uint64(44) | h >> np.uint64(20)).ravel())
         done += rounds
-    place = np.arange(bins, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-    return wordhash.mix(wordhash.mix(least + place).reshape(BANDS, ROWS).sum(axis=1))
+    return least
+
+
+def partition_subsets(least: np.ndarray) -> np.ndarray:
+    """One hash for each group of partitions and each partition of it that is left out."""
+    place = np.arange(len(least), dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+    part = wordhash.mix(least + place).reshape(GROUPS, PARTS, ROWS).sum(axis=2)
+    return wordhash.mix(part.sum(axis=1, keepdims=True) - part).ravel()
+
+
+def signatures(s: np.ndarray) -> np.ndarray:
+    """The signatures of a set; an empty set has none."""
+    return partition_subsets(features(s)) if len(s) else np.zeros(0, np.uint64)
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -112,6 +112,15 @@ def test_similar_sets_share_a_signature():
                 assert len(np.intersect1d(*(ngram_join.signatures(np.sort(v)) for v in (a, b))))
 
 
+def test_few_different_features_always_leave_a_common_signature():
+    a = ngram_join.features(np.random.default_rng(4).integers(0, 2**63, 500, dtype=np.uint64))
+    for spared in range(ngram_join.GROUPS):
+        b = a.reshape(ngram_join.GROUPS, ngram_join.PARTS, ngram_join.ROWS).copy()
+        b[:, 0, 0] += np.uint64(1)  # two partitions of every group differ, of one group only one
+        b[np.arange(ngram_join.GROUPS) != spared, 2, 1] += np.uint64(1)
+        assert len(np.intersect1d(ngram_join.partition_subsets(a), ngram_join.partition_subsets(b.ravel()))) == 1
+
+
 def test_copies_made_of_common_passages_are_linked(spark):
     rng = np.random.default_rng(3)
     common = [" ".join(f"p{i}w{j}" for j in range(30)) for i in range(40)]
