@@ -3,10 +3,11 @@
 Every three consecutive bytes of a text are hashed into one of 512 buckets.  The
 digest states for each bucket in which quartile of the counts it lies (two
 bits), the text's length on a logarithmic scale, and a checksum.  Two digests
-are compared by how far their quartiles and lengths are apart.
+are compared by how far their quartiles are apart, set against how far they would
+be by chance.  Short texts fill few buckets, so two of them agree on most by chance.
 
 Edge cases: a null text counts as empty; texts under three bytes have no
-triplets and differ by checksum only; equal texts have equal digests; rows that
+triplets and are like their equals only; equal texts have equal digests; rows that
 repeat an id follow each other in the order of their texts' hashes.
 """
 
@@ -44,14 +45,23 @@ def digest(text: str | None) -> str:
     return f"{zlib.crc32(raw):08x}{min(255, round(8 * math.log2(len(raw) + 1))):02x}{packed.tobytes().hex()}"
 
 
+def _quartiles(mark: str) -> np.ndarray:
+    packed = np.frombuffer(bytes.fromhex(mark[10:]), dtype=np.uint8)
+    return np.stack([packed >> s & 3 for s in (6, 4, 2, 0)], axis=1).ravel().astype(np.int64)
+
+
 def likeness(a: str, b: str) -> float:
-    """How alike two digests are, from 0 to 1; 1 for equal digests."""
+    """How alike two digests are, from 0 (no more than by chance) to 1 (equal digests)."""
     if a == b:
         return 1.0
-    x, y = (np.frombuffer(bytes.fromhex(d[10:]), dtype=np.uint8) for d in (a, b))
-    apart = sum(int(np.abs((x >> s & 3).astype(np.int8) - (y >> s & 3).astype(np.int8)).sum()) for s in (0, 2, 4, 6))
+    x, y = _quartiles(a), _quartiles(b)
+    # Buckets at or above each quartile: had they nothing to do with each other, this many would differ.
+    p, q = (np.array([(v >= k).mean() for k in (1, 2, 3)]) for v in (x, y))
+    chance = BUCKETS * float((p + q - 2 * p * q).sum())
+    if not chance:
+        return 0.0
     lengths = abs(int(a[8:10], 16) - int(b[8:10], 16))
-    return max(0.0, 1 - 2 * apart / (3 * BUCKETS)) * (1 - min(lengths, 16) / 32)
+    return max(0.0, 1 - int(np.abs(x - y).sum()) / chance) * (1 - min(lengths, 16) / 32)
 
 
 def with_next(docs: DataFrame) -> DataFrame:

@@ -216,6 +216,20 @@ def test_edited_texts_follow_the_next_document(docs, rows):
     assert fingerprints.compare_edits(docs).count() == len(rows)
 
 
+def test_unrelated_texts_are_unlike_at_every_length():
+    rng = np.random.default_rng(10)
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyz "))
+    for n in (5, 20, 50, 200, 5000):
+        texts = ["".join(rng.choice(letters, n)) for _ in range(60)]
+        marks = [fingerprints.digest(t) for t in texts]
+        apart = np.mean([fingerprints.likeness(a, b) for a, b in zip(marks, marks[1:], strict=False)])
+        edited = np.mean([fingerprints.likeness(m, fingerprints.digest(t[: n - n // 10] + "#" * (n // 10)))
+                          for m, t in zip(marks, texts, strict=True)])
+        assert apart < 0.1 and edited > 0.6
+    assert fingerprints.likeness(fingerprints.digest("a"), fingerprints.digest("b")) == 0
+    assert fingerprints.likeness(fingerprints.digest(""), fingerprints.digest(None)) == 1
+
+
 def test_shards_are_equal_and_shuffled(docs, rows):
     got = sharding.shuffle_into_shards(docs, 7)
     found = got.select("doc_id", "text", "shard", "slot").collect()
@@ -307,6 +321,23 @@ def test_vector_links_equal_brute_force(spark):
     assert all(r.n_links == 0 and r.kept and r.component_id == r.vec_id for r in got[len(x):])
 
 
+def test_vectors_of_every_length_link_among_themselves(spark):
+    rows = [[1.0, 2.0, 3.0], [1.0, 2.0, 3.1], [3.0, -1.0, 0.0], [1.0, 2.0], [1.0, 2.0], [-2.0, 1.0], [5.0]]
+    got = vector_dedup.near_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {0: (1, 0), 1: (1, 0), 2: (0, 2), 3: (1, 3), 4: (1, 3), 5: (0, 5), 6: (0, 6)}
+
+
+def test_vectors_are_compared_exactly_where_the_graph_misses_links(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "SHARD", 50)
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(300, 12))
+    x = np.concatenate([x, x + rng.normal(size=(300, 12)) * 0.3])
+    # No graph reaches a recall above 1, so the exact way must follow.
+    got = vector_dedup.near_vectors(spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>"), recall=1.01)
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    assert [r.n_links for r in got.orderBy("vec_id").collect()] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
+
+
 def test_a_group_spread_over_many_cells_is_linked(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "SHARD", 10)  # 100 cells
     rng = np.random.default_rng(8)
