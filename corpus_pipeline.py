@@ -31,7 +31,7 @@ def cut_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def sample_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """A sample whose sources, languages and topics are more even."""
-    return mixing.mix(docs).where("kept").select(*docs.columns)
+    return mixing.sample(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -141,8 +141,12 @@ def word_sums(w: dict[str, np.ndarray], words: list[bytes]) -> np.ndarray:
     return out
 
 
-def learn(docs: DataFrame, docs_per_language: int = 500, words_per_doc: int = 64) -> tuple[list[str], dict | None]:
-    """Train on random words of about ``docs_per_language`` documents of each known language."""
+def learn(docs: DataFrame, docs_per_language: int = 500, words_per_doc: int = 64,
+          word_bytes: int = 200) -> tuple[list[str], dict | None]:
+    """Train on random words of about ``docs_per_language`` documents of each known language.
+
+    Of a very long word, such as a clause without spaces, training reads ``word_bytes`` bytes.
+    """
     docs = docs.where("lang is not null and text is not null")
     sizes = {r.lang: r["count"] for r in docs.groupBy("lang").count().collect()}
     langs = sorted(sizes)
@@ -169,7 +173,7 @@ def learn(docs: DataFrame, docs_per_language: int = 500, words_per_doc: int = 64
     rows = rows.sort_values(["label", "word"])
     if not len(rows):
         return [], None
-    return langs, train([bytes(x)[:200] for x in rows.word], rows.label.to_numpy(), len(langs))
+    return langs, train([bytes(x)[:word_bytes] for x in rows.word], rows.label.to_numpy(), len(langs))
 
 
 def name_language(docs: DataFrame, langs: list[str], weights: dict | None) -> DataFrame:

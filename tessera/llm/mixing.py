@@ -16,6 +16,7 @@ table gives no rows.  All work is DataFrame operations.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -62,7 +63,8 @@ def rake(cells: DataFrame, tolerance: float = 1e-3, sweeps: int = 3, rounds: int
     """Add ``weight``: the cells' tokens scaled until every dimension's sums meet their targets.
 
     After each ``sweeps`` sweeps the cells are stored and the largest relative
-    gap is read; ``rounds`` bounds the work where targets contradict each other.
+    gap is read; ``rounds`` bounds the work where targets contradict each other, and a
+    warning then tells how far the sums stay from them.
     """
     cells = cells.withColumn("weight", F.col("tokens").cast("double"))
     for _ in range(rounds):
@@ -74,7 +76,8 @@ def rake(cells: DataFrame, tolerance: float = 1e-3, sweeps: int = 3, rounds: int
         gaps = [cells.groupBy(f"_{name}").agg(F.abs(F.sum("weight") / F.first(f"{name}_target") - 1).alias("gap")) for name in DIMENSIONS[:-1]]
         gap = gaps[0].select("gap").unionAll(gaps[1].select("gap")).agg(F.max("gap")).first()[0]
         if gap is None or gap <= tolerance:
-            break
+            return cells
+    warnings.warn(f"the targets contradict each other: sums stay up to {gap:.1%} away from them", stacklevel=2)
     return cells
 
 
@@ -99,18 +102,24 @@ def keep_probabilities(docs: DataFrame, targets: Mapping[str, Mapping[str, float
 
 def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, power: float = 0.95,
         seed: int = 5) -> DataFrame:
-    """Add ``topic``, ``keep_probability`` and ``kept`` to ``docs``; columns of these names are replaced."""
-    docs = docs.drop("topic", "keep_probability", "kept")
+    """Add ``topic``, ``keep_probability``, ``reached`` and ``kept`` to ``docs``; columns of these names are replaced."""
+    docs = docs.drop("topic", "keep_probability", "reached", "kept")
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", F.length("text")), F.lit(1 << 52)) / F.lit(float(1 << 52))
     # The cells were stored, so Spark knows their size and broadcasts them only while they are few.
     return (
-        cell_columns(docs).join(keep_probabilities(docs, targets, power).drop("reached"), ["_source", "_lang", "_topic"])
+        cell_columns(docs).join(keep_probabilities(docs, targets, power), ["_source", "_lang", "_topic"])
         .withColumn("kept", draw < F.col("keep_probability"))
         .withColumnRenamed("_topic", "topic").drop("_source", "_lang")
     )
 
 
+def sample(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, power: float = 0.95, seed: int = 5) -> DataFrame:
+    """The documents that ``mix`` keeps, with their own columns as they were, whatever their names."""
+    rows = docs.select("doc_id", "text", "source", "lang", F.struct("*").alias("row"))
+    return mix(rows, targets, power, seed).where("kept").select("row.*")
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents a sample with evened-out sources, languages and topics keeps."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return mix(docs).select("doc_id", "source", "lang", "topic", "keep_probability", "kept")
+    return mix(docs).select("doc_id", "source", "lang", "topic", "keep_probability", "reached", "kept")

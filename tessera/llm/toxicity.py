@@ -139,14 +139,14 @@ def distinct_texts(sample: DataFrame) -> DataFrame:
     return keyed.select("text", "toxic")
 
 
-def learn_terms(sample: DataFrame, toxic: int, clean: int, least: float = 9.0, most: int = 5000) -> Lexicon:
-    """Words and stems that stand in toxic documents far more often than chance allows."""
+def learn_terms(sample: DataFrame, toxic: int, clean: int, least: float = 9.0) -> Lexicon:
+    """Words of any length, and stems of longer ones, that stand in toxic documents far more often than chance allows."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = (Counter(), Counter())
         for batch in batches:
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                words = {w for w in WORD.findall((text or "").lower()) if len(w) > 3}
-                seen[label].update({w + "$" for w in words} | {w[:n] for w in words for n in STEM_LENGTHS if len(w) >= n})
+                words = set(WORD.findall((text or "").lower()))
+                seen[label].update({w + "$" for w in words} | {w[:n] for w in words if len(w) > 3 for n in STEM_LENGTHS if len(w) >= n})
         terms = sorted(seen[0].keys() | seen[1].keys())
         yield pa.RecordBatch.from_arrays(
             [pa.array(terms, pa.string()), *(pa.array([s[t] for t in terms], pa.int64()) for s in seen)], ["term", "clean", "toxic"])
@@ -159,7 +159,7 @@ def learn_terms(sample: DataFrame, toxic: int, clean: int, least: float = 9.0, m
         sample.select("text", "toxic").mapInArrow(count, "term string, clean long, toxic long")
         .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .where((F.col("toxic") >= 3) & (share >= 0.3) & (gain >= least))
-        .orderBy(F.desc(gain), F.desc(F.length("term")), "term").limit(most).collect()
+        .orderBy(F.desc(gain), F.desc(F.length("term")), "term").collect()  # no more than the words of the sample
     )
     words, stems, taken = {}, {}, set()
     for row in found:

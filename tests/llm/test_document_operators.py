@@ -260,6 +260,26 @@ def test_one_odd_document_does_not_thin_out_the_mix(spark):
     assert cells["odd"].keep_probability == 1 and cells["odd"].reached < 1 == cells["big"].reached
 
 
+def test_a_sample_leaves_all_columns_as_they_were(spark):
+    rows = [(i, "w " * 9, None if i % 3 else "en", "s", "own", False, 7) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, topic string, kept boolean, _source int")
+    got = mixing.sample(docs, power=1.0)
+    assert got.schema == docs.schema and {r.doc_id: tuple(r) for r in got.collect()} == {r[0]: r for r in rows}
+
+
+def test_contradictory_targets_are_reported(spark):
+    rows = [(i, "w", "en" if i % 2 else "fr", "a" if i % 2 else "b") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    with pytest.warns(UserWarning, match="contradict"):
+        mixing.keep_probabilities(docs, {"source": {"a": 0.7}, "lang": {"en": 0.4}})
+
+
+def test_short_words_are_terms(spark):
+    rows = [(f"oh git {i}", 1) for i in range(12)] + [(f"oh well {i}", 0) for i in range(60)]
+    lexicon = toxicity.learn_terms(spark.createDataFrame(rows, "text string, toxic int"), 12, 60)
+    assert lexicon.match("git") and not lexicon.match("oh") and not lexicon.match("gift")
+
+
 def test_misspelled_terms_are_found():
     lexicon = toxicity.Lexicon({"rotter": 3.0}, {"scound": 2.0}, ["potter"])
     assert lexicon.match("rotter") == (3.0, False) and lexicon.match("scoundrels") == (2.0, False)
