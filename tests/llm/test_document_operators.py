@@ -5,6 +5,7 @@ All texts here are made up for the tests.
 
 import hashlib
 import os
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -341,6 +342,27 @@ def test_vector_links_equal_brute_force(spark):
     assert all(r.n_links == 0 and r.kept and r.component_id == r.vec_id for r in got[len(x):])
 
 
+def test_a_large_group_of_like_vectors_needs_little_memory():
+    rng = np.random.default_rng(5)
+    x = rng.standard_normal(64) + rng.standard_normal((4000, 64)) * 0.25
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    tracemalloc.start()
+    graph = vector_dedup.pruned_graph(x)
+    own = np.arange(256)
+    who, _ = vector_dedup.range_search(x, graph, vector_dedup.starts(x, graph), x[own], own, 0.9)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(who) == np.count_nonzero(x[own] @ x.T >= 0.9)
+    assert peak < 200e6
+
+
+def test_cells_are_split_by_all_their_members(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "SHARD", 10)
+    # cell 1 is home to none, but the second cell of all
+    dealt = spark.range(100).select(F.array(F.lit(0), F.lit(1)).alias("cells"))
+    assert vector_dedup.shards_of_cells(dealt, 3) == [4, 4, 1]
+
+
 def test_vectors_of_every_length_link_among_themselves(spark):
     rows = [[1.0, 2.0, 3.0], [1.0, 2.0, 3.1], [3.0, -1.0, 0.0], [1.0, 2.0], [1.0, 2.0], [-2.0, 1.0], [5.0]]
     got = vector_dedup.near_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")).collect()
