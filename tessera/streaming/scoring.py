@@ -1,7 +1,7 @@
 """One-step scoring of arriving taxi reports with stored lag-10 models.
 
 Models come from a model table (one row per series with its weights); the
-stream joins it as a static side.  Per series the state keeps the reports
+stream's new windows of values join it as a static side.  Per series the state keeps the reports
 that can still change a prediction: everything not yet behind the
 event-time watermark plus the ten values just before it.  Late reports are
 inserted at their slot and every prediction they touch is emitted again;
@@ -27,69 +27,40 @@ LAG = 10
 WATERMARK = "7 days"
 SCORE_FROM = "2018-08-01"
 
-OUTPUT = T.StructType([
+LAGS = [f"lag{k}" for k in range(1, LAG + 1)]
+
+# A slot with the values before it, newest first.
+WINDOW = T.StructType([
     T.StructField("zone_id", T.LongType()),
     T.StructField("feed_id", T.LongType()),
     T.StructField("ts", T.TimestampNTZType()),
-    T.StructField("y", T.DoubleType()),
-    T.StructField("y_hat", T.DoubleType()),
+    *(T.StructField(name, T.DoubleType()) for name in ["y", *LAGS]),
 ])
 
+# Per series, packed: slots in microseconds and their values (NaN where there is none).
 STATE = T.StructType([
-    T.StructField("ts", T.ArrayType(T.LongType())),
-    T.StructField("value", T.ArrayType(T.DoubleType())),
-    T.StructField("present", T.ArrayType(T.BooleanType())),
+    T.StructField("ts", T.BinaryType()),
+    T.StructField("value", T.BinaryType()),
 ])
 
 
-def _score(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _windows(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     zone_id, feed_id = key
-    if state.exists:
-        ts_l, val_l, pres_l = state.get
-        rows = {int(t): (float(v) if p else None) for t, v, p in zip(ts_l, val_l, pres_l)}
-    else:
-        rows = {}
-    coef = None
-    new_ts = []
-    for pdf in batches:
-        for t, v, c in zip(pdf["ts_us"], pdf["num_orders"], pdf["coef"]):
-            t = int(t)
-            if coef is None:
-                coef = np.asarray(c, dtype=np.float64)
-            if t in rows:
-                continue
-            rows[t] = None if v is None or pd.isna(v) else float(v)
-            new_ts.append(t)
-    order = sorted(rows)
-    pos = {t: i for i, t in enumerate(order)}
-    start = pd.Timestamp(SCORE_FROM).value // 1000
-    out = []
-    touched = set()
-    for t in new_ts:
-        i = pos[t]
-        touched.update(order[i:i + LAG + 1])
-    for t in sorted(touched):
-        i = pos[t]
-        if t < start or i < LAG:
-            continue
-        window = [rows[order[i - k]] for k in range(1, LAG + 1)]
-        # A null that arrives late withdraws predictions made without it.
-        y_hat = None if any(v is None for v in window) else float(coef[0] + np.dot(coef[1:], window))
-        out.append({"zone_id": zone_id, "feed_id": feed_id,
-                    "ts": pd.Timestamp(t * 1000), "y": rows[t], "y_hat": y_hat})
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    keep_from = 0
-    for i, t in enumerate(order):
-        if t >= watermark_us:
-            keep_from = max(0, i - LAG)
-            break
-    else:
-        keep_from = max(0, len(order) - LAG)
-    kept = order[keep_from:]
-    state.update(([int(t) for t in kept], [rows[t] if rows[t] is not None else 0.0 for t in kept],
-                  [rows[t] is not None for t in kept]))
-    if out:
-        yield pd.DataFrame(out, columns=OUTPUT.fieldNames())
+    old_ts, old_value = state.get if state.exists else (b"", b"")
+    pdfs = list(batches)
+    ts = np.concatenate([np.frombuffer(old_ts, np.int64), *(p["ts_us"].to_numpy(np.int64) for p in pdfs)])
+    value = np.concatenate([np.frombuffer(old_value), *(p["value"].to_numpy(np.float64) for p in pdfs)])
+    ts, first = np.unique(ts, return_index=True)  # of copies the first counts
+    value = value[first]
+    new = first >= len(old_ts) // 8
+    touched = np.convolve(new, np.ones(LAG + 1))[:len(ts)] > 0.5
+    touched[:LAG] = False
+    at = np.flatnonzero(touched & (ts >= pd.Timestamp(SCORE_FROM).value // 1000))
+    keep = max(0, int(np.searchsorted(ts, state.getCurrentWatermarkMs() * 1000)) - LAG)
+    state.update((ts[keep:].tobytes(), value[keep:].tobytes()))
+    if len(at):
+        yield pd.DataFrame({"zone_id": zone_id, "feed_id": feed_id, "ts": ts[at].astype("datetime64[us]").astype("datetime64[ns]"),
+                            "y": value[at], **{name: value[at - k] for k, name in enumerate(LAGS, 1)}})
 
 
 def _slot_micros(ts: str) -> Column:
@@ -110,11 +81,14 @@ def score(reports: DataFrame, models: DataFrame) -> DataFrame:
         .withColumn("ts_us", _slot_micros("ts"))
         .withColumn("event_time", F.timestamp_micros("ts_us"))
         .withWatermark("event_time", WATERMARK)
-        .join(models.select("zone_id", "feed_id", "coef"), on=["zone_id", "feed_id"])
-        .select("zone_id", "feed_id", "ts_us", "num_orders", "coef", "event_time")
+        .select("zone_id", "feed_id", "ts_us", F.col("num_orders").cast("double").alias("value"), "event_time")
     )
-    return parsed.groupBy("zone_id", "feed_id").applyInPandasWithState(
-        _score, OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout)
+    windows = parsed.groupBy("zone_id", "feed_id").applyInPandasWithState(
+        _windows, WINDOW, STATE, "update", GroupStateTimeout.NoTimeout)
+    # A null that arrives late withdraws predictions made without it: their sum is null.
+    y_hat = sum((F.col(name) * F.col("coef")[k] for k, name in enumerate(LAGS, 1)), F.col("coef")[0])
+    return windows.join(models.select("zone_id", "feed_id", "coef"), on=["zone_id", "feed_id"]).select(
+        "zone_id", "feed_id", "ts", "y", y_hat.alias("y_hat"))
 
 
 def run(spark: SparkSession, landing: str, schema: T.StructType, models: DataFrame, out: str,
