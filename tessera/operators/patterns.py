@@ -6,7 +6,9 @@ rank x rank matrix reaches the driver.  Factors are tables ``i, f0, f1, ..`` and
 stored after each update, so modes and cells may exceed a task.
 
 A good start comes from the tensor seen through the leading vectors of each mode: this
-small core is fitted from many random starts, and the best fit is kept.
+small core is fitted from many random starts, and the best fit is kept.  The vectors of
+a mode longer than ``WIDE`` are found from the tensor already seen through the other
+modes, so what reaches the driver grows with a mode's length, not with its square.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from tessera.session import written
 
 CORE = 12  # leading vectors of each mode that the start looks through
 STARTS = 24
+WIDE = 1024  # a longer mode gets no matrix of its length squared
 LEAST_GAIN = 1e-6  # sweeps end when the error falls by less than this share
 
 
@@ -44,9 +47,27 @@ def _fit(core: np.ndarray, rank: int, rng: np.random.Generator, sweeps: int = 30
     return now, factors
 
 
+def _leading(cells: DataFrame, shape: Sequence[int], count: int) -> list[np.ndarray]:
+    """Up to ``count`` leading vectors of each mode."""
+    names, rng = ct.indices(len(shape)), np.random.default_rng(7)
+    vectors = {k: ct.spectrum(cells, names[k], n)[1][:, :count] for k, n in enumerate(shape) if n <= WIDE}
+    for k in sorted(set(range(len(shape))) - set(vectors)):
+        others = [m for m in range(len(shape)) if m != k]
+        views = [vectors[m] if m in vectors else rng.standard_normal((shape[m], 4 * count)) for m in others]
+        seen = cells
+        for m, view in zip(others, views, strict=True):
+            seen = ct.multiply(seen, names[m], view)
+        sizes = [view.shape[1] for view in views]
+        seen = written(seen.select(F.col(names[k]).alias("row"), ct.raveled([names[m] for m in others], sizes).alias("col"), "v"), "leading")
+        s, right = ct.spectrum(seen, "col", math.prod(sizes))
+        scale = np.where(s[:count] > 1e-12 * s[0], s[:count], np.inf)
+        vectors[k] = ct.collected(ct.multiply(seen, "col", right[:, :count] / scale), "row", "col", (shape[k], len(scale)))
+    return [vectors[k] for k in range(len(shape))]
+
+
 def _start(cells: DataFrame, shape: Sequence[int], rank: int) -> list[DataFrame]:
     names = ct.indices(len(shape))
-    vectors = [ct.spectrum(cells, name, n)[1][:, :max(CORE, rank)] for name, n in zip(names, shape, strict=True)]
+    vectors = _leading(cells, shape, max(CORE, rank))
     small = cells
     for name, u in zip(names, vectors, strict=True):
         small = ct.multiply(small, name, u)
