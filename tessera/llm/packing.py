@@ -11,25 +11,33 @@ partitioned again.
 Edge cases: null and empty texts hold only the end id; long texts are cut, never
 shortened; repeated rows are packed each on its own; an empty table gives no
 rows.  Words are runs between ASCII white space, which no token of the
-tokenizer may span; each distinct word is encoded once and remembered.
+tokenizer may span; each distinct word is encoded once and remembered.  Runs of
+the letters A to Z go straight to the tokenizer's model, so the tokenizer must be
+one that lowers their case and keeps such runs whole.
 """
 
 from __future__ import annotations
 
 import heapq
 import os
+import string
+import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 GROUP_PIECES = 2048
+PART_BYTES = 1 << 23  # texts encoded at a time
+PUNCTUATION = string.punctuation.encode()
 
 
 def difference(sizes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,64 +108,67 @@ class _Encoder:
         names = self.tokenizer.get_vocab(with_added_tokens=True)
         self.closes = np.zeros(max(names.values()) + 1, dtype=bool)  # ids that end a run of letters
         self.closes[[i for name, i in names.items() if name.endswith("</w>")]] = True
-        self.clear()
+        self.at: dict[bytes, bytes] = {}  # each word's ids, four bytes each
 
-    def clear(self) -> None:
-        self.at: dict[bytes, int] = {}
-        self.ids, self.start = np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode new words.
 
-    def _ids(self, words: list[bytes]) -> tuple[list[np.ndarray], list[int]]:
-        """The ids of all words in order, in parts, and the number of ids of each word.
-
-        Words of letters alone, and those that a comma or full stop follows, are
-        encoded as one text, where each run of letters ends in a closing id.
+        The tokenizer parts a run of letters from the punctuation after it, so
+        both are encoded once for all words that share them.
         """
-        text = [w.decode("utf-8", "replace") for w in words]
-        bare = [t[:-1] if t[-1] in ",." else t for t in text]
-        plain = {b for b in bare if b.isalpha()}
-        found = self._each([*",.", *{t for t, b in zip(text, bare, strict=True) if b not in plain}])
-        runs = list(plain)
+        model, found = self.tokenizer.model, {b"": b""}
+        runs, tails, accented, other = [], [], set(), set()
+        for word in words:
+            run = word.rstrip(PUNCTUATION)
+            tail = word[len(run):]
+            if run.isalpha():  # A to Z only: normalizing lowers the case and changes nothing else
+                run = run.lower()
+                if run not in found:
+                    found[run] = array("I", [token.id for token in model.tokenize(run.decode())]).tobytes()
+            elif unicodedata.normalize("NFC", run.decode("utf-8", "replace")).lower().isalpha():
+                accented.add(run)
+            else:
+                run, tail = word, b""
+                other.add(run)
+            if tail:
+                other.add(tail)
+            runs.append(run)
+            tails.append(tail)
+        found |= self._runs(list(accented)) | self._each(list(other))
+        self.at.update((word, found[run] + found[tail]) for word, run, tail in zip(words, runs, tails, strict=True))
+
+    def _runs(self, runs: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of runs of letters, encoded as one text, where each run ends in a closing id."""
+        found = {}
         for at in range(0, len(runs), 2000):
             part = runs[at: at + 2000]
-            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, dtype=np.uint32)
-            ends = (np.flatnonzero(self.closes[ids]) + 1).tolist()
+            text = b" ".join(part).decode("utf-8", "replace")
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
+            ends = (4 * np.flatnonzero(self.closes[ids]) + 4).tolist()
             if len(ends) == len(part):
-                found.update((run, ids[a:b]) for run, a, b in zip(part, [0, *ends], ends, strict=False))
+                raw = ids.tobytes()
+                found.update((run, raw[a:b]) for run, a, b in zip(part, [0, *ends], ends, strict=False))
             else:
                 found.update(self._each(part))
-        parts, size = [], []
-        for t, b in zip(text, bare, strict=True):
-            whole = b not in plain
-            ids = found[t if whole else b]
-            parts.append(ids)
-            size.append(len(ids))
-            if not whole and len(b) < len(t):
-                parts.append(found[t[-1]])
-                size[-1] += len(parts[-1])
-        return parts, size
-
-    def _each(self, words: list[str]) -> dict[str, np.ndarray]:
-        got = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return {w: np.array(e.ids, dtype=np.uint32) for w, e in zip(words, got, strict=True)}
-
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        split = [t.lower().split() for t in texts]  # A-Z only; the tokenizer lowers the rest
-        distinct = set().union(*split)
-        new = distinct.difference(self.at)
+        return found
+
+    def _each(self, words: list[bytes]) -> dict[bytes, bytes]:
+        got = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
+        return {w: array("I", e.ids).tobytes() for w, e in zip(words, got, strict=True)}
+
+    def encode(self, texts: pa.Array | list[bytes]) -> list[np.ndarray]:
+        column = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        split = pc.ascii_split_whitespace(column.fill_null(""))
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.cast(pa.binary()).to_pylist()
+        new = [w for w in distinct if w not in self.at]
         if len(self.at) + len(new) > self.limit:
-            self.clear()
+            self.at.clear()
             new = distinct
-        if new:
-            order = list(new)
-            got, size = self._ids(order)
-            self.at.update(zip(order, range(len(self.at), len(self.at) + len(order)), strict=True))
-            self.ids = np.concatenate([self.ids, *got])
-            self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(size)])
-        row = np.fromiter(map(self.at.__getitem__, chain.from_iterable(split)), np.int64, sum(map(len, split)))
-        first, size = self.start[row], self.start[row + 1] - self.start[row]
-        end = np.cumsum(size)
-        ids = self.ids[np.repeat(first - end + size, size) + np.arange(end[-1] if len(end) else 0)]
-        return np.split(ids, np.append(0, end)[np.cumsum([len(words) for words in split])[:-1]])
+        self._learn(new)
+        ids = pa.array([self.at[w] for w in distinct], pa.large_binary()).take(words.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), pa.scalar(b"", pa.large_binary()))
+        return [np.frombuffer(raw, dtype=np.uint32) for raw in joined.to_pylist()]
 
 
 @lru_cache(maxsize=1)
@@ -177,11 +188,12 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int =
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, row = _encoder(tokenizer), TaskContext.get().partitionId() << 40
         for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                texts = [(t or "").encode("utf-8", "replace") for t in batch.column(1).to_pylist()]
+            size = pc.binary_length(whole.column(1)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            part = np.cumsum(size) // PART_BYTES
+            for at, end in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), whole.num_rows]):
+                batch = whole.slice(at, end - at)
                 doc, start, length, total, crc, ids = [], [], [], [], [], []
-                for i, found in enumerate(encoder.encode(texts)):
+                for i, found in enumerate(encoder.encode(batch.column(1))):
                     found = np.append(found, np.uint32(end_id)).astype("<u4")
                     whole_end = len(found) // capacity * capacity
                     cuts = [*range(0, whole_end, capacity), *range(whole_end, len(found), step), len(found)]

@@ -172,6 +172,31 @@ def test_tokenizer_words_in_odd_texts():
         assert got.tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
 
 
+def test_tokenizer_words_with_capitals_that_matter():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Made up for the test: no lower-case H with this mark is one character, and only the lower-case mark-up is a token.
+    text = "H\u0331at <|ENDOFTEXT|> <|endoftext|> THE, 'Tis (Rock'n'Roll)!? don't... E\u0301t\u00c9 \u0130. l\u2019\u00c9T\u00c9!!"
+    encoder = packing._Encoder(open(path, encoding="utf-8").read())
+    assert encoder.encode([text.encode()])[0].tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
+def test_words_that_differ_in_punctuation_are_encoded_once():
+    class Watched:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.model, self.seen = tokenizer, tokenizer.model, []
+
+        def encode_batch_fast(self, texts, **options):
+            self.seen += texts
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    encoder = packing._Encoder(open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8").read())
+    encoder.tokenizer = Watched(encoder.tokenizer)
+    encoder.encode(["tree! tree? Tree; tree: tree... été! été? été;".encode()])
+    assert sorted(encoder.tokenizer.seen) == ["!", "...", ":", ";", "?", "été"]
+
+
 def test_differencing_keeps_sums_near():
     sizes = np.random.default_rng(4).integers(1, 100, 300)
     window, sums = packing.difference(sizes, 20)
